@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grosz.plans import quality as Q
 from grosz.plans import reports as R
+from grosz.plans import search as S
 from grosz.sources.tables import load_ledger
 
 
@@ -96,3 +98,81 @@ def owner_statement(spark: SparkSession, base: str) -> DataFrame:
 
 def user_owner_pairs(spark: SparkSession, base: str) -> DataFrame:
     return R.user_owner_pairs(_ledger(spark, base))
+
+
+# --- data quality -------------------------------------------------------------------
+
+
+def column_profile(spark: SparkSession, base: str) -> DataFrame:
+    return Q.column_profile(_ledger(spark, base))
+
+
+def column_distinct_profile(spark: SparkSession, base: str) -> DataFrame:
+    return Q.column_distinct_profile(_ledger(spark, base))
+
+
+def sentinel_key_counts(spark: SparkSession, base: str) -> DataFrame:
+    return Q.sentinel_key_counts(_ledger(spark, base))
+
+
+def sentinel_reference_counts(spark: SparkSession, base: str) -> DataFrame:
+    return Q.sentinel_reference_counts(_ledger(spark, base))
+
+
+def null_share_table(spark: SparkSession, base: str) -> DataFrame:
+    return Q.null_share_table(_ledger(spark, base))
+
+
+def null_share_columns(spark: SparkSession, base: str) -> DataFrame:
+    return Q.null_share_columns(_ledger(spark, base))
+
+
+def null_share_rows(spark: SparkSession, base: str) -> DataFrame:
+    return Q.null_share_rows(_ledger(spark, base))
+
+
+def ledger_quality_audit(spark: SparkSession, base: str) -> DataFrame:
+    return Q.ledger_quality_audit(_ledger(spark, base))
+
+
+def check_not_null(spark: SparkSession, base: str) -> DataFrame:
+    return Q.check_not_null(_ledger(spark, base))
+
+
+def check_type_bounds(spark: SparkSession, base: str) -> DataFrame:
+    return Q.check_type_bounds(_ledger(spark, base))
+
+
+def check_primary_key(spark: SparkSession, base: str) -> DataFrame:
+    return Q.check_primary_key(_ledger(spark, base))
+
+
+def check_foreign_key(spark: SparkSession, base: str) -> DataFrame:
+    return Q.check_foreign_key(_ledger(spark, base))
+
+
+def check_partition_bounds(spark: SparkSession, base: str) -> DataFrame:
+    return Q.check_partition_bounds(_ledger(spark, base))
+
+
+def validate_ledger(spark: SparkSession, base: str) -> DataFrame:
+    return Q.validate_ledger(_ledger(spark, base))
+
+
+def value_quantiles_by_category(spark: SparkSession, base: str) -> DataFrame:
+    return Q.value_quantiles_by_category(_ledger(spark, base))
+
+
+# --- text search ----------------------------------------------------------------------
+
+
+def description_pattern_search(spark: SparkSession, base: str) -> DataFrame:
+    return S.description_pattern_search(_ledger(spark, base))
+
+
+def description_text_search(spark: SparkSession, base: str) -> DataFrame:
+    return S.description_text_search(_ledger(spark, base))
+
+
+def build_trigram_index(spark: SparkSession, base: str) -> DataFrame:
+    return S.build_trigram_index(_ledger(spark, base))
