@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from grosz.plans import quality as Q
 from grosz.plans import reports as R
 from grosz.plans import search as S
+from grosz.plans import tables as T
+from grosz.schema import LEDGER_V2
+from grosz.sources.storage import fresh_dir
 from grosz.sources.tables import load_ledger
 
 
@@ -176,3 +179,71 @@ def description_text_search(spark: SparkSession, base: str) -> DataFrame:
 
 def build_trigram_index(spark: SparkSession, base: str) -> DataFrame:
     return S.build_trigram_index(_ledger(spark, base))
+
+
+# --- stored tables ------------------------------------------------------------------------
+
+
+def scan_ledger_table(spark: SparkSession, base: str) -> DataFrame:
+    return T.scan_ledger_table(spark, base, "ledger_transactions")
+
+
+def write_ledger_table(spark: SparkSession, base: str) -> DataFrame:
+    """Store the category table in namespace ``household`` under the shared folder."""
+    ledger = _ledger(spark, base)
+    location = fresh_dir(spark, "namespace")
+    return T.write_ledger_table(
+        spark, ledger["transaction_category"], LEDGER_V2["transaction_category"], "household", location, "overwrite"
+    )
+
+
+def insert_with_defaults(spark: SparkSession, base: str) -> DataFrame:
+    return T.insert_with_defaults(_ledger(spark, base))
+
+
+def assign_serial_ids(spark: SparkSession, base: str) -> DataFrame:
+    return T.assign_import_ids(_ledger(spark, base))
+
+
+def import_batch_rejections(spark: SparkSession, base: str) -> DataFrame:
+    return T.import_batch_rejections(_ledger(spark, base))
+
+
+def load_transaction_imports(spark: SparkSession, base: str) -> DataFrame:
+    return T.load_transaction_imports(_ledger(spark, base))
+
+
+def truncate_reload_ledger(spark: SparkSession, base: str) -> DataFrame:
+    return T.truncate_reload_ledger(_ledger(spark, base))
+
+
+def write_partitioned_transactions(spark: SparkSession, base: str) -> DataFrame:
+    return T.write_partitioned_transactions(_ledger(spark, base))
+
+
+def scan_partition_range(spark: SparkSession, base: str) -> DataFrame:
+    return T.partitioned_range_read(_ledger(spark, base))
+
+
+def write_clustered_transactions(spark: SparkSession, base: str) -> DataFrame:
+    return T.write_clustered_transactions(_ledger(spark, base))
+
+
+def materialize_owner_statement(spark: SparkSession, base: str) -> DataFrame:
+    return T.materialize_owner_statement(_ledger(spark, base))
+
+
+def owner_statement_snapshot_all(spark: SparkSession, base: str) -> DataFrame:
+    return T.owner_statement_snapshot_all(_ledger(spark, base))
+
+
+def migrate_ledger_v3(spark: SparkSession, base: str) -> DataFrame:
+    return T.migrate_to_v3(_ledger(spark, base))
+
+
+def dedupe_transactions(spark: SparkSession, base: str) -> DataFrame:
+    return T.dedupe_transactions(_ledger(spark, base))
+
+
+def hash_user_passwords(spark: SparkSession, base: str) -> DataFrame:
+    return T.hash_user_passwords(_ledger(spark, base))
