@@ -10,13 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grosz.plans import households as H
+from grosz.plans import prediction as P
 from grosz.plans import quality as Q
 from grosz.plans import reports as R
 from grosz.plans import search as S
 from grosz.plans import tables as T
 from grosz.schema import LEDGER_V2
 from grosz.sources.storage import fresh_dir
-from grosz.sources.tables import load_ledger
+from grosz.sources.tables import load_ledger, table_path
+from grosz.streaming import imports as SI
+from grosz.streaming import totals as ST
 
 
 def _ledger(spark: SparkSession, base: str):
@@ -247,3 +251,42 @@ def dedupe_transactions(spark: SparkSession, base: str) -> DataFrame:
 
 def hash_user_passwords(spark: SparkSession, base: str) -> DataFrame:
     return T.hash_user_passwords(_ledger(spark, base))
+
+
+# --- households and prediction -----------------------------------------------------------
+
+
+def household_components(spark: SparkSession, base: str) -> DataFrame:
+    return H.household_components(_ledger(spark, base))
+
+
+def predict_missing_subcategory(spark: SparkSession, base: str) -> DataFrame:
+    return P.predict_missing_subcategory(_ledger(spark, base))
+
+
+# --- streams --------------------------------------------------------------------------------
+# Each call starts a new stream over the whole stored table; pass the same
+# output folder to the functions in grosz.streaming to resume one instead.
+# The source is a glob, so a single-file table and a folder of arriving files
+# both work as stream sources.
+
+
+def _stream_source(base: str, name: str) -> str:
+    return table_path(base, name) + "*"
+
+
+def stream_category_totals(spark: SparkSession, base: str) -> DataFrame:
+    ledger = _ledger(spark, base)
+    return ST.stream_category_totals(
+        spark, _stream_source(base, "ledger_transactions"), ledger["transaction_category"], fresh_dir(spark, "stream_cat")
+    )
+
+
+def stream_monthly_account_totals(spark: SparkSession, base: str) -> DataFrame:
+    return ST.stream_monthly_account_totals(spark, _stream_source(base, "ledger_transactions"), fresh_dir(spark, "stream_month"))
+
+
+def stream_transaction_imports(spark: SparkSession, base: str) -> DataFrame:
+    return SI.stream_transaction_imports(
+        _ledger(spark, base), _stream_source(base, "transaction_imports"), fresh_dir(spark, "stream_imports")
+    )
