@@ -290,3 +290,7 @@ def stream_transaction_imports(spark: SparkSession, base: str) -> DataFrame:
     return SI.stream_transaction_imports(
         _ledger(spark, base), _stream_source(base, "transaction_imports"), fresh_dir(spark, "stream_imports")
     )
+
+
+def description_trigram_search(spark: SparkSession, base: str) -> DataFrame:
+    return S.description_trigram_search(_ledger(spark, base))

@@ -101,3 +101,15 @@ def trigram_search(fact: DataFrame, index: DataFrame, pattern: str) -> DataFrame
     )
     narrowed = facts.join(bounded_broadcast(candidates), "id_transaction", "left_semi")
     return narrowed.where(F.col("transaction_description").like(pattern))
+
+
+DESCRIPTION_TRIGRAM_SEARCH_SQL = DESCRIPTION_PATTERN_SEARCH_SQL
+
+
+def description_trigram_search(ledger, pattern: str = "%Kasztan%", index_dir: str | None = None) -> DataFrame:
+    """Build (or reuse, given ``index_dir``) the trigram table and search it for ``pattern``."""
+    if index_dir is None:
+        index = build_trigram_index(ledger)
+    else:
+        index = read_back(ledger.spark, index_dir)
+    return trigram_search(ledger[FACT], index, pattern)
