@@ -46,6 +46,13 @@ def contains_all_words(text_col, query: str) -> Column:
     return F.coalesce(F.size(F.array_except(needed, toks)) == 0, F.lit(False))
 
 
+def word_trigrams(word_col) -> Column:
+    """Distinct trigrams of one lower-case word padded with two spaces before and one after."""
+    w = F.col(word_col) if isinstance(word_col, str) else word_col
+    p = F.concat(F.lit("  "), w, F.lit(" "))
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.char_length(p) - 2), lambda i: F.substring(p, i, 3)))
+
+
 def trigrams(text_col) -> Column:
     """Distinct trigrams of a text, by the usual database trigram rule.
 

@@ -122,27 +122,58 @@ def primary_key_violations(name: str, df: DataFrame, spec: TableSpec, include_nu
     return counts.where(bad)
 
 
+def reference_values(child_name: str, child: DataFrame, spec: TableSpec) -> DataFrame | None:
+    """(child_table, child_column, parent_table, missing_key, rows) for every non-NULL reference value.
+
+    All of a table's reference columns are read in one pass and counted per
+    distinct value (partial aggregation), so only distinct keys go on.
+    """
+    if not spec.references:
+        return None
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(r.column).alias("child_column"),
+                F.lit(r.parent).alias("parent_table"),
+                F.col(r.column).cast("bigint").alias("missing_key"),
+            )
+            for r in spec.references
+        ]
+    )
+    exploded = child.select(F.explode(pairs).alias("r")).select("r.*").where(F.col("missing_key").isNotNull())
+    return (
+        exploded.groupBy("child_column", "parent_table", "missing_key")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(child_name).alias("child_table"), "child_column", "parent_table", "missing_key", "rows")
+    )
+
+
+def parent_keys(tables: dict, parents: set[tuple[str, str]]) -> DataFrame:
+    """(parent_table, missing_key) for every key of every referenced table."""
+    frames = [
+        tables[t].select(F.lit(t).alias("parent_table"), F.col(k).cast("bigint").alias("missing_key"))
+        for t, k in sorted(parents)
+    ]
+    return _union(frames).distinct()
+
+
+def missing_references(children: dict[str, tuple[DataFrame, TableSpec]], tables: dict) -> DataFrame | None:
+    """Reference values of all ``children`` with no parent row, in one anti-join."""
+    frames = [reference_values(n, df, spec) for n, (df, spec) in children.items()]
+    frames = [f for f in frames if f is not None]
+    if not frames:
+        return None
+    parents = {(r.parent, r.parent_column) for _, spec in children.values() for r in spec.references}
+    keys = bounded_broadcast(parent_keys(tables, parents))
+    return _union(frames).join(keys, ["parent_table", "missing_key"], "left_anti").select(
+        "child_table", "child_column", "parent_table", "missing_key", "rows"
+    )
+
+
 def foreign_key_violations(child_name: str, child: DataFrame, spec: TableSpec, tables: dict) -> list[DataFrame]:
     """(child_table, child_column, parent_table, missing_key, rows) per declared reference."""
-    out = []
-    for ref in spec.references:
-        values = (
-            child.where(F.col(ref.column).isNotNull())
-            .groupBy(F.col(ref.column).cast("bigint").alias("missing_key"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-        )
-        parent_keys = tables[ref.parent].select(F.col(ref.parent_column).cast("bigint").alias("missing_key"))
-        missing = values.join(bounded_broadcast(parent_keys.distinct()), "missing_key", "left_anti")
-        out.append(
-            missing.select(
-                F.lit(child_name).alias("child_table"),
-                F.lit(ref.column).alias("child_column"),
-                F.lit(ref.parent).alias("parent_table"),
-                "missing_key",
-                "rows",
-            )
-        )
-    return out
+    found = missing_references({child_name: (child, spec)}, tables)
+    return [] if found is None else [found]
 
 
 def outside_partitions(date_col: str = "transaction_date", first: int = PARTITION_FIRST_YEAR, last: int = PARTITION_LAST_YEAR) -> F.Column:

@@ -223,10 +223,7 @@ CHECK_FOREIGN_KEY_SQL = "\nUNION ALL\n".join(
 
 def check_foreign_key(ledger) -> DataFrame:
     """Non-NULL references with no parent row, per declared reference."""
-    frames = []
-    for n in LEDGER_TABLES:
-        frames += C.foreign_key_violations(n, ledger[n], LEDGER_V2[n], ledger.tables)
-    return C.union_all(frames)
+    return C.missing_references({n: (ledger[n], LEDGER_V2[n]) for n in LEDGER_TABLES}, ledger.tables)
 
 
 CHECK_PARTITION_BOUNDS_SQL = """
@@ -261,10 +258,10 @@ def violations(ledger) -> DataFrame:
             .select("table_name", F.lit("primary_key").alias("rule"), F.lit(spec.first_column).alias("column_name"),
                     "key_value", "rows")
         )
-        for fk in C.foreign_key_violations(n, ledger[n], spec, ledger.tables):
-            frames.append(fk.select(F.col("child_table").alias("table_name"), F.lit("foreign_key").alias("rule"),
-                                    F.col("child_column").alias("column_name"),
-                                    F.col("missing_key").alias("key_value"), "rows"))
+    fk = check_foreign_key(ledger)
+    frames.append(fk.select(F.col("child_table").alias("table_name"), F.lit("foreign_key").alias("rule"),
+                            F.col("child_column").alias("column_name"),
+                            F.col("missing_key").alias("key_value"), "rows"))
     bounds = (
         ledger[FACT].where(C.outside_partitions("transaction_date"))
         .groupBy(F.col("id_transaction").alias("key_value"))
