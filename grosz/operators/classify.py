@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grosz.functions.text import words
+from grosz.operators.joins import bounded_broadcast
 
 
 def feature_tokens(description: Column, type_id: Column, amount: Column) -> Column:
@@ -58,7 +59,7 @@ def train(labelled: DataFrame, smoothing: float = 1.0) -> tuple[DataFrame, DataF
         .select("label", "prior", "floor", "total")
     )
     weights = (
-        pair.join(F.broadcast(labels), "label")
+        pair.join(bounded_broadcast(labels), "label")
         .select(
             "token",
             "label",

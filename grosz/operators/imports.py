@@ -1,8 +1,8 @@
 """Validating the raw insert feed and completing its rows.
 
 The application sends inserts that name only some ledger columns.  Lines
-are completed with load-time defaults, checked line by line (every check is
-a column expression or a broadcast lookup of a dimension key), and judged
+are completed with load-time defaults, checked line by line (column
+expressions, plus one anti-join of all keys against all dimensions), and judged
 batch by batch: a batch, one insert statement, is accepted only if all its
 lines pass.  Batch verdicts come from a partial aggregate per batch, so no
 batch is ever gathered into one task.
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grosz.functions.amounts import fits_amount, is_plain_decimal, to_amount
+from grosz.operators.constraints import parent_keys
 from grosz.operators.joins import bounded_broadcast
 from grosz.schema import FACT, LEDGER_V2, PARTITION_FIRST_YEAR, PARTITION_LAST_YEAR
 
@@ -71,15 +72,26 @@ def complete_lines(lines: DataFrame, as_of: Column) -> DataFrame:
     return lines.withColumns(out)
 
 
+def lines_missing_reference(completed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Distinct ``import_id`` of lines with a non-NULL key absent from its dimension.
+
+    Every line's keys are laid out as (table, key) pairs in one pass and
+    checked with a single anti-join against all dimension keys.
+    """
+    pairs = F.array(
+        *[F.struct(F.lit(table).alias("parent_table"), F.col(col).alias("missing_key")) for col, table, _ in FEED_REFERENCES]
+    )
+    keys = completed.select("import_id", F.explode(pairs).alias("r")).select("import_id", "r.*")
+    keys = keys.where(F.col("missing_key").isNotNull())
+    parents = parent_keys(dims, {(table, key) for _, table, key in FEED_REFERENCES})
+    missing = keys.join(bounded_broadcast(parents), ["parent_table", "missing_key"], "left_anti")
+    return missing.select("import_id").distinct()
+
+
 def with_reasons(completed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Add ``reasons``: the array of failed checks of each completed line."""
-    checked = completed
-    missing = []
-    for col, table, key in FEED_REFERENCES:
-        flag = f"_has_{col}"
-        keys = dims[table].select(F.col(key).alias(col)).distinct().withColumn(flag, F.lit(True))
-        checked = checked.join(bounded_broadcast(keys), col, "left")
-        missing.append(F.col(col).isNotNull() & F.col(flag).isNull())
+    flagged = lines_missing_reference(completed, dims).withColumn("_missing_reference", F.lit(True))
+    checked = completed.join(flagged, "import_id", "left")
     value = F.col("transaction_value")
     plain = is_plain_decimal(value)
     d = F.col("transaction_date")
@@ -88,7 +100,7 @@ def with_reasons(completed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         "unknown_column": F.col("_unknown_column"),
         "bad_value": value.isNotNull() & ~plain,
         "value_overflow": value.isNotNull() & plain & ~fits_amount(value),
-        "missing_reference": F.exists(F.array(*missing), lambda x: x),
+        "missing_reference": F.col("_missing_reference"),
         "missing_date": d.isNull(),
         "date_out_of_range": d.isNotNull() & ((d < F.lit(lo)) | (d > F.lit(hi))),
     }
@@ -96,7 +108,7 @@ def with_reasons(completed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in tests.items()]),
         lambda x: x.isNotNull(),
     )
-    return checked.withColumn("reasons", reasons).drop(*[f"_has_{c}" for c, _, _ in FEED_REFERENCES])
+    return checked.withColumn("reasons", reasons).drop("_missing_reference")
 
 
 def judge_batches(lines: DataFrame) -> DataFrame:

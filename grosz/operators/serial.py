@@ -42,6 +42,7 @@ def assign_serial_ids(df: DataFrame, order_by: list[str], start: int | DataFrame
         offsets = offsets.withColumn("_start", start.select(F.col(start.columns[0])).scalar())
     else:
         offsets = offsets.withColumn("_start", F.lit(start))
+    # One row per partition: bounded by the partition count, not by the data.
     numbered = positioned.join(F.broadcast(offsets), "_part")
     return numbered.withColumn(
         id_col, (F.col("_start") + F.col("_before") + F.col("_pos") + F.lit(1)).cast("bigint")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grosz.functions.dates import calendar_year
+from grosz.operators.joins import bounded_broadcast
 from grosz.schema import TRANSACTIONS
 
 CHANGES = "changes"
@@ -65,7 +66,7 @@ def current_totals(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFr
 
 def category_totals_stream(facts: DataFrame, categories: DataFrame) -> DataFrame:
     """Streaming total per category name: a stream-static inner join, then a grouped sum."""
-    cats = F.broadcast(categories.select("id_trans_cat", "category_name"))
+    cats = bounded_broadcast(categories.select("id_trans_cat", "category_name"))
     joined = facts.select("id_trans_cat", "transaction_value").join(cats, "id_trans_cat")
     return joined.groupBy("category_name").agg(F.sum("transaction_value").alias("sum_of_transaction_value"))
 
