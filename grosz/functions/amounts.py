@@ -12,8 +12,8 @@ AMOUNT_LIMIT = "9999999.99"
 
 
 def trimmed(c: Column) -> Column:
-    """Text with outer white space removed (spaces, tabs, new lines)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Text with outer white space removed (any Unicode White_Space character)."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def is_plain_decimal(text: Column) -> Column:

@@ -53,13 +53,22 @@ def _given(c: str) -> Column:
     return F.array_contains(F.col("columns_given"), F.lit(c))
 
 
+def load_time(as_of=None) -> Column:
+    """The load time: a given timestamp or column, else the session's current local time."""
+    if as_of is None:
+        return F.localtimestamp()
+    return as_of if isinstance(as_of, Column) else F.lit(as_of)
+
+
 def complete_lines(lines: DataFrame, as_of: Column) -> DataFrame:
     """Apply defaults: a listed column keeps its value (NULL included), others take defaults.
 
     ``as_of`` is the load time (a literal for a batch load, the line's
-    ``received_at`` for the stream): ``transaction_date`` defaults to its
-    date, the audit columns to it, everything else to NULL.
+    ``received_at`` for the stream, the current local time when ``None``):
+    ``transaction_date`` defaults to its date, the audit columns to it,
+    everything else to NULL.
     """
+    as_of = load_time(as_of)
     out = {}
     for c in FEED_VALUE_COLUMNS:
         default = F.to_date(as_of) if c == "transaction_date" else F.lit(None)

@@ -28,8 +28,12 @@ def _tables_with_references():
 
 
 def column_profile(ledger) -> DataFrame:
-    """One row per column of the nine ledger tables: position, type, nullability, counts."""
-    return P.union_all([P.column_profile(n, ledger[n], LEDGER_V2[n]) for n in LEDGER_TABLES])
+    """One row per column of the nine ledger tables: position, type, nullability, counts.
+
+    Sorted by table name and position (a sort of one row per column).
+    """
+    rows = P.union_all([P.column_profile(n, ledger[n], LEDGER_V2[n]) for n in LEDGER_TABLES])
+    return rows.orderBy("table_name", "ordinal_position")
 
 
 def column_distinct_profile(ledger, lg_config_k: int = 16) -> DataFrame:

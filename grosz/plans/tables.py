@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grosz.functions import dates as D
@@ -629,3 +629,24 @@ FROM (SELECT d.*, transaction_date IS NULL OR transaction_date < DATE '2015-01-0
       FROM (SELECT DISTINCT * FROM ledger_transactions) d) q"""
     ]
 )
+
+
+def update_column(df: DataFrame, column: str, value, out_dir: str) -> DataFrame:
+    """Write a new version of a table with ``column`` replaced in every row by ``value``.
+
+    ``value`` is a Column expression over the row (or a literal).  Other
+    columns, ``update_date`` included, are left as they are.
+    """
+    if column not in df.columns:
+        raise ValueError(f"no column {column}")
+    new = df.withColumn(column, (value if isinstance(value, Column) else F.lit(value)).cast(df.schema[column].dataType))
+    write_parquet(new, out_dir)
+    return read_back(df.sparkSession, out_dir)
+
+
+def drop_column(df: DataFrame, column: str, out_dir: str) -> DataFrame:
+    """Write a new version of a table without ``column``; the old version keeps it until removed."""
+    if column not in df.columns:
+        raise ValueError(f"no column {column}")
+    write_parquet(df.drop(column), out_dir)
+    return read_back(df.sparkSession, out_dir)

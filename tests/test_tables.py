@@ -191,3 +191,22 @@ def test_insert_with_defaults_keeps_given_nulls(spark):
     assert rows[1].transaction_date is None
     assert rows[2].transaction_date == dt.date(2021, 12, 31)
     assert 3 not in rows
+
+
+def test_update_and_drop_column_write_new_versions(spark, scratch):
+    users = edge_ledger.build(spark)["users"]
+    updated = tables.update_column(users, "user_name", F.upper("user_name"), scratch + "/u1")
+    assert [r.user_name for r in updated.collect()] == ["USER ONE"]
+    assert [r.update_date for r in updated.collect()] == [edge_ledger.T0]
+    dropped = tables.drop_column(updated, "password_salt", scratch + "/u2")
+    assert "password_salt" not in dropped.columns and "password_salt" in updated.columns
+
+
+def test_insert_defaults_to_now_without_a_load_time(spark):
+    from grosz.operators.imports import complete_lines
+
+    t = dt.datetime(2021, 5, 1)
+    # A made-up feed line that omits its date.
+    feed = [(1, 1, t, ["id_trans_ba"], 1, None, None, None, None, None, None, None)]
+    lines = complete_lines(edge_ledger.build(spark, feed=feed)["transaction_imports"], None).collect()
+    assert lines[0].transaction_date >= dt.date(2025, 1, 1) and lines[0].insert_date is not None
