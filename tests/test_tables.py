@@ -1,6 +1,8 @@
 """Writes read back what was written; rejected writes leave targets unchanged; layouts prune."""
 
+import contextlib
 import datetime as dt
+import io
 import os
 import re
 
@@ -17,7 +19,11 @@ import edge_ledger
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted plan, whose scan details are not truncated."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 def test_scan_table_rejects_a_file_that_disagrees(spark, scratch):
