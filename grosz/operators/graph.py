@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grosz.sources.storage import checkpointed
+
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Label each vertex (``id``) with the smallest vertex id of its component (``component``).
@@ -26,9 +28,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .where(F.col("src") != F.col("dst"))
         .distinct()
-        .checkpoint(eager=True)
+        .transform(checkpointed)
     )
-    labels = vertices.select("id", F.col("id").alias("component")).distinct().checkpoint(eager=True)
+    labels = vertices.select("id", F.col("id").alias("component")).distinct().transform(checkpointed)
     for _ in range(max_rounds):
         sent = both.join(labels, both.src == labels.id).select(F.col("dst").alias("id"), "component")
         merged = labels.unionByName(sent).groupBy("id").agg(F.min("component").alias("component"))
@@ -36,7 +38,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         jumped = (
             merged.join(hop, merged.component == hop._via, "left")
             .select("id", F.least("component", F.coalesce("_next", "component")).alias("component"))
-            .checkpoint(eager=True)
+            .transform(checkpointed)
         )
         changed = (
             jumped.join(labels.withColumnRenamed("component", "_old"), "id")

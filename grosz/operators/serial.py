@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grosz.sources.storage import checkpointed
+
 _LOW_BITS = 1 << 33
 
 
@@ -28,7 +30,7 @@ def assign_serial_ids(df: DataFrame, order_by: list[str], start: int | DataFrame
     driver.
     """
     ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    fixed = ordered.checkpoint(eager=True)
+    fixed = ordered.transform(checkpointed)
     positioned = fixed.withColumns(
         {"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id() % F.lit(_LOW_BITS)}
     )

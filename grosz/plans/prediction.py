@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from grosz.functions.text import words
 from grosz.operators import classify
 from grosz.schema import FACT, UNKNOWN_KEY
-from grosz.sources.storage import fresh_dir, write_parquet
+from grosz.sources.storage import checkpointed, fresh_dir, write_parquet
 
 FEATURES = ("transaction_description", "id_trans_type", "transaction_value")
 
@@ -66,8 +66,8 @@ def predict_missing_subcategory(ledger, out_dir: str | None = None) -> DataFrame
         classify.feature_tokens(F.col(FEATURES[0]), F.col(FEATURES[1]), F.col(FEATURES[2])).alias("tokens"),
     )
     weights, labels = classify.train(train_rows)
-    weights = weights.checkpoint(eager=True)
-    labels = labels.checkpoint(eager=True)
+    weights = weights.transform(checkpointed)
+    labels = labels.transform(checkpointed)
 
     test = _score(labelled.where(held_out), weights, labels)
     accuracy = test.agg(

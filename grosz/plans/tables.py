@@ -32,7 +32,7 @@ from grosz.schema import (
     referencing_tables,
     v1_spec,
 )
-from grosz.sources.storage import conform, fresh_dir, read_back, write_parquet
+from grosz.sources.storage import checkpointed, conform, fresh_dir, read_back, write_parquet
 from grosz.sources.tables import Ledger
 
 PARTITION_COLUMN = "transaction_year"
@@ -167,7 +167,7 @@ def load_lines(
         if _exists(spark, done_dir):
             done = spark.read.parquet(done_dir).select("batch_id").distinct()
             lines = lines.join(done, "batch_id", "left_anti")
-    lines = lines.checkpoint(eager=True)
+    lines = lines.transform(checkpointed)
     accepted = I.accepted_lines(lines)
     numbered = assign_serial_ids(accepted, ["received_at", "batch_id", "import_id"], start, "id_transaction")
     out = numbered.select(*[F.col(c).cast(TRANSACTIONS.column(c).dtype) if c in TRANSACTIONS.column_names else F.col(c) for c in LOADED_COLUMNS])
@@ -257,7 +257,7 @@ def write_range_partitioned(
     on the date, so each task writes a contiguous date span (one or two
     year folders) and a hot year is spread over many tasks.
     """
-    distinct = rows.select(*TRANSACTIONS.column_names).distinct().checkpoint(eager=True)
+    distinct = rows.select(*TRANSACTIONS.column_names).distinct().transform(checkpointed)
     _fail_if_any(
         C.partition_bound_violations(distinct, first_year, last_year),
         "rows outside the yearly partitions",
@@ -453,7 +453,7 @@ def migrate_to_v3(ledger: Ledger, out_dir: str | None = None) -> DataFrame:
     stats.append((IMPORTS, feed, read_back(spark, os.path.join(out_dir, IMPORTS)), None))
 
     fact = ledger[FACT].select(*TRANSACTIONS.column_names)
-    distinct = fact.distinct().checkpoint(eager=True)
+    distinct = fact.distinct().transform(checkpointed)
     key_n = distinct.groupBy("id_transaction", "transaction_date").agg(F.count(F.lit(1)).alias("_copies"))
     marked = distinct.join(key_n, ["id_transaction", "transaction_date"], "left").withColumn(
         "reason",
@@ -461,7 +461,7 @@ def migrate_to_v3(ledger: Ledger, out_dir: str | None = None) -> DataFrame:
         .when(C.outside_partitions("transaction_date"), F.lit("date_out_of_range"))
         .when(F.col("_copies") > 1, F.lit("repeated_key")),
     ).drop("_copies")
-    marked = marked.checkpoint(eager=True)
+    marked = marked.transform(checkpointed)
     good = marked.where(F.col("reason").isNull()).drop("reason")
     laid_out = with_year(good).repartitionByRange("transaction_date").sortWithinPartitions("transaction_date")
     write_parquet(laid_out, os.path.join(out_dir, FACT), partition_by=[PARTITION_COLUMN])

@@ -1,9 +1,10 @@
 """Where jobs write, and the typed table writers.
 
 Written tables go under the cluster's shared folder, the session's
-``spark.checkpoint.dir``.  Each job run takes a fresh sub-folder, so
-concurrent or repeated runs never overwrite each other's output, and a
-failed run leaves earlier tables as they were.
+``spark.checkpoint.dir``; when that is unset, under the session's warehouse
+folder, which a cluster keeps on shared storage.  Each job run takes a fresh
+sub-folder, so concurrent or repeated runs never overwrite each other's
+output, and a failed run leaves earlier tables as they were.
 """
 
 from __future__ import annotations
@@ -17,18 +18,31 @@ from pyspark.sql import functions as F
 from grosz.schema import TableSpec
 
 
-class NoSharedFolder(RuntimeError):
-    pass
-
-
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; it must be set."""
+    """The session's shared checkpoint folder, or a folder in its warehouse when none is set."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise NoSharedFolder("set spark.checkpoint.dir to a folder every executor can reach")
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_grosz")
     return root
 
 
+def ensure_checkpointing(spark: SparkSession) -> None:
+    """Give the context a reliable checkpoint folder under the shared root if it has none."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(os.path.join(shared_root(spark), "checkpoints"))
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Later steps read the stored rows, so a lost executor costs a re-read,
+    not a recomputation of the shuffles above, and non-deterministic
+    steps (sampled range bounds) are fixed once.
+    """
+    ensure_checkpointing(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared root for one run of a job."""
     return os.path.join(shared_root(spark), "grosz", label, uuid.uuid4().hex)
