@@ -64,10 +64,11 @@ def trigram_table(fact: DataFrame) -> DataFrame:
     Trigrams depend only on words, and words repeat across descriptions
     (shops, towns, transfer phrases), so trigrams are generated once per
     distinct word and joined back to the facts' words; the word table is
-    broadcast when its size allows.  One range shuffle on the trigram then
+    broadcast when its size allows.  One range shuffle on (trigram, id) then
     does double duty: it co-locates equal pairs for the de-duplication and
     orders the stored table, so a lookup of a few trigrams reads few row
-    groups.
+    groups.  The id in the range key lets a very common trigram spread over
+    several tasks instead of landing in one.
     """
     fact_words = fact.select(
         "id_transaction", F.explode(F.array_distinct(words("transaction_description"))).alias("word")
@@ -76,7 +77,7 @@ def trigram_table(fact: DataFrame) -> DataFrame:
     word_grams = vocabulary.select("word", F.explode(word_trigrams("word")).alias("trigram"))
     pairs = fact_words.join(bounded_broadcast(word_grams, 2_000_000), "word").select("trigram", "id_transaction")
     return (
-        pairs.repartitionByRange("trigram")
+        pairs.repartitionByRange("trigram", "id_transaction")
         .dropDuplicates(["trigram", "id_transaction"])
         .sortWithinPartitions("trigram", "id_transaction")
     )

@@ -254,8 +254,8 @@ def write_range_partitioned(
     Exact repeats are stored once; a repeated ``(id_transaction,
     transaction_date)`` or a date outside ``first_year..last_year`` fails
     the whole copy before any file is written.  Rows are range-partitioned
-    on the date, so each task writes a contiguous date span (one or two
-    year folders) and a hot year is spread over many tasks.
+    on (date, id), so each task writes a contiguous date span (one or two
+    year folders) and a hot year, or even a hot day, spreads over many tasks.
     """
     distinct = rows.select(*TRANSACTIONS.column_names).distinct().transform(checkpointed)
     _fail_if_any(
@@ -266,7 +266,7 @@ def write_range_partitioned(
         C.primary_key_violations(FACT, distinct, TRANSACTIONS, include_null=False),
         "repeated (id_transaction, transaction_date)",
     )
-    laid_out = with_year(distinct).repartitionByRange("transaction_date").sortWithinPartitions("transaction_date")
+    laid_out = with_year(distinct).repartitionByRange("transaction_date", "id_transaction").sortWithinPartitions("transaction_date", "id_transaction")
     write_parquet(laid_out, out_dir, partition_by=[PARTITION_COLUMN])
 
 
@@ -328,7 +328,7 @@ def write_clustered(df: DataFrame, keys: list[str], out_dir: str, rows_per_group
 def write_clustered_transactions(ledger: Ledger, out_dir: str | None = None) -> DataFrame:
     """Store the fact clustered by date and category, and read it back unchanged."""
     out_dir = out_dir or fresh_dir(ledger.spark, "clustered")
-    write_clustered(ledger[FACT], ["transaction_date", "id_trans_cat"], out_dir)
+    write_clustered(ledger[FACT], ["transaction_date", "id_trans_cat", "id_transaction"], out_dir)
     return read_back(ledger.spark, out_dir, TRANSACTIONS)
 
 
@@ -352,14 +352,14 @@ def materialize_owner_statement(
 def owner_statement_snapshot_all(ledger: Ledger, out_dir: str | None = None) -> DataFrame:
     """The labelled statement of every owner and year, stored by owner name and year.
 
-    Rows are range-partitioned on (owner, year, date) before the write, so a
+    Rows are range-partitioned on (owner, year, date, value) before the write, so a
     hot owner is split over several tasks and each folder gets few files.
     """
     spark = ledger.spark
     out_dir = out_dir or fresh_dir(spark, "statements")
     facts = ledger[FACT].where(F.col("transaction_date").isNotNull())
     rows = R.labelled_facts(ledger, facts).select(*R.STATEMENT_COLUMNS)
-    laid_out = rows.repartitionByRange("owner_name", "transaction_year", "transaction_date")
+    laid_out = rows.repartitionByRange("owner_name", "transaction_year", "transaction_date", "transaction_value")
     write_parquet(laid_out, out_dir, partition_by=["owner_name", "transaction_year"])
     return spark.read.schema(rows.schema).option("basePath", out_dir).parquet(out_dir).select(*R.STATEMENT_COLUMNS)
 
@@ -463,7 +463,7 @@ def migrate_to_v3(ledger: Ledger, out_dir: str | None = None) -> DataFrame:
     ).drop("_copies")
     marked = marked.transform(checkpointed)
     good = marked.where(F.col("reason").isNull()).drop("reason")
-    laid_out = with_year(good).repartitionByRange("transaction_date").sortWithinPartitions("transaction_date")
+    laid_out = with_year(good).repartitionByRange("transaction_date", "id_transaction").sortWithinPartitions("transaction_date", "id_transaction")
     write_parquet(laid_out, os.path.join(out_dir, FACT), partition_by=[PARTITION_COLUMN])
     write_parquet(marked.where(F.col("reason").isNotNull()), os.path.join(out_dir, "quarantine_" + FACT))
     stats.append(
