@@ -184,6 +184,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def ledger_with_loaded(ledger: Ledger, target: str) -> Ledger:
+    """The ledger whose fact also holds the rows loaded into ``target`` by the feed load."""
+    rows_dir = os.path.join(target, "rows")
+    if not _exists(ledger.spark, rows_dir):
+        return ledger
+    loaded = ledger.spark.read.parquet(rows_dir).select(*TRANSACTIONS.column_names)
+    return ledger.replace(ledger_transactions=ledger[FACT].select(*TRANSACTIONS.column_names).unionByName(loaded))
+
+
 def load_transaction_imports(
     ledger: Ledger, target: str | None = None, as_of: dt.datetime = I.DEFAULT_AS_OF
 ) -> DataFrame:
@@ -313,40 +322,47 @@ def partitioned_range_read(ledger: Ledger, lo="2016-01-01", hi="2016-04-30", out
     return scan_partition_range(ledger.spark, out_dir, lo, hi)
 
 
-def write_clustered(df: DataFrame, keys: list[str], out_dir: str, rows_per_group: int = 1 << 17) -> None:
-    """Lay rows out range-partitioned and sorted by ``keys`` so lookups skip row groups.
+def write_clustered(df: DataFrame, keys: list[str], out_dir: str, rows_per_file: int = 1 << 20) -> None:
+    """Lay rows out range-partitioned and sorted by ``keys`` so lookups skip data.
 
-    Each file then covers a narrow key range, and row groups of about
-    ``rows_per_group`` rows carry tight min/max statistics for the reader.
+    Each task's output is sorted, and files are cut every ``rows_per_file``
+    rows, so every file (and each 16 MB row group in it) covers a narrow
+    key range whose min/max statistics let the reader skip it.
     """
     laid_out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     laid_out.write.mode("errorifexists").option("parquet.block.size", 16 * 1024 * 1024).option(
-        "maxRecordsPerFile", rows_per_group * 8
+        "maxRecordsPerFile", rows_per_file
     ).parquet(out_dir)
 
 
-def write_clustered_transactions(ledger: Ledger, out_dir: str | None = None) -> DataFrame:
+def write_clustered_transactions(
+    ledger: Ledger, out_dir: str | None = None, rows_per_file: int = 1 << 20
+) -> DataFrame:
     """Store the fact clustered by date and category, and read it back unchanged."""
     out_dir = out_dir or fresh_dir(ledger.spark, "clustered")
-    write_clustered(ledger[FACT], ["transaction_date", "id_trans_cat", "id_transaction"], out_dir)
+    write_clustered(ledger[FACT], ["transaction_date", "id_trans_cat", "id_transaction"], out_dir, rows_per_file)
     return read_back(ledger.spark, out_dir, TRANSACTIONS)
 
 
 # --- snapshots ------------------------------------------------------------------------------------
 
 
-def materialize(df: DataFrame, out_dir: str) -> DataFrame:
-    """Store a result and return the stored copy; later source changes do not show."""
-    write_parquet(df, out_dir)
+def materialize(df: DataFrame, out_dir: str, refresh: bool = False) -> DataFrame:
+    """Store a result and return the stored copy; later source changes do not show.
+
+    With ``refresh`` an existing snapshot at ``out_dir`` is rebuilt from the
+    current sources (which never read the snapshot itself).
+    """
+    write_parquet(df, out_dir, mode="overwrite" if refresh else "errorifexists")
     return df.sparkSession.read.schema(df.schema).parquet(out_dir)
 
 
 def materialize_owner_statement(
-    ledger: Ledger, owner: str = R.OWNER, year: int = 2016, out_dir: str | None = None
+    ledger: Ledger, owner: str = R.OWNER, year: int = 2016, out_dir: str | None = None, refresh: bool = False
 ) -> DataFrame:
-    """Snapshot one owner's statement for a year; call again to refresh it."""
+    """Snapshot one owner's statement for a year; ``refresh=True`` rebuilds an existing one."""
     out_dir = out_dir or fresh_dir(ledger.spark, "owner_statement")
-    return materialize(R.owner_statement(ledger, owner, year), out_dir)
+    return materialize(R.owner_statement(ledger, owner, year), out_dir, refresh)
 
 
 def owner_statement_snapshot_all(ledger: Ledger, out_dir: str | None = None) -> DataFrame:

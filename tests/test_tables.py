@@ -216,3 +216,40 @@ def test_insert_defaults_to_now_without_a_load_time(spark):
     feed = [(1, 1, t, ["id_trans_ba"], 1, None, None, None, None, None, None, None)]
     lines = complete_lines(edge_ledger.build(spark, feed=feed)["transaction_imports"], None).collect()
     assert lines[0].transaction_date >= dt.date(2025, 1, 1) and lines[0].insert_date is not None
+
+
+def test_snapshot_refresh_rebuilds_in_place(spark, scratch):
+    ledger = edge_ledger.build(spark)
+    target = scratch + "/snap"
+    before = tables.materialize_owner_statement(ledger, "Owner A", 2020, target).count()
+    changed = edge_ledger.build(spark, facts=[r for r in edge_ledger.FACTS if r[0] != 6])
+    after = tables.materialize_owner_statement(changed, "Owner A", 2020, target, refresh=True).count()
+    assert after == before - 1
+
+
+def test_loaded_rows_join_the_ledger(spark, small, scratch):
+    ledger = load_ledger(spark, small)
+    loaded = tables.load_transaction_imports(ledger, scratch).count()
+    both = tables.ledger_with_loaded(ledger, scratch)
+    assert both["ledger_transactions"].count() == ledger["ledger_transactions"].count() + loaded
+
+
+def test_clustered_year_lookup_touches_few_row_groups(spark, data_root, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    ledger = load_ledger(spark, data_root + "/sf0.01")
+    target = scratch + "/c"
+    tables.write_clustered_transactions(ledger, target, rows_per_file=2000)
+    total = overlapping = 0
+    lo, hi = dt.date(2016, 1, 1), dt.date(2016, 12, 31)
+    for path in glob.glob(target + "/*.parquet"):
+        meta = pq.ParquetFile(path).metadata
+        col = meta.schema.to_arrow_schema().get_field_index("transaction_date")
+        for g in range(meta.num_row_groups):
+            stats = meta.row_group(g).column(col).statistics
+            total += 1
+            if stats is None or not stats.has_min_max or (stats.min <= hi and stats.max >= lo):
+                overlapping += 1
+    assert total >= 10 and overlapping / total <= 0.25, (overlapping, total)
