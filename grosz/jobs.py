@@ -294,3 +294,11 @@ def stream_transaction_imports(spark: SparkSession, base: str) -> DataFrame:
 
 def description_trigram_search(spark: SparkSession, base: str) -> DataFrame:
     return S.description_trigram_search(_ledger(spark, base))
+
+
+def account_daily_balance(spark: SparkSession, base: str) -> DataFrame:
+    return R.account_daily_balance(_ledger(spark, base))
+
+
+def suspected_double_entries(spark: SparkSession, base: str) -> DataFrame:
+    return R.suspected_double_entries(_ledger(spark, base))

@@ -16,7 +16,7 @@ default parameters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grosz.functions import dates as D
@@ -652,3 +652,72 @@ def user_owner_pairs(ledger) -> DataFrame:
     owners = ledger["bank_account_owner"].select("id_ba_own", "owner_name")
     out = J.join_dimension(J.join_dimension(bridge, users, "id_user"), owners, "id_ba_own")
     return out.select("id", "id_user", "user_login", "user_name", "id_ba_own", "owner_name")
+
+
+# --- balances and double entries -------------------------------------------------------
+
+ACCOUNT_DAILY_BALANCE_SQL = """
+WITH d AS (
+  SELECT id_trans_ba, transaction_date, CAST(SUM(transaction_value) AS DECIMAL(19,2)) AS day_total,
+         COUNT(*) AS transactions
+  FROM ledger_transactions WHERE id_trans_ba IS NOT NULL AND transaction_date IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT id_trans_ba, transaction_date, day_total, transactions,
+       CAST(SUM(day_total) OVER (PARTITION BY id_trans_ba ORDER BY transaction_date
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(29,2)) AS running_balance
+FROM d
+"""
+
+
+def account_daily_balance(ledger) -> DataFrame:
+    """Per account and day: the day's total, its count and the running balance since the first day.
+
+    Facts are summed per (account, day) first, with partial aggregation, so
+    the running-sum window holds one row per day of an account; a hot
+    account costs its window at most a row per calendar day.  NULL amounts
+    are skipped; an all-NULL day adds nothing to the balance.
+    """
+    facts = _fact(ledger, "id_trans_ba", "transaction_date", "transaction_value").where(
+        F.col("id_trans_ba").isNotNull() & F.col("transaction_date").isNotNull()
+    )
+    daily = A.sum_by(facts, ["id_trans_ba", "transaction_date"], "transaction_value", "day_total", "transactions")
+    w = Window.partitionBy("id_trans_ba").orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.withColumn("running_balance", F.sum(F.col("day_total").cast("decimal(29,2)")).over(w))
+
+
+SUSPECTED_DOUBLE_ENTRIES_SQL = r"""
+SELECT id_trans_ba, transaction_date, transaction_value,
+       lower(trim(regexp_replace(transaction_description, '\s+', ' ', 'g'))) AS description_key,
+       COUNT(*) AS entries, COUNT(DISTINCT id_transaction) AS distinct_ids,
+       min(id_transaction) AS first_id, max(id_transaction) AS last_id
+FROM ledger_transactions
+WHERE id_trans_ba IS NOT NULL AND transaction_date IS NOT NULL AND transaction_value IS NOT NULL
+  AND transaction_description IS NOT NULL
+GROUP BY 1, 2, 3, 4
+HAVING COUNT(DISTINCT id_transaction) > 1
+"""
+
+
+def suspected_double_entries(ledger) -> DataFrame:
+    """Groups of facts with the same account, day, amount and description (case and spacing aside).
+
+    Only groups whose rows carry more than one transaction id are listed:
+    exact re-sent copies share an id and are not double entries.  Each group
+    is one row with its size and id range, never the pairs inside it.
+    """
+    facts = _fact(ledger, "id_transaction", "id_trans_ba", "transaction_date", "transaction_value", "transaction_description")
+    facts = facts.where(
+        F.col("id_trans_ba").isNotNull()
+        & F.col("transaction_date").isNotNull()
+        & F.col("transaction_value").isNotNull()
+        & F.col("transaction_description").isNotNull()
+    )
+    key = F.lower(F.trim(F.regexp_replace("transaction_description", r"\s+", " ")))
+    grouped = facts.groupBy("id_trans_ba", "transaction_date", "transaction_value", key.alias("description_key")).agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.countDistinct("id_transaction").alias("distinct_ids"),
+        F.min("id_transaction").alias("first_id"),
+        F.max("id_transaction").alias("last_id"),
+    )
+    return grouped.where(F.col("distinct_ids") > 1)

@@ -113,3 +113,21 @@ def test_profiles_of_empty_fact(spark):
     assert wide[0] == 0 and all(v == 0.0 for v in wide[1:])
     assert reports.category_totals(ledger).count() == 0
     assert reports.category_spend(ledger, "FOOD", "main", 2015).count() == 0
+
+
+def test_double_entries_group_by_normalised_description(spark):
+    # Made-up entries: 13 repeats id 1's account, day and amount with a case and spacing variant.
+    facts = edge_ledger.FACTS + [(13, 1, 1, 1, 2, 1, "2015-03-01", "-10.00", " A "), edge_ledger.FACTS[0]]
+    rows = reports.suspected_double_entries(edge_ledger.build(spark, facts=facts)).collect()
+    assert [(r.id_trans_ba, r.description_key, r.entries, r.distinct_ids, r.first_id, r.last_id) for r in rows] == [
+        (1, "a", 3, 2, 1, 13)
+    ]
+
+
+def test_daily_balance_runs_over_days(spark):
+    rows = reports.account_daily_balance(edge_ledger.build(spark)).where("id_trans_ba = 1").orderBy("transaction_date").collect()
+    balances = [r.running_balance for r in rows]
+    assert balances[0] == D("-10.00")
+    assert balances[-1] == D("-65.00")
+    tie_day = [r for r in rows if r.transaction_date == d("2020-03-31")][0]
+    assert (tie_day.day_total, tie_day.transactions) == (D("-4.00"), 2)
