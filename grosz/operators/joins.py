@@ -11,6 +11,8 @@ shuffled.
 
 from __future__ import annotations
 
+from collections import OrderedDict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +21,33 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
+# Recent size decisions, keyed by the dimension's plan and its input files.
+_DECISIONS: OrderedDict = OrderedDict()
+_DECISIONS_KEPT = 512
+
+
+def _within_bound(dim: DataFrame, max_rows: int) -> bool:
+    key = (dim.semanticHash(), tuple(sorted(dim.inputFiles())), max_rows)
+    if key in _DECISIONS:
+        _DECISIONS.move_to_end(key)
+        return _DECISIONS[key]
+    small = dim.limit(max_rows + 1).count() <= max_rows
+    _DECISIONS[key] = small
+    while len(_DECISIONS) > _DECISIONS_KEPT:
+        _DECISIONS.popitem(last=False)
+    return small
+
+
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``dim`` for broadcast if it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows of the (already filtered
     and projected) dimension, so it stays cheap even when the answer is no.
+    The decision is remembered for the same plan over the same files, so a
+    report run again skips the count; new or rewritten files (Spark names
+    written files uniquely) make a new check.
     """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    return F.broadcast(dim) if _within_bound(dim, max_rows) else dim
 
 
 def join_dimension(
