@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grosz.functions import dates as D
@@ -262,21 +262,33 @@ def write_range_partitioned(
 
     Exact repeats are stored once; a repeated ``(id_transaction,
     transaction_date)`` or a date outside ``first_year..last_year`` fails
-    the whole copy before any file is written.  Rows are range-partitioned
-    on (date, id), so each task writes a contiguous date span (one or two
-    year folders) and a hot year, or even a hot day, spreads over many tasks.
+    the whole copy before any file is written.
+
+    One range shuffle on (date, id) serves every step: it co-locates exact
+    repeats for the de-duplication and equal keys for the key check (neither
+    needs another exchange), and it leaves each task a contiguous date span,
+    so a task writes one or two year folders and a hot year, or a hot day,
+    spreads over many tasks.  The de-duplicated rows are checkpointed once;
+    both checks run as one job over them, and the write reads them again.
     """
-    distinct = rows.select(*TRANSACTIONS.column_names).distinct().transform(checkpointed)
-    _fail_if_any(
-        C.partition_bound_violations(distinct, first_year, last_year),
-        "rows outside the yearly partitions",
+    laid_out = (
+        with_year(rows.select(*TRANSACTIONS.column_names))
+        .repartitionByRange("transaction_date", "id_transaction")
+        .dropDuplicates()
+        .transform(checkpointed)
     )
-    _fail_if_any(
-        C.primary_key_violations(FACT, distinct, TRANSACTIONS, include_null=False),
-        "repeated (id_transaction, transaction_date)",
+    bounds = C.partition_bound_violations(laid_out, first_year, last_year).select(
+        F.lit("date outside the yearly partitions").alias("problem"), "id_transaction", "transaction_date"
+    )
+    keys = C.primary_key_violations(FACT, laid_out, TRANSACTIONS, include_null=False).select(
+        F.lit("repeated (id_transaction, transaction_date)").alias("problem"),
+        F.col("id_value").alias("id_transaction"),
+        F.col("key_date").alias("transaction_date"),
+    )
+    _fail_if_any(bounds.unionByName(keys), "partitioned copy rejected")
+    write_parquet(
+        laid_out.sortWithinPartitions("transaction_date", "id_transaction"), out_dir, partition_by=[PARTITION_COLUMN]
     )
-    laid_out = with_year(distinct).repartitionByRange("transaction_date", "id_transaction").sortWithinPartitions("transaction_date", "id_transaction")
-    write_parquet(laid_out, out_dir, partition_by=[PARTITION_COLUMN])
 
 
 def partitioned_schema():
@@ -469,17 +481,24 @@ def migrate_to_v3(ledger: Ledger, out_dir: str | None = None) -> DataFrame:
     stats.append((IMPORTS, feed, read_back(spark, os.path.join(out_dir, IMPORTS)), None))
 
     fact = ledger[FACT].select(*TRANSACTIONS.column_names)
-    distinct = fact.distinct().transform(checkpointed)
-    key_n = distinct.groupBy("id_transaction", "transaction_date").agg(F.count(F.lit(1)).alias("_copies"))
-    marked = distinct.join(key_n, ["id_transaction", "transaction_date"], "left").withColumn(
-        "reason",
-        F.when(F.col("transaction_date").isNull(), F.lit("missing_date"))
-        .when(C.outside_partitions("transaction_date"), F.lit("date_out_of_range"))
-        .when(F.col("_copies") > 1, F.lit("repeated_key")),
-    ).drop("_copies")
-    marked = marked.transform(checkpointed)
+    # One range shuffle on (date, id): de-duplication and the per-key copy count
+    # both find their rows co-located, and the write keeps contiguous date spans.
+    per_key = Window.partitionBy("id_transaction", "transaction_date")
+    marked = (
+        fact.repartitionByRange("transaction_date", "id_transaction")
+        .dropDuplicates()
+        .withColumn("_copies", F.count(F.lit(1)).over(per_key))
+        .withColumn(
+            "reason",
+            F.when(F.col("transaction_date").isNull(), F.lit("missing_date"))
+            .when(C.outside_partitions("transaction_date"), F.lit("date_out_of_range"))
+            .when(F.col("_copies") > 1, F.lit("repeated_key")),
+        )
+        .drop("_copies")
+        .transform(checkpointed)
+    )
     good = marked.where(F.col("reason").isNull()).drop("reason")
-    laid_out = with_year(good).repartitionByRange("transaction_date", "id_transaction").sortWithinPartitions("transaction_date", "id_transaction")
+    laid_out = with_year(good).sortWithinPartitions("transaction_date", "id_transaction")
     write_parquet(laid_out, os.path.join(out_dir, FACT), partition_by=[PARTITION_COLUMN])
     write_parquet(marked.where(F.col("reason").isNotNull()), os.path.join(out_dir, "quarantine_" + FACT))
     stats.append(
