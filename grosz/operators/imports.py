@@ -54,10 +54,18 @@ def _given(c: str) -> Column:
 
 
 def load_time(as_of=None) -> Column:
-    """The load time: a given timestamp or column, else the session's current local time."""
+    """The load time as ``timestamp_ntz``: a given value or column, else the current local time.
+
+    A Python datetime is passed as its ISO text, so the wall-clock value is
+    kept whatever the session's time zone.
+    """
     if as_of is None:
         return F.localtimestamp()
-    return as_of if isinstance(as_of, Column) else F.lit(as_of)
+    if isinstance(as_of, Column):
+        return as_of
+    if isinstance(as_of, dt.datetime):
+        return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(str(as_of)).cast("timestamp_ntz")
 
 
 def complete_lines(lines: DataFrame, as_of: Column) -> DataFrame:

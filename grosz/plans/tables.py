@@ -109,7 +109,7 @@ def write_ledger_table(
 
 def insert_with_defaults(ledger: Ledger, as_of: dt.datetime = I.DEFAULT_AS_OF) -> DataFrame:
     """Complete partial insert rows; a batch naming an unknown column fails whole."""
-    lines = I.complete_lines(I.distinct_lines(ledger[IMPORTS]), F.lit(as_of))
+    lines = I.complete_lines(I.distinct_lines(ledger[IMPORTS]), I.load_time(as_of))
     bad = lines.groupBy("batch_id").agg(F.max("_unknown_column").alias("bad")).where("bad").select("batch_id")
     ok = lines.join(bad, "batch_id", "left_anti")
     return ok.select(
@@ -139,7 +139,7 @@ def _dims(ledger: Ledger) -> dict[str, DataFrame]:
 
 def import_batch_rejections(ledger: Ledger, as_of: dt.datetime = I.DEFAULT_AS_OF) -> DataFrame:
     """Every rejected batch with each reason and its number of distinct lines."""
-    lines = I.validated_lines(ledger[IMPORTS], _dims(ledger), F.lit(as_of))
+    lines = I.validated_lines(ledger[IMPORTS], _dims(ledger), I.load_time(as_of))
     return I.rejections(lines)
 
 
@@ -209,7 +209,7 @@ def load_transaction_imports(
     if _exists(spark, rows_dir):
         keys = keys.unionByName(spark.read.parquet(rows_dir).select("id_transaction"))
     start = largest_positive_key(keys, "id_transaction")
-    load_lines(ledger, ledger[IMPORTS], target, F.lit(as_of), start)
+    load_lines(ledger, ledger[IMPORTS], target, I.load_time(as_of), start)
     return spark.read.parquet(rows_dir).select(*LOADED_COLUMNS)
 
 

@@ -9,7 +9,7 @@ each scan.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -81,7 +81,6 @@ class Ledger:
     spark: SparkSession
     tables: dict[str, DataFrame]
     base: str | None = None
-    _row_bounds: dict = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
