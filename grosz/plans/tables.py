@@ -177,6 +177,7 @@ def load_lines(
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable Parquet table."""
     try:
         spark.read.parquet(path).schema
         return True
@@ -184,6 +185,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def loaded_schema():
+    """Schema of the loaded feed rows: the ledger columns, then import_id and batch_id."""
+    from pyspark.sql import types as T
+
+    return T.StructType(
+        TRANSACTIONS.schema.fields
+        + [T.StructField("import_id", T.LongType(), True), T.StructField("batch_id", T.LongType(), True)]
+    )
+
+
+def read_loaded(spark: SparkSession, target: str) -> DataFrame:
+    """All rows loaded into ``target`` so far (none yet gives an empty table)."""
+    rows_dir = os.path.join(target, "rows")
+    if not _exists(spark, rows_dir):
+        return spark.createDataFrame([], loaded_schema())
+    return spark.read.schema(loaded_schema()).parquet(rows_dir)
+
+
 def ledger_with_loaded(ledger: Ledger, target: str) -> Ledger:
     """The ledger whose fact also holds the rows loaded into ``target`` by the feed load."""
     rows_dir = os.path.join(target, "rows")
@@ -210,7 +229,7 @@ def load_transaction_imports(
         keys = keys.unionByName(spark.read.parquet(rows_dir).select("id_transaction"))
     start = largest_positive_key(keys, "id_transaction")
     load_lines(ledger, ledger[IMPORTS], target, I.load_time(as_of), start)
-    return spark.read.parquet(rows_dir).select(*LOADED_COLUMNS)
+    return read_loaded(spark, target)
 
 
 # --- truncate and reload ------------------------------------------------------------------

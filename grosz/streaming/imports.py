@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grosz.operators.serial import largest_positive_key
-from grosz.plans.tables import LOAD_TRANSACTION_IMPORTS_SQL, LOADED_COLUMNS, _exists, load_lines
+from grosz.plans.tables import LOAD_TRANSACTION_IMPORTS_SQL, _exists, load_lines, read_loaded
 from grosz.schema import FACT, IMPORTS_SPEC
 from grosz.sources.tables import Ledger
 
@@ -55,20 +55,7 @@ def stream_transaction_imports(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    if not _exists(spark, rows_dir):
-        return spark.createDataFrame([], loaded_schema())
-    return spark.read.parquet(rows_dir).select(*LOADED_COLUMNS)
-
-
-def loaded_schema():
-    from pyspark.sql import types as T
-
-    from grosz.schema import TRANSACTIONS
-
-    return T.StructType(
-        TRANSACTIONS.schema.fields
-        + [T.StructField("import_id", T.LongType(), True), T.StructField("batch_id", T.LongType(), True)]
-    )
+    return read_loaded(spark, target)
 
 
 # Reference SQL (DuckDB): the batch load's SQL with each line's received_at as its load time.
