@@ -8,7 +8,8 @@ late rows (loaded months after their date) still update their month.
 Each micro-batch's changed totals are written by ``foreachBatch`` into a
 folder named after the batch id, overwriting it, so a batch replayed after a
 failure rewrites the same rows.  The current table is the latest row per
-key across those folders (:func:`current_totals`).
+key across those folders (:func:`current_totals`), published after each run
+as a table of its own (:func:`publish_current`).
 """
 
 from __future__ import annotations
@@ -64,6 +65,26 @@ def current_totals(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFr
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def publish_current(spark: SparkSession, out_dir: str, keys: list[str], schema=None) -> DataFrame:
+    """Write the current totals as a table of their own, ``current/batch=<last>``, and return it.
+
+    Each publication goes to a folder named after the last batch it covers,
+    so readers of an earlier one are never disturbed; the newest folder is
+    the current table.
+    """
+    changes_dir = os.path.join(out_dir, CHANGES)
+    try:
+        written = spark.read.parquet(changes_dir)
+    except Exception:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
+    last = written.agg(F.max("batch").alias("b")).collect()[0].b
+    target = os.path.join(out_dir, "current", f"batch={last}")
+    current_totals(spark, out_dir, keys).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def category_totals_stream(facts: DataFrame, categories: DataFrame) -> DataFrame:
     """Streaming total per category name: a stream-static inner join, then a grouped sum."""
     cats = bounded_broadcast(categories.select("id_trans_cat", "category_name"))
@@ -89,8 +110,9 @@ def stream_category_totals(
 ) -> DataFrame:
     """Run (or resume) the category totals stream over ``fact_source`` and return current totals."""
     facts = read_fact_stream(spark, fact_source, max_files_per_trigger)
-    run_update_stream(category_totals_stream(facts, categories), out_dir, "category_totals")
-    return current_totals(spark, out_dir, ["category_name"])
+    totals = category_totals_stream(facts, categories)
+    run_update_stream(totals, out_dir, "category_totals")
+    return publish_current(spark, out_dir, ["category_name"], totals.schema)
 
 
 def stream_monthly_account_totals(
@@ -98,8 +120,9 @@ def stream_monthly_account_totals(
 ) -> DataFrame:
     """Run (or resume) the monthly account totals stream and return current totals."""
     facts = read_fact_stream(spark, fact_source, max_files_per_trigger)
-    run_update_stream(monthly_account_totals_stream(facts), out_dir, "monthly_account_totals")
-    return current_totals(spark, out_dir, ["id_trans_ba", "transaction_year", "transaction_month"])
+    totals = monthly_account_totals_stream(facts)
+    run_update_stream(totals, out_dir, "monthly_account_totals")
+    return publish_current(spark, out_dir, ["id_trans_ba", "transaction_year", "transaction_month"], totals.schema)
 
 
 # Reference SQL (DuckDB) for the totals once the whole table has streamed through.

@@ -83,3 +83,11 @@ def test_feed_stream_equals_batch_load_with_arrival_times(spark, small, scratch)
     assert set(TRANSACTIONS.column_names) <= set(streamed.columns)
     batch = tables.load_transaction_imports(ledger, os.path.join(scratch, "batch"))
     assert {r.batch_id for r in rows} == {r.batch_id for r in batch.collect()}
+
+
+def test_empty_source_gives_empty_totals(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    spark.createDataFrame([], TRANSACTIONS.schema).write.parquet(os.path.join(landing, "p0"))
+    out = totals.stream_monthly_account_totals(spark, landing + "/*", os.path.join(scratch, "t"))
+    assert out.count() == 0
+    assert out.columns == ["id_trans_ba", "transaction_year", "transaction_month", "sum_of_transaction_value", "transactions"]
