@@ -242,38 +242,67 @@ def check_partition_bounds(ledger) -> DataFrame:
     return C.partition_bound_violations(ledger[FACT])
 
 
+def _rule(df: DataFrame, table: str, rule: str, column) -> DataFrame:
+    col = F.lit(column) if isinstance(column, str) else column
+    return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), col.alias("column_name"),
+                     "key_value", "rows")
+
+
+def _fact_key_rules(fact: DataFrame) -> list[DataFrame]:
+    """The fact's not-NULL, key and partition rules from one scan and one count per (id, date).
+
+    Each (id, date) group is tagged with every rule it breaks, the tags are
+    exploded, and a second partial aggregate sums the rows per rule and key:
+    one pass over the largest table for four rules.
+    """
+    counts = C.key_counts(FACT, fact, LEDGER_V2[FACT])
+    d = F.col("key_date")
+    broken = F.filter(
+        F.array(
+            F.when(F.col("id_value").isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit("id_transaction").alias("column_name"))),
+            F.when(d.isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit("transaction_date").alias("column_name"))),
+            F.when(F.col("occurrences") > 1, F.struct(F.lit("primary_key").alias("rule"), F.lit("id_transaction").alias("column_name"))),
+            F.when(
+                C.outside_partitions("key_date"),
+                F.struct(F.lit("partition_bounds").alias("rule"), F.lit("transaction_date").alias("column_name")),
+            ),
+        ),
+        lambda x: x.isNotNull(),
+    )
+    tagged = counts.select(F.col("id_value").alias("key_value"), "occurrences", F.explode(broken).alias("b"))
+    summed = tagged.groupBy("b.rule", "b.column_name", "key_value").agg(F.sum("occurrences").cast("bigint").alias("rows"))
+    return [summed.select(F.lit(FACT).alias("table_name"), "rule", "column_name", "key_value", "rows")]
+
+
 def violations(ledger) -> DataFrame:
     """Every constraint violation as (table_name, rule, column_name, key_value, rows)."""
     frames = []
     for n in LEDGER_TABLES:
         spec = LEDGER_V2[n]
-        nn = C.not_null_violations(n, ledger[n], spec)
-        if nn is not None:
-            frames.append(nn.select("table_name", F.lit("not_null").alias("rule"), "column_name",
-                                    F.col("id_value").alias("key_value"), "rows"))
+        if n == FACT:
+            frames += _fact_key_rules(ledger[n])
+        else:
+            nn = C.not_null_violations(n, ledger[n], spec)
+            if nn is not None:
+                frames.append(_rule(nn.withColumnRenamed("id_value", "key_value"), n, "not_null", F.col("column_name")))
+            pk = C.key_counts(n, ledger[n], spec).where(F.col("occurrences") > 1)
+            frames.append(
+                _rule(pk.select(F.col("id_value").alias("key_value"), F.col("occurrences").alias("rows")),
+                      n, "primary_key", spec.first_column)
+            )
         tl = C.too_long_violations(n, ledger[n], spec)
         if tl is not None:
-            frames.append(tl.select("table_name", F.lit("too_long").alias("rule"), "column_name",
-                                    F.col("id_value").alias("key_value"), "rows"))
-        pk = C.primary_key_violations(n, ledger[n], spec, include_null=False).where(F.col("occurrences") > 1)
-        frames.append(
-            pk.groupBy("table_name", F.col("id_value").alias("key_value"))
-            .agg(F.sum("occurrences").cast("bigint").alias("rows"))
-            .select("table_name", F.lit("primary_key").alias("rule"), F.lit(spec.first_column).alias("column_name"),
-                    "key_value", "rows")
-        )
+            frames.append(_rule(tl.withColumnRenamed("id_value", "key_value"), n, "too_long", F.col("column_name")))
     fk = check_foreign_key(ledger)
-    frames.append(fk.select(F.col("child_table").alias("table_name"), F.lit("foreign_key").alias("rule"),
-                            F.col("child_column").alias("column_name"),
-                            F.col("missing_key").alias("key_value"), "rows"))
-    bounds = (
-        ledger[FACT].where(C.outside_partitions("transaction_date"))
-        .groupBy(F.col("id_transaction").alias("key_value"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(FACT).alias("table_name"), F.lit("partition_bounds").alias("rule"),
-                F.lit("transaction_date").alias("column_name"), "key_value", "rows")
+    frames.append(
+        fk.select(
+            F.col("child_table").alias("table_name"),
+            F.lit("foreign_key").alias("rule"),
+            F.col("child_column").alias("column_name"),
+            F.col("missing_key").alias("key_value"),
+            "rows",
+        )
     )
-    frames.append(bounds)
     return C.union_all(frames)
 
 
