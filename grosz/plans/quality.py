@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grosz.functions.nulls import share
 from grosz.operators import constraints as C
 from grosz.operators import profiling as P
 from grosz.operators.joins import join_dimension
@@ -141,38 +142,48 @@ def null_share_rows(ledger) -> DataFrame:
 
 
 def audit_measures(ledger, sentinel: int = UNKNOWN_KEY) -> DataFrame:
-    """The four audit measures as (measure, table_name, column_name, value)."""
-    keys = sentinel_key_counts(ledger, sentinel).select(
-        F.lit("sentinel_key").alias("measure"),
-        "table_name",
-        F.col("table_name").alias("_t"),
-        F.col("sentinel_rows").cast("double").alias("value"),
-    )
-    firsts = {s.name: s.first_column for s in _tables_with_references()}
-    first_col = F.create_map(*[x for k, v in firsts.items() for x in (F.lit(k), F.lit(v))])
-    keys = keys.select("measure", "table_name", first_col[F.col("_t")].alias("column_name"), "value")
-    refs = sentinel_reference_counts(ledger, sentinel).select(
-        F.lit("sentinel_reference").alias("measure"),
-        F.col("child_table").alias("table_name"),
-        F.col("child_column").alias("column_name"),
-        F.col("sentinel_rows").cast("double").alias("value"),
-    )
-    table = P.null_share_table(ledger[FACT]).select(
-        F.lit("null_pct_table").alias("measure"),
-        F.lit(FACT).alias("table_name"),
-        F.lit("all").alias("column_name"),
-        F.col("pct_missing_val").alias("value"),
-    )
-    wide = P.null_share_columns(ledger[FACT])
-    cols = LEDGER_V2[FACT].column_names
-    columns = wide.select(
-        F.explode(
+    """The four audit measures as (measure, table_name, column_name, value).
+
+    Each table is read once: one aggregate computes its sentinel-key count,
+    its sentinel-reference counts and, for the fact, its row and NULL
+    counts; the single result row is then unfolded into measure rows.
+    """
+    frames = []
+    for spec in _tables_with_references():
+        df = ledger[spec.name]
+        aggs = {
+            "_key": F.count_if(F.col(spec.first_column) == sentinel),
+            **{f"_ref{i}": F.count_if(F.col(r.column) == sentinel) for i, r in enumerate(spec.references)},
+        }
+        measures = [("sentinel_key", spec.first_column, F.col("_key").cast("double"))]
+        measures += [
+            ("sentinel_reference", r.column, F.col(f"_ref{i}").cast("double")) for i, r in enumerate(spec.references)
+        ]
+        if spec.name == FACT:
+            cols = spec.column_names
+            aggs["_rows"] = F.count(F.lit(1))
+            aggs.update({f"_null{i}": F.count_if(F.col(c).isNull()) for i, c in enumerate(cols)})
+            all_nulls = sum((F.col(f"_null{i}") for i in range(len(cols))), F.lit(0))
+            measures.append(("null_pct_table", "all", share(all_nulls, F.col("_rows") * F.lit(len(cols)))))
+            measures += [
+                ("null_pct_column", c, F.coalesce(share(F.col(f"_null{i}"), F.col("_rows")), F.lit(0.0)))
+                for i, c in enumerate(cols)
+            ]
+        one_row = df.agg(*[v.alias(k) for k, v in aggs.items()])
+        unfolded = F.explode(
             F.array(
-                *[F.struct(F.lit(c).alias("column_name"), F.col(f"pct_of_missing_val_{c}").alias("value")) for c in cols]
+                *[
+                    F.struct(F.lit(m).alias("measure"), F.lit(c).alias("column_name"), v.cast("double").alias("value"))
+                    for m, c, v in measures
+                ]
+            )
+        )
+        frames.append(
+            one_row.select(unfolded.alias("m")).select(
+                "m.measure", F.lit(spec.name).alias("table_name"), "m.column_name", "m.value"
             )
-        ).alias("m")
-    ).select(F.lit("null_pct_column").alias("measure"), F.lit(FACT).alias("table_name"), "m.column_name", "m.value")
-    return P.union_all([keys, refs, table, columns])
+        )
+    return P.union_all(frames)
 
 
 def ledger_quality_audit(ledger, out_dir: str | None = None) -> DataFrame:
