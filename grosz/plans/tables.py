@@ -152,12 +152,15 @@ def load_lines(
     target: str,
     as_of,
     start: DataFrame,
+    part: str | None = None,
 ) -> DataFrame:
-    """Validate ``feed`` and append accepted lines to ``target``/rows; rejections to ``target``/rejections.
+    """Validate ``feed``; write accepted lines to ``target``/rows and rejections to ``target``/rejections.
 
     Batches already present in the target are skipped, so a rerun after a
-    stop loads no batch twice.  The accepted rows of a run are appended by a
-    single write job, whose commit either publishes all of them or none.
+    stop loads no batch twice.  Without ``part`` the accepted rows are
+    appended by a single write job, whose commit publishes all of them or
+    none; with ``part`` (a stream's micro-batch) they replace the folder
+    ``rows/<part>``, so a replayed micro-batch rewrites the same rows.
     """
     spark = ledger.spark
     lines = I.validated_lines(feed, _dims(ledger), as_of)
@@ -165,14 +168,20 @@ def load_lines(
     rejected_dir = os.path.join(target, "rejections")
     for done_dir in (rows_dir, rejected_dir):
         if _exists(spark, done_dir):
-            done = spark.read.parquet(done_dir).select("batch_id").distinct()
-            lines = lines.join(done, "batch_id", "left_anti")
+            done = spark.read.parquet(done_dir)
+            if part is not None and "epoch" in done.columns:
+                done = done.where(F.col("epoch") != int(part.split("=")[1]))
+            lines = lines.join(done.select("batch_id").distinct(), "batch_id", "left_anti")
     lines = lines.transform(checkpointed)
     accepted = I.accepted_lines(lines)
     numbered = assign_serial_ids(accepted, ["received_at", "batch_id", "import_id"], start, "id_transaction")
     out = numbered.select(*[F.col(c).cast(TRANSACTIONS.column(c).dtype) if c in TRANSACTIONS.column_names else F.col(c) for c in LOADED_COLUMNS])
-    write_parquet(I.rejections(lines), rejected_dir, mode="append")
-    write_parquet(out, rows_dir, mode="append")
+    if part is None:
+        write_parquet(I.rejections(lines), rejected_dir, mode="append")
+        write_parquet(out, rows_dir, mode="append")
+    else:
+        write_parquet(I.rejections(lines), os.path.join(rejected_dir, part), mode="overwrite")
+        write_parquet(out, os.path.join(rows_dir, part), mode="overwrite")
     return out
 
 
@@ -200,7 +209,9 @@ def read_loaded(spark: SparkSession, target: str) -> DataFrame:
     rows_dir = os.path.join(target, "rows")
     if not _exists(spark, rows_dir):
         return spark.createDataFrame([], loaded_schema())
-    return spark.read.schema(loaded_schema()).parquet(rows_dir)
+    return spark.read.parquet(rows_dir).select(
+        *[F.col(f.name).cast(f.dataType) for f in loaded_schema().fields]
+    )
 
 
 def ledger_with_loaded(ledger: Ledger, target: str) -> Ledger:

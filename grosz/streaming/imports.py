@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from grosz.operators.serial import largest_positive_key
 from grosz.plans.tables import LOAD_TRANSACTION_IMPORTS_SQL, _exists, load_lines, read_loaded
 from grosz.schema import FACT, IMPORTS_SPEC
+from grosz.sources.storage import write_parquet
 from grosz.sources.tables import Ledger
 
 CHECKPOINT = "_checkpoint"
@@ -31,23 +32,44 @@ CHECKPOINT = "_checkpoint"
 def stream_transaction_imports(
     ledger: Ledger, feed_source: str, target: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Run (or resume) the feed stream into ``target`` and return all rows appended so far."""
+    """Run (or resume) the feed stream into ``target`` and return all rows appended so far.
+
+    The starting ledger's largest id is read once, when the target is new,
+    and kept in ``target``/_start.  Each micro-batch (epoch) writes its rows
+    and rejections to ``epoch=<n>`` folders and then a one-row mark with its
+    last id; the next epoch starts after the largest mark.  An epoch that
+    already has its mark is skipped, and one replayed before its mark was
+    written overwrites its own folders, so nothing is loaded twice and no
+    micro-batch rescans the ledger.
+    """
     spark: SparkSession = ledger.spark
+    start_dir = os.path.join(target, "_start")
+    marks_dir = os.path.join(target, "_marks")
+    if not _exists(spark, start_dir):
+        write_parquet(largest_positive_key(ledger[FACT], "id_transaction"), start_dir, mode="overwrite")
+
+    def load(batch: DataFrame, epoch: int) -> None:
+        mark = os.path.join(marks_dir, f"epoch={epoch}")
+        if _exists(spark, mark):
+            return
+        starts = spark.read.parquet(start_dir).select("start")
+        if _exists(spark, marks_dir):
+            marks = spark.read.parquet(marks_dir).where(F.col("epoch") < epoch)
+            starts = starts.unionByName(marks.select(F.col("last_id").alias("start")))
+        start = starts.agg(F.coalesce(F.max("start"), F.lit(0)).cast("bigint").alias("start"))
+        load_lines(ledger, batch, target, F.col("received_at"), start, part=f"epoch={epoch}")
+        rows = spark.read.parquet(os.path.join(target, "rows", f"epoch={epoch}"))
+        last = rows.agg(F.max("id_transaction").alias("last_id")).select(
+            F.coalesce("last_id", start.scalar()).cast("bigint").alias("last_id")
+        )
+        write_parquet(last, mark, mode="overwrite")
+
     reader = spark.readStream.schema(IMPORTS_SPEC.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    feed = reader.parquet(feed_source)
-    rows_dir = os.path.join(target, "rows")
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        keys = ledger[FACT].select("id_transaction")
-        if _exists(spark, rows_dir):
-            keys = keys.unionByName(spark.read.parquet(rows_dir).select("id_transaction"))
-        start = largest_positive_key(keys, "id_transaction")
-        load_lines(ledger, batch, target, F.col("received_at"), start)
-
     query = (
-        feed.writeStream.foreachBatch(load)
+        reader.parquet(feed_source)
+        .writeStream.foreachBatch(load)
         .option("checkpointLocation", os.path.join(target, CHECKPOINT))
         .trigger(availableNow=True)
         .start()
