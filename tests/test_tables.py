@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from grosz.functions import dates as D
 from grosz.operators.serial import assign_serial_ids
 from grosz.plans import reports, tables
-from grosz.schema import LEDGER_V2, TRANSACTIONS
+from grosz.schema import ALL_TABLES, LEDGER_V2, TRANSACTIONS
 from grosz.sources.tables import SchemaMismatch, load_ledger, scan_table
 
 import edge_ledger
@@ -253,3 +253,10 @@ def test_clustered_year_lookup_touches_few_row_groups(spark, data_root, scratch)
             if stats is None or not stats.has_min_max or (stats.min <= hi and stats.max >= lo):
                 overlapping += 1
     assert total >= 10 and overlapping / total <= 0.25, (overlapping, total)
+
+
+@pytest.mark.parametrize("name", sorted(ALL_TABLES))
+def test_every_stored_table_matches_its_declaration(spark, small, name):
+    df = scan_table(spark, small, name)
+    assert df.columns == ALL_TABLES[name].column_names
+    assert df.count() > 0
