@@ -44,12 +44,18 @@ def _docs(facts: DataFrame) -> DataFrame:
 
 
 def _score(facts: DataFrame, weights, labels) -> DataFrame:
-    docs = _docs(facts)
+    # Stored once: scoring reads the documents three times (tokens, ids, join back).
+    docs = _docs(facts).transform(checkpointed)
     scored = classify.predict(docs.select("doc", "tokens"), weights, labels)
-    per_doc = docs.select("doc", *FEATURES).join(scored, "doc")
+    renamed = {c: f"_doc_{c}" for c in FEATURES}
+    per_doc = (
+        docs.select("doc", *FEATURES)
+        .join(scored, "doc")
+        .withColumnsRenamed({"doc": "_doc", **renamed})
+    )
     keyed = facts.withColumn("doc", _feature_key())
-    cond = [keyed.doc == per_doc.doc] + [keyed[c].eqNullSafe(per_doc[c]) for c in FEATURES]
-    return keyed.join(per_doc, cond).select(keyed["*"], "predicted", "confidence").drop("doc")
+    cond = [F.col("doc") == F.col("_doc")] + [F.col(c).eqNullSafe(F.col(r)) for c, r in renamed.items()]
+    return keyed.join(per_doc, cond).drop("doc", "_doc", *renamed.values())
 
 
 def predict_missing_subcategory(ledger, out_dir: str | None = None) -> DataFrame:
@@ -61,9 +67,14 @@ def predict_missing_subcategory(ledger, out_dir: str | None = None) -> DataFrame
     with_word = facts.where(_has_word("transaction_description"))
     labelled = with_word.join(real.distinct(), "id_trans_subcat", "left_semi")
     held_out = F.col("id_transaction") % 10 == 0
-    train_rows = labelled.where(~held_out).select(
-        F.col("id_trans_subcat").alias("label"),
-        classify.feature_tokens(F.col(FEATURES[0]), F.col(FEATURES[1]), F.col(FEATURES[2])).alias("tokens"),
+    # Tokenised once and stored: training reads these rows in several aggregates.
+    train_rows = (
+        labelled.where(~held_out)
+        .select(
+            F.col("id_trans_subcat").alias("label"),
+            classify.feature_tokens(F.col(FEATURES[0]), F.col(FEATURES[1]), F.col(FEATURES[2])).alias("tokens"),
+        )
+        .transform(checkpointed)
     )
     weights, labels = classify.train(train_rows)
     weights = weights.transform(checkpointed)
