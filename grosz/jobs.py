@@ -302,3 +302,7 @@ def account_daily_balance(spark: SparkSession, base: str) -> DataFrame:
 
 def suspected_double_entries(spark: SparkSession, base: str) -> DataFrame:
     return R.suspected_double_entries(_ledger(spark, base))
+
+
+def recurring_payments(spark: SparkSession, base: str) -> DataFrame:
+    return R.recurring_payments(_ledger(spark, base))

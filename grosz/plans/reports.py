@@ -721,3 +721,42 @@ def suspected_double_entries(ledger) -> DataFrame:
         F.max("id_transaction").alias("last_id"),
     )
     return grouped.where(F.col("distinct_ids") > 1)
+
+
+def payee_key(description) -> "F.Column":
+    """A description reduced to its payee: lower case, digit runs removed, spacing collapsed."""
+    c = F.col(description) if isinstance(description, str) else description
+    no_digits = F.regexp_replace(F.lower(c), r"[0-9]+", " ")
+    return F.trim(F.regexp_replace(no_digits, r"\s+", " "))
+
+
+def recurring_payments(ledger, min_months: int = 10, accuracy: int = 10_000) -> DataFrame:
+    """Payees charged on one account in at least ``min_months`` months of a calendar year.
+
+    One row per (account, payee, year) that qualifies: the number of months
+    with a charge, the number of payments, their total and a typical amount
+    (approximate median).  Counting months per group is a partial aggregate
+    over (account, payee, year, month) first, so a busy account or a common
+    payee never gathers its rows in one task; the median is a mergeable
+    sketch.
+    """
+    facts = _fact(ledger, "id_trans_ba", "transaction_date", "transaction_value", "transaction_description").where(
+        F.col("id_trans_ba").isNotNull()
+        & F.col("transaction_date").isNotNull()
+        & F.col("transaction_value").isNotNull()
+        & F.col("transaction_description").isNotNull()
+    )
+    keyed = facts.select(
+        "id_trans_ba",
+        payee_key("transaction_description").alias("payee"),
+        D.calendar_year("transaction_date").alias("transaction_year"),
+        F.month("transaction_date").alias("_month"),
+        "transaction_value",
+    ).where(F.col("payee") != "")
+    per_year = keyed.groupBy("id_trans_ba", "payee", "transaction_year").agg(
+        F.countDistinct("_month").alias("months_charged"),
+        F.count(F.lit(1)).alias("payments"),
+        F.sum("transaction_value").alias("total_value"),
+        F.percentile_approx(F.col("transaction_value").cast("double"), 0.5, accuracy).alias("typical_amount"),
+    )
+    return per_year.where(F.col("months_charged") >= min_months)

@@ -48,3 +48,35 @@ def test_column_profile_counts(spark, small):
         spec = LEDGER_V2[r.table_name]
         assert r.ordinal_position == spec.column_names.index(r.column_name) + 1
         assert r.is_nullable == (r.column_name not in spec.required)
+
+
+def test_recurring_payments_match_brute_force(spark, data_root):
+    import re
+    from decimal import Decimal
+
+    from grosz.plans import reports
+
+    base = data_root + "/sf0.01"
+    got = {(r.id_trans_ba, r.payee, r.transaction_year): r for r in reports.recurring_payments(load_ledger(spark, base)).collect()}
+    df = duckdb.sql(
+        f"""SELECT id_trans_ba, transaction_date, transaction_value, transaction_description
+            FROM '{base}/ledger_transactions.parquet'
+            WHERE id_trans_ba IS NOT NULL AND transaction_date IS NOT NULL
+              AND transaction_value IS NOT NULL AND transaction_description IS NOT NULL"""
+    ).df()
+    df["payee"] = [re.sub(r"\s+", " ", re.sub(r"[0-9]+", " ", t.lower())).strip() for t in df.transaction_description]
+    df = df[df.payee != ""]
+    df["year"] = [d.year for d in df.transaction_date]
+    df["month"] = [d.month for d in df.transaction_date]
+    expected = {}
+    for (ba, payee, year), g in df.groupby(["id_trans_ba", "payee", "year"]):
+        if g.month.nunique() >= 10:
+            expected[(ba, payee, year)] = g
+    assert set(got) == set(expected)
+    for k, g in expected.items():
+        r = got[k]
+        assert (r.months_charged, r.payments) == (g.month.nunique(), len(g))
+        assert r.total_value == sum((Decimal(str(v)) for v in g.transaction_value), Decimal("0"))
+        vals = sorted(float(v) for v in g.transaction_value)
+        ranks = [i + 1 for i, v in enumerate(vals) if v == r.typical_amount]
+        assert ranks and min(abs(x - 0.5 * len(vals)) for x in ranks) <= 0.01 * len(vals) + 1
