@@ -306,3 +306,7 @@ def suspected_double_entries(spark: SparkSession, base: str) -> DataFrame:
 
 def recurring_payments(spark: SparkSession, base: str) -> DataFrame:
     return R.recurring_payments(_ledger(spark, base))
+
+
+def payee_category_mix(spark: SparkSession, base: str) -> DataFrame:
+    return R.payee_category_mix(_ledger(spark, base))

@@ -760,3 +760,47 @@ def recurring_payments(ledger, min_months: int = 10, accuracy: int = 10_000) ->
         F.percentile_approx(F.col("transaction_value").cast("double"), 0.5, accuracy).alias("typical_amount"),
     )
     return per_year.where(F.col("months_charged") >= min_months)
+
+
+PAYEE_CATEGORY_MIX_SQL = r"""
+WITH f AS (
+  SELECT trim(regexp_replace(regexp_replace(lower(t.transaction_description), '[0-9]+', ' ', 'g'), '\s+', ' ', 'g')) AS payee,
+         c.category_name
+  FROM ledger_transactions t JOIN transaction_category c ON c.id_trans_cat = t.id_trans_cat
+  WHERE t.transaction_description IS NOT NULL
+), g AS (
+  SELECT payee, category_name, COUNT(*) AS transactions FROM f WHERE payee <> '' GROUP BY 1, 2
+), w AS (
+  SELECT *, SUM(transactions) OVER (PARTITION BY payee) AS payee_transactions,
+         COUNT(*) OVER (PARTITION BY payee) AS categories FROM g
+)
+SELECT payee, category_name, transactions, CAST(payee_transactions AS BIGINT) AS payee_transactions,
+       CAST(transactions AS DOUBLE) / payee_transactions AS share
+FROM w WHERE categories > 1
+"""
+
+
+def payee_category_mix(ledger) -> DataFrame:
+    """Payees filed under more than one category name, with each category's share of their facts.
+
+    Facts are counted per (payee, category name) first; the per-payee window
+    then holds at most one row per category, however common the payee.
+    """
+    facts = _fact(ledger, "id_trans_cat", "transaction_description").where(F.col("transaction_description").isNotNull())
+    joined = J.join_dimension(facts, J.category_names(ledger), "id_trans_cat")
+    keyed = joined.select(payee_key("transaction_description").alias("payee"), "category_name").where(F.col("payee") != "")
+    counted = keyed.groupBy("payee", "category_name").agg(F.count(F.lit(1)).alias("transactions"))
+    per_payee = Window.partitionBy("payee")
+    mixed = counted.withColumns(
+        {
+            "payee_transactions": F.sum("transactions").over(per_payee).cast("bigint"),
+            "_categories": F.count(F.lit(1)).over(per_payee),
+        }
+    ).where(F.col("_categories") > 1)
+    return mixed.select(
+        "payee",
+        "category_name",
+        "transactions",
+        "payee_transactions",
+        (F.col("transactions") / F.col("payee_transactions")).alias("share"),
+    )
