@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from grosz.sources.storage import checkpointed
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Label each vertex (``id``) with the smallest vertex id of its component (``component``).
 
-    ``edges`` has columns ``src`` and ``dst``; direction is ignored.
+    ``edges`` has columns ``src`` and ``dst``; direction is ignored.  Labels
+    only ever decrease, so the loop always settles; ``max_rounds`` may bound
+    it, and then raises rather than return unsettled labels.
     """
     both = (
         edges.select("src", "dst")
@@ -31,7 +33,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         .transform(checkpointed)
     )
     labels = vertices.select("id", F.col("id").alias("component")).distinct().transform(checkpointed)
-    for _ in range(max_rounds):
+    rounds = 0
+    while max_rounds is None or rounds < max_rounds:
+        rounds += 1
         sent = both.join(labels, both.src == labels.id).select(F.col("dst").alias("id"), "component")
         merged = labels.unionByName(sent).groupBy("id").agg(F.min("component").alias("component"))
         hop = merged.select(F.col("id").alias("_via"), F.col("component").alias("_next"))
