@@ -557,7 +557,11 @@ def migrate_to_v3(ledger: Ledger, out_dir: str | None = None) -> DataFrame:
 
 
 def hash_user_passwords(ledger: Ledger, out_dir: str | None = None) -> DataFrame:
-    """Write a new users version with salted password hashes and no salt column."""
+    """Write a new users version with salted password hashes and no salt column.
+
+    The previous version still holds the plain passwords; remove it once the
+    new version is in use.
+    """
     from grosz.operators.hashing import hashed
 
     spark = ledger.spark

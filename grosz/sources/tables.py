@@ -102,3 +102,16 @@ def load_ledger(spark: SparkSession, base: str, names=None) -> Ledger:
     names = list(names) if names is not None else list(ALL_TABLES)
     tables = {n: read_declared(spark, table_path(base, n), ALL_TABLES[n]) for n in names}
     return Ledger(spark, tables, base)
+
+
+def scan_catalog_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
+    """Read ``namespace.name`` from the session catalog, failing if it disagrees with its spec.
+
+    For tables stored with :func:`grosz.plans.tables.write_ledger_table`.
+    """
+    spec = ALL_TABLES[name]
+    df = spark.table(f"`{namespace}`.`{name}`")
+    problems = schema_mismatches(df.schema, spec)
+    if problems:
+        raise SchemaMismatch(f"{namespace}.{name}: " + "; ".join(problems))
+    return df

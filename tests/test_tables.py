@@ -13,7 +13,7 @@ from grosz.functions import dates as D
 from grosz.operators.serial import assign_serial_ids
 from grosz.plans import reports, tables
 from grosz.schema import ALL_TABLES, LEDGER_V2, TRANSACTIONS
-from grosz.sources.tables import SchemaMismatch, load_ledger, scan_table
+from grosz.sources.tables import SchemaMismatch, load_ledger, scan_catalog_table, scan_table
 
 import edge_ledger
 
@@ -46,6 +46,7 @@ def test_write_ledger_table_overwrite_ignore_and_failed_write(spark, scratch):
     fewer = ledger["transaction_category"].where("id_trans_cat > 0")
     assert tables.write_ledger_table(spark, fewer, spec, ns, scratch, "ignore").count() == 5
     assert tables.write_ledger_table(spark, fewer, spec, ns, scratch, "overwrite").count() == 4
+    assert scan_catalog_table(spark, ns, "transaction_category").count() == 4
 
 
 def test_serial_ids_are_dense_and_independent_of_input_split(spark):
