@@ -60,14 +60,15 @@ class SchemaMismatch(ValueError):
 def scan_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one ledger table by name, failing if its files disagree with the spec.
 
-    The stored schema comes from the Parquet footers (a metadata read on the
-    driver, not a data scan); every column name and type must equal the
+    The stored schema is merged from every file's Parquet footer (Spark reads
+    the footers in a distributed job, and files with conflicting types fail
+    the merge); the merged column names and types must equal the
     declaration, in order.  Rows are returned as stored: no trimming, no
     deduplication, no NULL replacement.
     """
     spec = ALL_TABLES[name]
     path = table_path(base, name)
-    stored = spark.read.parquet(path).schema
+    stored = spark.read.option("mergeSchema", "true").parquet(path).schema
     problems = schema_mismatches(stored, spec)
     if problems:
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))

@@ -261,3 +261,14 @@ def test_every_stored_table_matches_its_declaration(spark, small, name):
     df = scan_table(spark, small, name)
     assert df.columns == ALL_TABLES[name].column_names
     assert df.count() > 0
+
+
+def test_scan_table_rejects_one_disagreeing_file_among_many(spark, scratch):
+    ledger = edge_ledger.build(spark)
+    folder = os.path.join(scratch, "transaction_category.parquet")
+    ledger["transaction_category"].write.parquet(folder)
+    spark.createDataFrame([(9, "x", "extra")], "id_trans_cat long, category_name string, surplus string").write.mode(
+        "append"
+    ).parquet(folder)
+    with pytest.raises(Exception):
+        scan_table(spark, scratch, "transaction_category").count()
