@@ -286,7 +286,7 @@ def with_year(df: DataFrame) -> DataFrame:
 
 
 def write_range_partitioned(
-    spark: SparkSession, rows: DataFrame, out_dir: str, first_year: int, last_year: int
+    spark: SparkSession, rows: DataFrame, out_dir: str, first_year: int, last_year: int, enforce_key: bool = True
 ) -> None:
     """Write distinct fact rows partitioned by year, enforcing key and partition bounds.
 
@@ -310,12 +310,15 @@ def write_range_partitioned(
     bounds = C.partition_bound_violations(laid_out, first_year, last_year).select(
         F.lit("date outside the yearly partitions").alias("problem"), "id_transaction", "transaction_date"
     )
-    keys = C.primary_key_violations(FACT, laid_out, TRANSACTIONS, include_null=False).select(
-        F.lit("repeated (id_transaction, transaction_date)").alias("problem"),
-        F.col("id_value").alias("id_transaction"),
-        F.col("key_date").alias("transaction_date"),
-    )
-    _fail_if_any(bounds.unionByName(keys), "partitioned copy rejected")
+    problems = bounds
+    if enforce_key:
+        keys = C.primary_key_violations(FACT, laid_out, TRANSACTIONS, include_null=False).select(
+            F.lit("repeated (id_transaction, transaction_date)").alias("problem"),
+            F.col("id_value").alias("id_transaction"),
+            F.col("key_date").alias("transaction_date"),
+        )
+        problems = problems.unionByName(keys)
+    _fail_if_any(problems, "partitioned copy rejected")
     write_parquet(
         laid_out.sortWithinPartitions("transaction_date", "id_transaction"), out_dir, partition_by=[PARTITION_COLUMN]
     )
@@ -357,10 +360,14 @@ def scan_partition_range(spark: SparkSession, path: str, lo, hi) -> DataFrame:
 
 
 def partitioned_range_read(ledger: Ledger, lo="2016-01-01", hi="2016-04-30", out_dir: str | None = None) -> DataFrame:
-    """Store the ledger's in-range distinct rows by year (2015-2021), then read ``[lo, hi]`` back."""
+    """Store the ledger's in-range distinct rows by year (2015-2021), then read ``[lo, hi]`` back.
+
+    This copy keeps every distinct row, so its key is not enforced here;
+    :func:`write_partitioned_transactions` is the copy that enforces it.
+    """
     out_dir = out_dir or fresh_dir(ledger.spark, "by_year")
     rows = ledger[FACT].where(~C.outside_partitions("transaction_date"))
-    write_range_partitioned(ledger.spark, rows, out_dir, 2015, 2021)
+    write_range_partitioned(ledger.spark, rows, out_dir, 2015, 2021, enforce_key=False)
     return scan_partition_range(ledger.spark, out_dir, lo, hi)
 
 
