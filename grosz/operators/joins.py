@@ -31,7 +31,9 @@ def _within_bound(dim: DataFrame, max_rows: int) -> bool:
     if key in _DECISIONS:
         _DECISIONS.move_to_end(key)
         return _DECISIONS[key]
-    small = dim.limit(max_rows + 1).count() <= max_rows
+    # A limit collected to the driver scans partitions incrementally and stops once
+    # max_rows + 1 rows are found, so a large table costs a partition or two.
+    small = len(dim.select(F.lit(True).alias("_")).limit(max_rows + 1).collect()) <= max_rows
     _DECISIONS[key] = small
     while len(_DECISIONS) > _DECISIONS_KEPT:
         _DECISIONS.popitem(last=False)
@@ -41,8 +43,9 @@ def _within_bound(dim: DataFrame, max_rows: int) -> bool:
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``dim`` for broadcast if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows of the (already filtered
-    and projected) dimension, so it stays cheap even when the answer is no.
+    The check fetches at most ``max_rows + 1`` one-column rows of the
+    (already filtered and projected) dimension, reading partitions only until
+    it has them, so it stays cheap even when the answer is no.
     The decision is remembered for the same plan over the same files, so a
     report run again skips the count; new or rewritten files (Spark names
     written files uniquely) make a new check.
@@ -57,8 +60,27 @@ def join_dimension(
     how: str = "inner",
     max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Inner equality join of ``fact`` to ``dim``; NULL keys drop out, -1 joins."""
-    return fact.join(bounded_broadcast(dim, max_rows), on=on, how=how)
+    """Inner equality join of ``fact`` to ``dim``; NULL keys drop out, -1 joins.
+
+    The dimension is broadcast when small.  When it is not but the other side
+    is (a filtered set of accounts joined to all account types, say), that
+    side is broadcast instead, so the large dimension is never shuffled for a
+    handful of keys.  Otherwise both sides are shuffled on the key.
+    """
+    if _within_bound(dim, max_rows):
+        return fact.join(F.broadcast(dim), on=on, how=how)
+    if how == "inner" and _within_bound(fact, max_rows):
+        keys = _keys(on)
+        joined = F.broadcast(fact).join(dim, on=on, how="inner")
+        # The same column order as fact.join(dim, on): keys, then each side's other columns.
+        return joined.select(
+            *keys, *[c for c in fact.columns if c not in keys], *[c for c in dim.columns if c not in keys]
+        )
+    return fact.join(dim, on=on, how=how)
+
+
+def _keys(on) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
 
 
 def category_names(ledger) -> DataFrame:

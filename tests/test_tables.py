@@ -272,3 +272,15 @@ def test_scan_table_rejects_one_disagreeing_file_among_many(spark, scratch):
     ).parquet(folder)
     with pytest.raises(Exception):
         scan_table(spark, scratch, "transaction_category").count()
+
+
+def test_large_dimension_joins_by_broadcasting_the_small_side(spark):
+    from grosz.operators import joins
+
+    big = spark.range(0, 3000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    small = spark.createDataFrame([(5, "a"), (7, "b"), (9999, "c")], "k long, tag string")
+    joined = joins.join_dimension(small, big, "k", max_rows=1000)
+    assert sorted(map(tuple, joined.collect())) == [(5, "a", 10), (7, "b", 14)]
+    assert joined.columns == ["k", "tag", "v"]
+    plan = _plan(joined)
+    assert "BroadcastHashJoin" in plan and "BuildLeft" in plan
