@@ -17,7 +17,6 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grosz.functions.text import words
 from grosz.operators import classify
 from grosz.schema import FACT, UNKNOWN_KEY
 from grosz.sources.storage import checkpointed, fresh_dir, write_parquet
@@ -26,7 +25,8 @@ FEATURES = ("transaction_description", "id_trans_type", "transaction_value")
 
 
 def _has_word(c: str) -> F.Column:
-    return F.coalesce(F.size(words(c)) > 0, F.lit(False))
+    """True when the text has at least one letter or digit."""
+    return F.coalesce(F.col(c).rlike(r"[\p{L}\p{N}]"), F.lit(False))
 
 
 def _feature_key() -> F.Column:
