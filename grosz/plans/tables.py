@@ -16,10 +16,12 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from grosz.functions import dates as D
 from grosz.operators import constraints as C
 from grosz.operators import imports as I
+from grosz.operators.hashing import hashed
 from grosz.operators.serial import assign_serial_ids, largest_positive_key
 from grosz.plans import reports as R
 from grosz.schema import (
@@ -33,7 +35,7 @@ from grosz.schema import (
     v1_spec,
 )
 from grosz.sources.storage import checkpointed, conform, fresh_dir, read_back, write_parquet
-from grosz.sources.tables import Ledger
+from grosz.sources.tables import Ledger, scan_table
 
 PARTITION_COLUMN = "transaction_year"
 
@@ -196,8 +198,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def loaded_schema():
     """Schema of the loaded feed rows: the ledger columns, then import_id and batch_id."""
-    from pyspark.sql import types as T
-
     return T.StructType(
         TRANSACTIONS.schema.fields
         + [T.StructField("import_id", T.LongType(), True), T.StructField("batch_id", T.LongType(), True)]
@@ -325,8 +325,7 @@ def write_range_partitioned(
 
 
 def partitioned_schema():
-    from pyspark.sql import types as T
-
+    """The fact's schema plus its ``transaction_year`` partition column."""
     return T.StructType(TRANSACTIONS.schema.fields + [T.StructField(PARTITION_COLUMN, T.IntegerType(), True)])
 
 
@@ -447,8 +446,6 @@ def dedupe_transactions(ledger: Ledger, out_dir: str | None = None) -> DataFrame
 
 
 def scan_ledger_table(spark: SparkSession, base: str, name: str = FACT) -> DataFrame:
-    from grosz.sources.tables import scan_table
-
     return scan_table(spark, base, name)
 
 
@@ -569,8 +566,6 @@ def hash_user_passwords(ledger: Ledger, out_dir: str | None = None) -> DataFrame
     The previous version still holds the plain passwords; remove it once the
     new version is in use.
     """
-    from grosz.operators.hashing import hashed
-
     spark = ledger.spark
     out_dir = out_dir or fresh_dir(spark, "users")
     spec = LEDGER_V3["users"]
