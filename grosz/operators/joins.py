@@ -2,11 +2,12 @@
 
 Every report joins the large fact to small or medium dimensions.  A
 dimension is broadcast only after its row count has been checked against a
-bound; beyond the bound the join is left to Spark as a shuffle join, where
-adaptive execution splits a skewed key (account 1 carries a tenth of all
-facts) across tasks.  Filters on dimension names run on the dimension before
-the join, so the fact side is cut by a broadcast semi-join rather than
-shuffled.
+bound.  Beyond the bound, the other side is broadcast if it is the small one;
+only when both sides are large is the join left to Spark as a shuffle join,
+where adaptive execution splits a skewed key (account 1 carries a tenth of
+all facts) across tasks.  Filters on dimension names run on the dimension
+before the join, so the fact is cut by a broadcast hash join against a
+handful of keys rather than shuffled.
 """
 
 from __future__ import annotations

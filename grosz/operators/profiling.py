@@ -2,8 +2,8 @@
 
 Each profile is a single aggregate per table: every column's counts are
 computed in one scan with partial aggregation, so a table of any size
-returns one small row per task to the final reducer.  The wide result is
-then turned long with ``unpivot``.
+returns one small row per task to the final reducer.  The one-row result
+is then unfolded into one row per column by exploding an array of structs.
 """
 
 from __future__ import annotations
