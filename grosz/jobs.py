@@ -310,3 +310,7 @@ def recurring_payments(spark: SparkSession, base: str) -> DataFrame:
 
 def payee_category_mix(spark: SparkSession, base: str) -> DataFrame:
     return R.payee_category_mix(_ledger(spark, base))
+
+
+def owner_spend_vs_trailing_year(spark: SparkSession, base: str) -> DataFrame:
+    return R.owner_spend_vs_trailing_year(_ledger(spark, base))

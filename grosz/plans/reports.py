@@ -804,3 +804,65 @@ def payee_category_mix(ledger) -> DataFrame:
         "payee_transactions",
         (F.col("transactions") / F.col("payee_transactions")).alias("share"),
     )
+
+
+OWNER_SPEND_VS_TRAILING_YEAR_SQL = """
+WITH m AS (
+  SELECT a.id_ba_own, o.owner_name, c.category_name,
+         CAST(year(t.transaction_date) AS INTEGER) AS transaction_year,
+         CAST(month(t.transaction_date) AS INTEGER) AS transaction_month,
+         CAST(SUM(t.transaction_value) AS DECIMAL(19,2)) AS sum_of_transaction_value
+  FROM ledger_transactions t
+  JOIN transaction_category c ON c.id_trans_cat = t.id_trans_cat
+  JOIN transaction_bank_accounts a ON a.id_trans_ba = t.id_trans_ba
+  JOIN bank_account_owner o ON o.id_ba_own = a.id_ba_own
+  WHERE t.transaction_date IS NOT NULL
+  GROUP BY 1, 2, 3, 4, 5
+), w AS (
+  SELECT *,
+    avg(sum_of_transaction_value) OVER p AS trailing_average,
+    count(sum_of_transaction_value) OVER p AS trailing_months
+  FROM m
+  WINDOW p AS (PARTITION BY id_ba_own, owner_name, category_name ORDER BY transaction_year * 12 + transaction_month
+               RANGE BETWEEN 12 PRECEDING AND 1 PRECEDING)
+)
+SELECT id_ba_own, owner_name, category_name, transaction_year, transaction_month, sum_of_transaction_value,
+       CAST(trailing_average AS DOUBLE) AS trailing_average, trailing_months,
+       CAST(sum_of_transaction_value AS DOUBLE) - CAST(trailing_average AS DOUBLE) AS difference
+FROM w
+"""
+
+
+def owner_spend_vs_trailing_year(ledger) -> DataFrame:
+    """Each owner's monthly total per category next to the average of the 12 calendar months before it.
+
+    The ledger holds no budgets, so the owner's own trailing year serves as
+    the reference: ``trailing_average`` is the mean monthly total over those
+    of the previous 12 months that have facts (``trailing_months`` of them,
+    NULL when none), and ``difference`` is this month minus that average.
+    Monthly totals come first (partial aggregation), so the window holds one
+    row per month of an (owner, category), at most 84 over seven years.
+    """
+    monthly = owner_monthly_category_spend(ledger).drop("transactions")
+    month_index = F.col("transaction_year") * 12 + F.col("transaction_month")
+    trailing = (
+        Window.partitionBy("id_ba_own", "owner_name", "category_name").orderBy(month_index).rangeBetween(-12, -1)
+    )
+    value = F.col("sum_of_transaction_value")
+    out = monthly.withColumns(
+        {
+            "trailing_average": F.avg(value.cast("double")).over(trailing),
+            "trailing_months": F.count(value).over(trailing),
+        }
+    )
+    return out.select(
+        "id_ba_own",
+        "owner_name",
+        "category_name",
+        "transaction_year",
+        "transaction_month",
+        "sum_of_transaction_value",
+        "trailing_average",
+        "trailing_months",
+        (value.cast("double") - F.col("trailing_average")).alias("difference"),
+    )
