@@ -11,7 +11,6 @@ with the parent sees one row per distinct key, never the whole child table.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +27,14 @@ from grosz.operators.joins import bounded_broadcast
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    """Union by name, merged pairwise so the plan is analysed O(n log n) times, not O(n^2)."""
+    frames = list(frames)
+    while len(frames) > 1:
+        frames = [
+            frames[i].unionByName(frames[i + 1]) if i + 1 < len(frames) else frames[i]
+            for i in range(0, len(frames), 2)
+        ]
+    return frames[0]
 
 
 def _flagged(df: DataFrame, id_col: str, flags: dict[str, "F.Column"]) -> DataFrame:

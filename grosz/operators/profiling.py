@@ -8,8 +8,6 @@ is then unfolded into one row per column by exploding an array of structs.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,4 +125,7 @@ def distinct_estimates(name: str, df: DataFrame, lg_config_k: int = 16) -> DataF
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    """Union by name, merged pairwise (see :func:`grosz.operators.constraints.union_all`)."""
+    from grosz.operators.constraints import union_all as merged
+
+    return merged(frames)
