@@ -37,21 +37,29 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return frames[0]
 
 
-def _flagged(df: DataFrame, id_col: str, flags: dict[str, "F.Column"]) -> DataFrame:
-    """Rows as (id_value, column_name) for every flagged column; one pass, no shuffle."""
-    names = F.array(*[F.when(cond, F.lit(name)) for name, cond in flags.items()])
-    return df.select(
-        F.col(id_col).cast("bigint").alias("id_value"),
-        F.explode(F.filter(names, lambda x: x.isNotNull())).alias("column_name"),
-    )
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _s(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def not_null_violations(name: str, df: DataFrame, spec: TableSpec) -> DataFrame | None:
-    """(table_name, column_name, id_value, rows) for NULLs in required columns."""
+    """(table_name, column_name, id_value, rows) for NULLs in required columns.
+
+    Each row yields the names of its NULL required columns from one array
+    expression (written as SQL, so the whole check is built in one call),
+    and only those are counted.
+    """
     req = spec.required
     if not req:
         return None
-    flagged = _flagged(df, spec.first_column, {c: F.col(c).isNull() for c in req})
+    names = ", ".join(f"CASE WHEN {_q(c)} IS NULL THEN {_s(c)} END" for c in req)
+    flagged = df.selectExpr(
+        f"CAST({_q(spec.first_column)} AS BIGINT) AS id_value",
+        f"explode(filter(array({names}), x -> x IS NOT NULL)) AS column_name",
+    )
     return (
         flagged.groupBy("column_name", "id_value")
         .agg(F.count(F.lit(1)).alias("rows"))
@@ -65,22 +73,22 @@ def trimmed_length(c: str) -> F.Column:
 
 
 def too_long_violations(name: str, df: DataFrame, spec: TableSpec) -> DataFrame | None:
-    """(table_name, column_name, id_value, max_length, rows) for overlong strings."""
+    """(table_name, column_name, id_value, max_length, rows) for overlong strings.
+
+    Lengths count code points after trailing spaces are dropped; the
+    per-column tests are one SQL array expression per table.
+    """
     limits = spec.limits
     if not limits:
         return None
-    over = F.array(
-        *[
-            F.when(
-                trimmed_length(c) > n,
-                F.struct(F.lit(c).alias("column_name"), trimmed_length(c).alias("len")),
-            )
-            for c, n in limits.items()
-        ]
+    over = ", ".join(
+        f"CASE WHEN char_length(rtrim({_q(c)})) > {n} "
+        f"THEN named_struct('column_name', {_s(c)}, 'len', char_length(rtrim({_q(c)}))) END"
+        for c, n in limits.items()
     )
-    lengths = df.select(
-        F.col(spec.first_column).cast("bigint").alias("id_value"),
-        F.explode(F.filter(over, lambda x: x.isNotNull())).alias("v"),
+    lengths = df.selectExpr(
+        f"CAST({_q(spec.first_column)} AS BIGINT) AS id_value",
+        f"explode(filter(array({over}), x -> x IS NOT NULL)) AS v",
     ).select("id_value", "v.column_name", "v.len")
     return (
         lengths.groupBy("column_name", "id_value")
