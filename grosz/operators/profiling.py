@@ -19,26 +19,29 @@ def _null_col(i: int) -> str:
     return f"_n{i}"
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_profile(name: str, df: DataFrame, spec: TableSpec) -> DataFrame:
-    """(table_name, ordinal_position, column_name, data_type, is_nullable, row_count, null_count)."""
+    """(table_name, ordinal_position, column_name, data_type, is_nullable, row_count, null_count).
+
+    One global aggregate counts the rows and every column's NULLs; the single
+    result row is unfolded with an array of structs.  Both steps are written
+    as SQL expressions, so building the plan costs two calls per table.
+    """
     cols = spec.columns
-    counts = df.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        *[F.count_if(F.col(c.name).isNull()).alias(_null_col(i)) for i, c in enumerate(cols)],
+    counts = df.selectExpr(
+        "count(1) AS row_count",
+        *[f"count_if({_q(c.name)} IS NULL) AS {_null_col(i)}" for i, c in enumerate(cols)],
     )
-    meta = F.array(
-        *[
-            F.struct(
-                F.lit(i + 1).alias("ordinal_position"),
-                F.lit(c.name).alias("column_name"),
-                F.lit(c.dtype.simpleString()).alias("data_type"),
-                F.lit(not c.required).alias("is_nullable"),
-                F.col(_null_col(i)).alias("null_count"),
-            )
-            for i, c in enumerate(cols)
-        ]
+    entries = ", ".join(
+        f"named_struct('ordinal_position', {i + 1}, 'column_name', '{c.name}', "
+        f"'data_type', '{c.dtype.simpleString()}', 'is_nullable', {str(not c.required).lower()}, "
+        f"'null_count', {_null_col(i)})"
+        for i, c in enumerate(cols)
     )
-    return counts.select("row_count", F.explode(meta).alias("m")).select(
+    return counts.selectExpr("row_count", f"explode(array({entries})) AS m").select(
         F.lit(name).alias("table_name"),
         F.col("m.ordinal_position").cast("int").alias("ordinal_position"),
         "m.column_name",
