@@ -67,17 +67,20 @@ def null_share_table(df: DataFrame) -> DataFrame:
 
 
 def null_share_columns(df: DataFrame) -> DataFrame:
-    """One wide row: row count and ``pct_of_missing_val_<column>`` per column (0 when empty)."""
-    agg = df.agg(
-        F.count(F.lit(1)).alias("number_of_records"),
-        *[F.count_if(F.col(c).isNull()).alias(_null_col(i)) for i, c in enumerate(df.columns)],
+    """One wide row: row count and ``pct_of_missing_val_<column>`` per column (0 when empty).
+
+    Shares divide first and then multiply by 100; both steps are SQL
+    expressions, so the plan is built in two calls whatever the width.
+    """
+    counts = df.selectExpr(
+        "count(1) AS number_of_records",
+        *[f"count_if({_q(c)} IS NULL) AS {_null_col(i)}" for i, c in enumerate(df.columns)],
     )
-    return agg.select(
-        F.col("number_of_records").cast("bigint"),
+    return counts.selectExpr(
+        "CAST(number_of_records AS BIGINT) AS number_of_records",
         *[
-            F.coalesce(share(F.col(_null_col(i)), F.col("number_of_records")), F.lit(0.0)).alias(
-                f"pct_of_missing_val_{c}"
-            )
+            f"coalesce(try_divide(CAST({_null_col(i)} AS DOUBLE), CAST(number_of_records AS DOUBLE)) * 100.0, 0.0)"
+            f" AS {_q('pct_of_missing_val_' + c)}"
             for i, c in enumerate(df.columns)
         ],
     )
