@@ -131,3 +131,12 @@ def test_daily_balance_runs_over_days(spark):
     assert balances[-1] == D("-65.00")
     tie_day = [r for r in rows if r.transaction_date == d("2020-03-31")][0]
     assert (tie_day.day_total, tie_day.transactions) == (D("-4.00"), 2)
+
+
+def test_trailing_year_counts_only_the_twelve_months_before(spark):
+    rows = reports.owner_spend_vs_trailing_year(edge_ledger.build(spark)).where("category_name = 'FOOD'").collect()
+    got = {(r.transaction_year, r.transaction_month): (r.trailing_average, r.trailing_months, r.difference) for r in rows}
+    assert got[(2015, 3)] == (None, 0, None)
+    assert got[(2016, 4)] == (None, 0, None)
+    assert got[(2019, 2)] == (None, 0, None)
+    assert got[(2019, 12)] == (-30.0, 1, -10.0)
