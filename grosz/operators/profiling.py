@@ -98,12 +98,10 @@ def null_share_rows(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def _sketchable(df: DataFrame, c: str):
-    """Column as a type the HLL sketch accepts; the string forms are one-to-one."""
+def _sketchable(df: DataFrame, c: str) -> str:
+    """SQL for the column as a type the HLL sketch accepts; the string forms are one-to-one."""
     dtype = df.schema[c].dataType.simpleString()
-    if dtype in ("bigint", "int", "string", "binary"):
-        return F.col(c)
-    return F.col(c).cast("string")
+    return _q(c) if dtype in ("bigint", "int", "string", "binary") else f"CAST({_q(c)} AS STRING)"
 
 
 def distinct_estimates(name: str, df: DataFrame, lg_config_k: int = 16) -> DataFrame:
@@ -111,21 +109,19 @@ def distinct_estimates(name: str, df: DataFrame, lg_config_k: int = 16) -> DataF
 
     Each column keeps one mergeable DataSketches HLL sketch per task (a
     single binary buffer, ~64 KB at ``lg_config_k=16``, relative standard
-    error ~0.4%), and only sketches cross the shuffle.
+    error ~0.4%), and only sketches cross the shuffle.  The aggregate and its
+    unfolding into rows are SQL expressions, two calls per table.
     """
-    agg = df.agg(
-        *[F.hll_sketch_agg(_sketchable(df, c), lg_config_k).alias(_null_col(i)) for i, c in enumerate(df.columns)]
-    )
-    meta = F.array(
+    estimates = df.selectExpr(
         *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.hll_sketch_estimate(F.col(_null_col(i))).cast("double").alias("estimated_distinct"),
-            )
+            f"CAST(hll_sketch_estimate(hll_sketch_agg({_sketchable(df, c)}, {lg_config_k})) AS DOUBLE) AS {_null_col(i)}"
             for i, c in enumerate(df.columns)
         ]
     )
-    return agg.select(F.explode(meta).alias("m")).select(
+    entries = ", ".join(
+        f"named_struct('column_name', '{c}', 'estimated_distinct', {_null_col(i)})" for i, c in enumerate(df.columns)
+    )
+    return estimates.selectExpr(f"explode(array({entries})) AS m").select(
         F.lit(name).alias("table_name"), "m.column_name", "m.estimated_distinct"
     )
 
