@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grosz.sources.storage import fresh_dir
 
+MAX_BROADCAST_KEYS = 1_000_000  # of eight bytes each
+
 # By byte: A-Z become lower case, letters, digits and the bytes of non-ASCII characters stay, the rest is a space.
 _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
 
@@ -30,3 +34,23 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def only(rows: DataFrame, keys: DataFrame, on: str, how: str = "left_semi") -> DataFrame:
+    """The rows whose key is among the distinct, stored ``keys``, which go to every task if they are few enough.
+
+    With ``how="left_anti"``, the other rows.
+    """
+    few = keys.count() <= MAX_BROADCAST_KEYS
+    return rows.join(F.broadcast(keys) if few else keys, on, how)
+
+
+def best_cut(scores: np.ndarray, wanted: np.ndarray) -> float:
+    """The middle of the gap at which cutting the scores gives the best F1."""
+    order = np.argsort(-scores, kind="stable")
+    hits = np.cumsum(wanted[order])
+    f1 = 2 * hits / (np.arange(1, len(order) + 1) + wanted.sum())
+    f1[:-1][np.diff(scores[order]) == 0] = 0  # equal scores cannot be parted
+    k = int(f1.argmax())
+    below = scores[order[k + 1]] if k + 1 < len(order) else scores[order[k]] - 2
+    return float((scores[order[k]] + below) / 2)
