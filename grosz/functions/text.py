@@ -1,7 +1,8 @@
 """Text expressions: whole-word tokens, trigrams and wildcard patterns.
 
-Words are maximal runs of Unicode letters, combining marks and digits,
-compared in lower case; everything else separates words.  Tokenising runs in
+Words are compared in lower case.  For whole-word search of descriptions they
+are maximal runs of Unicode letters, combining marks and digits; for trigrams
+and for names, of letters and digits only.  Everything else separates words.  Tokenising runs in
 the JVM (``regexp_extract_all``), so it stays inside whole-stage code
 generation.
 """
@@ -13,53 +14,45 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex for one word: letters, combining marks and digits.
-WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
-_PY_WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
+MARKED_WORD = r"[\p{L}\p{M}\p{N}]+"  # letters, combining marks and digits
+PLAIN_WORD = r"[\p{L}\p{N}]+"  # letters and digits
 
 
-def words(text_col) -> Column:
+def words(text_col, word: str = MARKED_WORD) -> Column:
     """Array of the lower-cased words of a text column (NULL text gives NULL)."""
     c = F.col(text_col) if isinstance(text_col, str) else text_col
-    return F.regexp_extract_all(F.lower(c), F.lit(f"({WORD_PATTERN})"), 1)
+    return F.regexp_extract_all(F.lower(c), F.lit(f"({word})"), 1)
 
 
-def query_words(query: str) -> list[str]:
+def query_words(query: str, word: str = MARKED_WORD) -> list[str]:
     """Distinct lower-case words of a search query, in first-seen order."""
     seen: list[str] = []
-    for w in _PY_WORD.findall(query.lower()):
+    for w in regex.findall(word, query.lower()):
         if w not in seen:
             seen.append(w)
     return seen
 
 
-def contains_all_words(text_col, query: str) -> Column:
+def contains_all_words(text_col, query: str, word: str = MARKED_WORD) -> Column:
     """True when every query word is a whole word of the text, in any case or order.
 
     A query without words matches nothing; NULL text never matches.
     """
-    q = query_words(query)
+    q = query_words(query, word)
     if not q:
         return F.lit(False)
-    toks = words(text_col)
+    toks = words(text_col, word)
     needed = F.array(*[F.lit(w) for w in q])
     return F.coalesce(F.size(F.array_except(needed, toks)) == 0, F.lit(False))
 
 
-def word_trigrams(word_col) -> Column:
-    """Distinct trigrams of one lower-case word padded with two spaces before and one after."""
-    w = F.col(word_col) if isinstance(word_col, str) else word_col
-    p = F.concat(F.lit("  "), w, F.lit(" "))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.char_length(p) - 2), lambda i: F.substring(p, i, 3)))
-
-
 def trigrams(text_col) -> Column:
     """Distinct trigrams of a text, by the usual database trigram rule.
 
     Lower-case the text, split it into words, pad each word with two spaces
     before and one after, and take every run of three consecutive code points.
     """
-    padded = F.transform(words(text_col), lambda w: F.concat(F.lit("  "), w, F.lit(" ")))
+    padded = F.transform(words(text_col, PLAIN_WORD), lambda w: F.concat(F.lit("  "), w, F.lit(" ")))
     grams = F.transform(
         padded,
         lambda p: F.transform(
@@ -79,7 +72,7 @@ def pattern_trigrams(pattern: str) -> list[str]:
     """
     out: list[str] = []
     for run in _literal_runs(pattern):
-        for word in _PY_WORD.findall(run.lower()):
+        for word in regex.findall(PLAIN_WORD, run.lower()):
             chars = list(word)
             for i in range(len(chars) - 2):
                 g = "".join(chars[i : i + 3])

@@ -18,8 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grosz.functions.text import contains_all_words, pattern_trigrams, query_words, word_trigrams, words
-from grosz.operators.joins import bounded_broadcast
+from grosz.functions.text import contains_all_words, pattern_trigrams, query_words, trigrams
 from grosz.schema import FACT
 from grosz.sources.storage import fresh_dir, read_back, write_parquet
 
@@ -61,21 +60,13 @@ def description_text_search(ledger, query: str = "kasztanem apteka") -> DataFram
 def trigram_table(fact: DataFrame) -> DataFrame:
     """Distinct (trigram, id_transaction) pairs over all stored facts.
 
-    Trigrams depend only on words, and words repeat across descriptions
-    (shops, towns, transfer phrases), so trigrams are generated once per
-    distinct word and joined back to the facts' words; the word table is
-    broadcast when its size allows.  One range shuffle on (trigram, id) then
-    does double duty: it co-locates equal pairs for the de-duplication and
-    orders the stored table, so a lookup of a few trigrams reads few row
-    groups.  The id in the range key lets a very common trigram spread over
-    several tasks instead of landing in one.
+    Trigrams are made within each row, which needs no join.  One range shuffle
+    on (trigram, id) then does double duty: it co-locates equal pairs for the
+    de-duplication and orders the stored table, so a lookup of a few trigrams
+    reads few row groups.  The id in the range key lets a very common trigram
+    spread over several tasks instead of landing in one.
     """
-    fact_words = fact.select(
-        "id_transaction", F.explode(F.array_distinct(words("transaction_description"))).alias("word")
-    )
-    vocabulary = fact_words.select("word").distinct()
-    word_grams = vocabulary.select("word", F.explode(word_trigrams("word")).alias("trigram"))
-    pairs = fact_words.join(bounded_broadcast(word_grams, 2_000_000), "word").select("trigram", "id_transaction")
+    pairs = fact.select(F.explode(trigrams("transaction_description")).alias("trigram"), "id_transaction")
     return (
         pairs.repartitionByRange("trigram", "id_transaction")
         .dropDuplicates(["trigram", "id_transaction"])
@@ -109,7 +100,7 @@ def trigram_search(fact: DataFrame, index: DataFrame, pattern: str) -> DataFrame
         .where(F.col("_hits") == len(grams))
         .select("id_transaction")
     )
-    narrowed = facts.join(bounded_broadcast(candidates), "id_transaction", "left_semi")
+    narrowed = facts.join(candidates, "id_transaction", "left_semi")
     return narrowed.where(F.col("transaction_description").like(pattern))
 
 

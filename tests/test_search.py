@@ -1,5 +1,7 @@
 """Text search: trigram index equals the plain pattern scan; word search obeys its laws."""
 
+import unicodedata
+
 import duckdb
 import pytest
 import regex
@@ -13,7 +15,8 @@ WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 
 def _brute_trigrams(text):
     out = set()
-    for w in WORD.findall(text.lower()):
+    letters = "".join(c if unicodedata.category(c)[0] in "LN" else " " for c in text.lower())
+    for w in letters.split():
         p = "  " + w + " "
         out |= {p[i : i + 3] for i in range(len(p) - 2)}
     return out
@@ -30,6 +33,12 @@ def test_trigram_table_matches_the_rule(spark, small, scratch):
     assert got == expected
 
 
+def test_combining_marks_separate_trigram_words(spark):
+    fact = spark.createDataFrame([(1, "Cafe\u0301 1x")], "id_transaction long, transaction_description string")
+    got = {r.trigram for r in search.trigram_table(fact).collect()}
+    assert got == {"  c", " ca", "caf", "afe", "fe ", "  1", " 1x", "1x "}
+
+
 @pytest.mark.parametrize("pattern", ["%Kasztan%", "%apteka%", "Przelew%", "%a_b%", "%", "%ŻABKA%", "%ref 1%"])
 def test_trigram_search_equals_pattern_scan(spark, small, scratch, pattern):
     ledger = load_ledger(spark, small)
