@@ -29,23 +29,25 @@ def rollup_sum(
 ) -> DataFrame:
     """Detail rows, one subtotal per level prefix and a grand total.
 
-    Spark's rollup of no rows returns no rows at all; with ``total_on_empty``
-    the grand total is instead computed as a global aggregate, which always
-    yields exactly one row (NULL when there is nothing to add).
+    Rows are summed at the finest level first, so the copies that a rollup
+    makes of its input are copies of those sums, not of the facts.  Spark's
+    rollup of no rows returns no rows at all; with ``total_on_empty`` a row
+    without a value joins the sums, which leaves the grand total (NULL when
+    there is nothing to add) and no other subtotal.
     """
-    if not total_on_empty:
-        return df.rollup(*levels).agg(F.sum(value).alias(alias))
-    full = (1 << len(levels)) - 1
-    parts = (
-        df.rollup(*levels)
-        .agg(F.sum(value).alias(alias), F.grouping_id().alias("_gid"))
-        .where(F.col("_gid") != full)
-        .drop("_gid")
+    kind = df.select(F.sum(value)).schema[0].dataType
+    sums = df.groupBy(*levels).agg(F.sum(value).alias(alias), F.count(F.lit(1)).alias("_rows"))
+    if total_on_empty:
+        nothing = df.sparkSession.range(1).select(
+            *[F.lit(None).cast(sums.schema[c].dataType).alias(c) for c in [*levels, alias]],
+            F.lit(0).cast("bigint").alias("_rows"),
+        )
+        sums = sums.unionByName(nothing)
+    rolled = sums.rollup(*levels).agg(
+        F.sum(alias).cast(kind).alias(alias), F.sum("_rows").alias("_rows"), F.grouping_id().alias("_level")
     )
-    total = df.agg(F.sum(value).alias(alias)).select(
-        *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in levels], alias
-    )
-    return parts.unionByName(total)
+    grand_total = (1 << len(levels)) - 1
+    return rolled.where((F.col("_rows") > 0) | (F.col("_level") == grand_total)).select(*levels, alias)
 
 
 def with_previous(
@@ -65,5 +67,5 @@ def with_previous(
 
 
 def difference(a: str, b: str) -> Column:
-    """``a - b`` over decimals, widened by one digit so it cannot overflow."""
-    return F.col(a).cast("decimal(20,2)") - F.col(b).cast("decimal(20,2)")
+    """``a - b`` over sums of amounts, as ``decimal(20,2)``, which holds every such difference."""
+    return (F.col(a) - F.col(b)).cast("decimal(20,2)")

@@ -47,3 +47,14 @@ def test_violations_scan_the_fact_twice(spark, small):
     plan = _plan(quality.violations(load_ledger(spark, small)))
     scans = re.findall(r"Location: InMemoryFileIndex \[[^\]]*ledger_transactions\.parquet\]", plan)
     assert len(scans) == 2
+
+
+def test_rollups_expand_sums_of_one_scan(spark, small):
+    ledger = load_ledger(spark, small)
+    for report in (reports.period_rollup, reports.category_period_rollup, reports.period_rollup_all_accounts):
+        plan = _plan(report(ledger)).split("\n\n")[0]
+        assert plan.count("Expand") == 1
+        below = plan[plan.index("Expand") :]
+        assert "HashAggregate" in below
+        facts = re.findall(r"Location: InMemoryFileIndex \[[^\]]*ledger_transactions\.parquet\]", _plan(report(ledger)))
+        assert len(facts) == 1
