@@ -2,18 +2,15 @@
 
 Every report joins the large fact to small or medium dimensions.  A
 dimension is broadcast only after its row count has been checked against a
-bound.  Beyond the bound, the other side is broadcast if it is the small one;
-only when both sides are large is the join left to Spark as a shuffle join,
-where adaptive execution splits a skewed key (account 1 carries a tenth of
-all facts) across tasks.  Filters on dimension names run on the dimension
+bound.  Beyond the bound, the join is left to Spark, where adaptive execution
+may still find one side small, and splits a skewed key (account 1 carries a
+tenth of all facts) across tasks.  Filters on dimension names run on the dimension
 before the join, so the fact is cut by a broadcast hash join against a
 handful of keys rather than shuffled.
 """
 
 from __future__ import annotations
 
-from collections import OrderedDict
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,36 +19,13 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-# Recent size decisions, keyed by the dimension's plan and its input files.
-_DECISIONS: OrderedDict = OrderedDict()
-_DECISIONS_KEPT = 512
-
-
-def _within_bound(dim: DataFrame, max_rows: int) -> bool:
-    key = (dim.semanticHash(), tuple(sorted(dim.inputFiles())), max_rows)
-    if key in _DECISIONS:
-        _DECISIONS.move_to_end(key)
-        return _DECISIONS[key]
-    # A limit collected to the driver scans partitions incrementally and stops once
-    # max_rows + 1 rows are found, so a large table costs a partition or two.
-    small = len(dim.select(F.lit(True).alias("_")).limit(max_rows + 1).collect()) <= max_rows
-    _DECISIONS[key] = small
-    while len(_DECISIONS) > _DECISIONS_KEPT:
-        _DECISIONS.popitem(last=False)
-    return small
-
-
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast if it has at most ``max_rows`` rows.
-
-    The check fetches at most ``max_rows + 1`` one-column rows of the
-    (already filtered and projected) dimension, reading partitions only until
-    it has them, so it stays cheap even when the answer is no.
-    The decision is remembered for the same plan over the same files, so a
-    report run again skips the count; new or rewritten files (Spark names
-    written files uniquely) make a new check.
+    """Mark the dimension ``dim`` for broadcast if it has at most ``max_rows`` rows.
+
+    The count stops at the bound.  It reads ``dim``, so it is meant for stored
+    dimensions and filters of them, never for facts or what is derived from them.
     """
-    return F.broadcast(dim) if _within_bound(dim, max_rows) else dim
+    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
 
 
 def join_dimension(
@@ -63,25 +37,10 @@ def join_dimension(
 ) -> DataFrame:
     """Inner equality join of ``fact`` to ``dim``; NULL keys drop out, -1 joins.
 
-    The dimension is broadcast when small.  When it is not but the other side
-    is (a filtered set of accounts joined to all account types, say), that
-    side is broadcast instead, so the large dimension is never shuffled for a
-    handful of keys.  Otherwise both sides are shuffled on the key.
+    The dimension is broadcast when small.  Otherwise Spark chooses the join
+    when it runs, by the true size of both sides.
     """
-    if _within_bound(dim, max_rows):
-        return fact.join(F.broadcast(dim), on=on, how=how)
-    if how == "inner" and _within_bound(fact, max_rows):
-        keys = _keys(on)
-        joined = F.broadcast(fact).join(dim, on=on, how="inner")
-        # The same column order as fact.join(dim, on): keys, then each side's other columns.
-        return joined.select(
-            *keys, *[c for c in fact.columns if c not in keys], *[c for c in dim.columns if c not in keys]
-        )
-    return fact.join(dim, on=on, how=how)
-
-
-def _keys(on) -> list[str]:
-    return [on] if isinstance(on, str) else list(on)
+    return fact.join(bounded_broadcast(dim, max_rows), on=on, how=how)
 
 
 def category_names(ledger) -> DataFrame:
