@@ -99,9 +99,12 @@ def null_share_rows(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def _sketchable(df: DataFrame, c: str) -> str:
-    """SQL for the column as a type the HLL sketch accepts; the string forms are one-to-one."""
+    """SQL for the column as a type the HLL sketch accepts; the string forms are one-to-one.
+
+    The sketch passes over empty strings, so strings get a character in front.
+    """
     dtype = df.schema[c].dataType.simpleString()
-    return _q(c) if dtype in ("bigint", "int", "string", "binary") else f"CAST({_q(c)} AS STRING)"
+    return _q(c) if dtype in ("bigint", "int") else f"concat('=', CAST({_q(c)} AS STRING))"
 
 
 def distinct_estimates(name: str, df: DataFrame, lg_config_k: int = 16) -> DataFrame:

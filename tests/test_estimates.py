@@ -60,8 +60,8 @@ def test_recurring_payments_match_brute_force(spark, data_root):
     got = {(r.id_trans_ba, r.payee, r.transaction_year): r for r in reports.recurring_payments(load_ledger(spark, base)).collect()}
     df = duckdb.sql(
         f"""SELECT id_trans_ba, transaction_date, transaction_value, transaction_description
-            FROM '{base}/ledger_transactions.parquet'
-            WHERE id_trans_ba IS NOT NULL AND transaction_date IS NOT NULL
+            FROM '{base}/ledger_transactions.parquet' JOIN '{base}/transaction_type.parquet' USING (id_trans_type)
+            WHERE transaction_type_name = 'wydatek' AND id_trans_ba IS NOT NULL AND transaction_date IS NOT NULL
               AND transaction_value IS NOT NULL AND transaction_description IS NOT NULL"""
     ).df()
     df["payee"] = [re.sub(r"\s+", " ", re.sub(r"[0-9]+", " ", t.lower())).strip() for t in df.transaction_description]
@@ -80,3 +80,15 @@ def test_recurring_payments_match_brute_force(spark, data_root):
         vals = sorted(float(v) for v in g.transaction_value)
         ranks = [i + 1 for i, v in enumerate(vals) if v == r.typical_amount]
         assert ranks and min(abs(x - 0.5 * len(vals)) for x in ranks) <= 0.01 * len(vals) + 1
+
+
+def test_empty_strings_and_hash_like_secrets_count(spark):
+    from grosz.operators.hashing import hash_secret, hashed, verify_secret
+    from grosz.operators.profiling import distinct_estimates
+
+    df = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "name string")
+    assert round(distinct_estimates("t", df).first()["estimated_distinct"]) == 3
+
+    secrets = ["$scrypt$ is my password", hash_secret("x")]  # made up
+    stored = spark.createDataFrame([(s,) for s in secrets], "s string").select("s", hashed("s").alias("h")).collect()
+    assert all(verify_secret(r.s, r.h) for r in stored)
