@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grosz.functions import dates as D
-from grosz.functions.text import contains_all_words
+from grosz.functions.text import PLAIN_WORD, contains_all_words
 from grosz.operators import aggregates as A
 from grosz.operators import joins as J
 from grosz.operators.windows import next_date_gap
-from grosz.schema import FACT
+from grosz.schema import FACT, UNKNOWN_KEY
 
 # Default parameters: names as they are stored in the ledger.
 SHARED_ACCOUNT = "Konto wspólne - Marta i Kuba"
@@ -503,7 +503,7 @@ WHERE list_has_all(regexp_extract_all(lower(s.subcategory_name), '[\p{L}\p{M}\p{
 
 def subcategory_text_listing(ledger, query: str = "technologie") -> DataFrame:
     """Transactions whose subcategory name holds every query word as a whole word, any case."""
-    subs = J.subcategory_names(ledger).where(contains_all_words("subcategory_name", query))
+    subs = J.subcategory_names(ledger).where(contains_all_words("subcategory_name", query, PLAIN_WORD))
     return _categorized_listing(ledger, _fact(ledger, *_LISTING_FACT_COLS), subs)
 
 
@@ -660,7 +660,8 @@ ACCOUNT_DAILY_BALANCE_SQL = """
 WITH d AS (
   SELECT id_trans_ba, transaction_date, CAST(SUM(transaction_value) AS DECIMAL(19,2)) AS day_total,
          COUNT(*) AS transactions
-  FROM ledger_transactions WHERE id_trans_ba IS NOT NULL AND transaction_date IS NOT NULL
+  FROM (SELECT DISTINCT * FROM ledger_transactions)
+  WHERE id_trans_ba IS NOT NULL AND transaction_date IS NOT NULL
   GROUP BY 1, 2
 )
 SELECT id_trans_ba, transaction_date, day_total, transactions,
@@ -673,14 +674,16 @@ FROM d
 def account_daily_balance(ledger) -> DataFrame:
     """Per account and day: the day's total, its count and the running balance since the first day.
 
+    Re-sent copies of a fact (equal id and date) count once, as on a bank statement.
     Facts are summed per (account, day) first, with partial aggregation, so
     the running-sum window holds one row per day of an account; a hot
     account costs its window at most a row per calendar day.  NULL amounts
     are skipped; an all-NULL day adds nothing to the balance.
     """
-    facts = _fact(ledger, "id_trans_ba", "transaction_date", "transaction_value").where(
+    facts = _fact(ledger, "id_transaction", "id_trans_ba", "transaction_date", "transaction_value").where(
         F.col("id_trans_ba").isNotNull() & F.col("transaction_date").isNotNull()
     )
+    facts = facts.dropDuplicates(["id_transaction", "transaction_date"])
     daily = A.sum_by(facts, ["id_trans_ba", "transaction_date"], "transaction_value", "day_total", "transactions")
     w = Window.partitionBy("id_trans_ba").orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("running_balance", F.sum(F.col("day_total").cast("decimal(29,2)")).over(w))
@@ -731,7 +734,10 @@ def payee_key(description) -> "F.Column":
 
 
 def recurring_payments(ledger, min_months: int = 10, accuracy: int = 10_000) -> DataFrame:
-    """Payees charged on one account in at least ``min_months`` months of a calendar year.
+    """Payees paid from one account in at least ``min_months`` months of a calendar year.
+
+    Only facts of the expense type count, so neither income nor own transfers
+    look like a subscription; the sign of an amount is not reliable.
 
     One row per (account, payee, year) that qualifies: the number of months
     with a charge, the number of payments, their total and a typical amount
@@ -740,7 +746,11 @@ def recurring_payments(ledger, min_months: int = 10, accuracy: int = 10_000) ->
     payee never gathers its rows in one task; the median is a mergeable
     sketch.
     """
-    facts = _fact(ledger, "id_trans_ba", "transaction_date", "transaction_value", "transaction_description").where(
+    expenses = J.type_names(ledger).where(F.col("transaction_type_name") == EXPENSE_TYPE).select("id_trans_type")
+    facts = _fact(
+        ledger, "id_trans_type", "id_trans_ba", "transaction_date", "transaction_value", "transaction_description"
+    )
+    facts = J.join_dimension(facts, expenses, "id_trans_type").where(
         F.col("id_trans_ba").isNotNull()
         & F.col("transaction_date").isNotNull()
         & F.col("transaction_value").isNotNull()
@@ -767,7 +777,7 @@ WITH f AS (
   SELECT trim(regexp_replace(regexp_replace(lower(t.transaction_description), '[0-9]+', ' ', 'g'), '\s+', ' ', 'g')) AS payee,
          c.category_name
   FROM ledger_transactions t JOIN transaction_category c ON c.id_trans_cat = t.id_trans_cat
-  WHERE t.transaction_description IS NOT NULL
+  WHERE t.transaction_description IS NOT NULL AND c.id_trans_cat <> -1
 ), g AS (
   SELECT payee, category_name, COUNT(*) AS transactions FROM f WHERE payee <> '' GROUP BY 1, 2
 ), w AS (
@@ -783,10 +793,12 @@ FROM w WHERE categories > 1
 def payee_category_mix(ledger) -> DataFrame:
     """Payees filed under more than one category name, with each category's share of their facts.
 
+    Facts of the unknown category are not filed yet, so they are left out.
     Facts are counted per (payee, category name) first; the per-payee window
     then holds at most one row per category, however common the payee.
     """
-    facts = _fact(ledger, "id_trans_cat", "transaction_description").where(F.col("transaction_description").isNotNull())
+    facts = _fact(ledger, "id_trans_cat", "transaction_description")
+    facts = facts.where(F.col("transaction_description").isNotNull() & (F.col("id_trans_cat") != UNKNOWN_KEY))
     joined = J.join_dimension(facts, J.category_names(ledger), "id_trans_cat")
     keyed = joined.select(payee_key("transaction_description").alias("payee"), "category_name").where(F.col("payee") != "")
     counted = keyed.groupBy("payee", "category_name").agg(F.count(F.lit(1)).alias("transactions"))
@@ -820,7 +832,7 @@ WITH m AS (
   GROUP BY 1, 2, 3, 4, 5
 ), w AS (
   SELECT *,
-    avg(sum_of_transaction_value) OVER p AS trailing_average,
+    sum(sum_of_transaction_value) OVER p / 12 AS trailing_average,
     count(sum_of_transaction_value) OVER p AS trailing_months
   FROM m
   WINDOW p AS (PARTITION BY id_ba_own, owner_name, category_name ORDER BY transaction_year * 12 + transaction_month
@@ -837,9 +849,10 @@ def owner_spend_vs_trailing_year(ledger) -> DataFrame:
     """Each owner's monthly total per category next to the average of the 12 calendar months before it.
 
     The ledger holds no budgets, so the owner's own trailing year serves as
-    the reference: ``trailing_average`` is the mean monthly total over those
-    of the previous 12 months that have facts (``trailing_months`` of them,
-    NULL when none), and ``difference`` is this month minus that average.
+    the reference: ``trailing_average`` is a twelfth of the total of the
+    previous 12 calendar months, so a month without facts counts as zero
+    (``trailing_months`` of them have facts; NULL when none has), and
+    ``difference`` is this month minus that average.
     Monthly totals come first (partial aggregation), so the window holds one
     row per month of an (owner, category), at most 84 over seven years.
     """
@@ -851,7 +864,7 @@ def owner_spend_vs_trailing_year(ledger) -> DataFrame:
     value = F.col("sum_of_transaction_value")
     out = monthly.withColumns(
         {
-            "trailing_average": F.avg(value.cast("double")).over(trailing),
+            "trailing_average": F.sum(value.cast("double")).over(trailing) / 12,
             "trailing_months": F.count(value).over(trailing),
         }
     )

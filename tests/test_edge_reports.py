@@ -139,4 +139,41 @@ def test_trailing_year_counts_only_the_twelve_months_before(spark):
     assert got[(2015, 3)] == (None, 0, None)
     assert got[(2016, 4)] == (None, 0, None)
     assert got[(2019, 2)] == (None, 0, None)
-    assert got[(2019, 12)] == (-30.0, 1, -10.0)
+    assert got[(2019, 12)] == (-2.5, 1, -37.5)
+
+
+def test_resent_copies_do_not_change_a_balance(spark):
+    facts = [*edge_ledger.FACTS, edge_ledger.FACTS[0], edge_ledger.FACTS[0]]
+    once, twice = (reports.account_daily_balance(edge_ledger.build(spark, facts=f)) for f in (edge_ledger.FACTS, facts))
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_income_and_transfers_are_no_recurring_payments(spark):
+    kinds = [(1, "wpływ"), (2, "wydatek"), (3, "przelew własny")]
+    facts = [(10 * k + m, 1, 1, 1, k, 1, f"2020-{m:02}-05", "-9.99", f"{name} {m}") for k, name in kinds for m in range(1, 13)]
+    ledger = edge_ledger.build(spark, facts=facts)
+    types = ledger["transaction_type"].limit(0)
+    types = types.unionByName(
+        spark.createDataFrame(kinds, "id_trans_type long, transaction_type_name string"), allowMissingColumns=True
+    )
+    rows = reports.recurring_payments(ledger.replace(transaction_type=types)).collect()
+    assert [(r.payee, r.months_charged, r.total_value) for r in rows] == [("wydatek", 12, D("-119.88"))]
+
+
+def test_unknown_is_no_category_of_a_payee(spark):
+    facts = [
+        (1, 1, 1, 1, 2, 1, "2020-01-01", "-1.00", "Shop 1"), (2, 1, -1, -1, 2, 1, "2020-01-02", "-1.00", "shop 22"),
+        (3, 1, 1, 1, 2, 1, "2020-01-03", "-1.00", "Kiosk"), (4, 1, 2, 2, 2, 1, "2020-01-04", "-1.00", "kiosk"),
+    ]
+    rows = reports.payee_category_mix(edge_ledger.build(spark, facts=facts)).collect()
+    assert sorted((r.payee, r.category_name, r.share) for r in rows) == [("kiosk", "FOOD", 0.5), ("kiosk", "HOME", 0.5)]
+
+
+def test_year_over_year_balance_type(spark):
+    types = dict(reports.year_over_year(edge_ledger.build(spark)).dtypes)
+    assert types["balance"] == "decimal(20,2)"
+
+
+def test_rollup_of_nothing_is_one_total(spark):
+    rows = reports.period_rollup(edge_ledger.build(spark, facts=[])).collect()
+    assert [tuple(r) for r in rows] == [(None, None, None, None)]
