@@ -34,7 +34,16 @@ from grosz.schema import (
     referencing_tables,
     v1_spec,
 )
-from grosz.sources.storage import checkpointed, conform, fresh_dir, read_back, write_parquet
+from grosz.sources.storage import (
+    checkpointed,
+    conform,
+    fresh_dir,
+    is_written,
+    latest_version,
+    read_back,
+    write_parquet,
+    write_version,
+)
 from grosz.sources.tables import Ledger, scan_table
 
 PARTITION_COLUMN = "transaction_year"
@@ -70,11 +79,10 @@ def check_table(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -
     if tl is not None:
         _fail_if_any(tl, f"{spec.name}: string over its limit")
     _fail_if_any(C.primary_key_violations(spec.name, df, spec), f"{spec.name}: repeated or NULL key")
-    refs = [r for r in spec.references if r.parent in parents]
-    if refs:
-        sub = TableSpec(spec.name, spec.columns, spec.primary_key, tuple(refs))
-        for fk in C.foreign_key_violations(spec.name, df, sub, parents):
-            _fail_if_any(fk, f"{spec.name}: reference without parent")
+    if absent := {r.parent for r in spec.references} - set(parents):
+        raise ValueError(f"{spec.name}: its references cannot be checked without {', '.join(sorted(absent))}")
+    for fk in C.foreign_key_violations(spec.name, df, spec, parents) if spec.references else []:
+        _fail_if_any(fk, f"{spec.name}: reference without parent")
 
 
 def write_ledger_table(
@@ -90,9 +98,11 @@ def write_ledger_table(
 
     The namespace is created at ``location`` if absent.  Rows are cast to
     the declared types and checked first; any violation raises before a file
-    is written.  ``overwrite`` writes a new version folder and repoints the
-    table to it, so the previous version stays intact until then;
-    ``ignore`` leaves an existing table untouched.
+    is written.  ``parents`` holds the tables that it refers to; one that is
+    missing there is read from the namespace, and has to exist.
+    ``overwrite`` writes a new version folder and repoints the table to it in
+    one step, so there is always a whole table; ``ignore`` leaves an existing
+    table untouched.
     """
     if mode not in ("overwrite", "ignore"):
         raise ValueError("mode must be 'overwrite' or 'ignore'")
@@ -101,11 +111,20 @@ def write_ledger_table(
     if mode == "ignore" and table_exists(spark, namespace, spec.name):
         return spark.table(name)
     typed = conform(df, spec)
-    check_table(typed, spec, parents or {})
+    parents = dict(parents or {})
+    for parent in {r.parent for r in spec.references} - set(parents):
+        if parent == spec.name:
+            parents[parent] = typed
+        elif table_exists(spark, namespace, parent):
+            parents[parent] = spark.table(f"{_quote(namespace)}.{_quote(parent)}")
+    check_table(typed, spec, parents)
     version = os.path.join(location, spec.name, f"v-{os.urandom(8).hex()}")
     write_parquet(typed, version)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{version}'")
+    if table_exists(spark, namespace, spec.name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{version}'")
     return spark.table(name)
 
 
@@ -135,65 +154,40 @@ def assign_import_ids(ledger: Ledger) -> DataFrame:
 # --- validated load of the feed -------------------------------------------------------------
 
 
-def _dims(ledger: Ledger) -> dict[str, DataFrame]:
+def feed_dimensions(ledger: Ledger) -> dict[str, DataFrame]:
     return {t: ledger[t] for _, t, _ in I.FEED_REFERENCES}
 
 
 def import_batch_rejections(ledger: Ledger, as_of: dt.datetime = I.DEFAULT_AS_OF) -> DataFrame:
     """Every rejected batch with each reason and its number of distinct lines."""
-    lines = I.validated_lines(ledger[IMPORTS], _dims(ledger), I.load_time(as_of))
+    lines = I.validated_lines(ledger[IMPORTS], feed_dimensions(ledger), I.load_time(as_of))
     return I.rejections(lines)
 
 
-LOADED_COLUMNS = TRANSACTIONS.column_names + ["import_id", "batch_id"]
+def judged_lines(ledger: Ledger, lines: DataFrame, start: DataFrame) -> DataFrame:
+    """The accepted lines as ledger rows with ids after ``start``, beside their import and batch ids."""
+    order = ["received_at", "batch_id", "import_id"]
+    numbered = assign_serial_ids(I.accepted_lines(lines), order, start, "id_transaction")
+    return numbered.select(*[F.col(f.name).cast(f.dataType) for f in loaded_schema().fields])
 
 
-def load_lines(
-    ledger: Ledger,
-    feed: DataFrame,
-    target: str,
-    as_of,
-    start: DataFrame,
-    part: str | None = None,
-) -> DataFrame:
-    """Validate ``feed``; write accepted lines to ``target``/rows and rejections to ``target``/rejections.
+def load_lines(ledger: Ledger, feed: DataFrame, target: str, as_of, start: DataFrame) -> None:
+    """Validate ``feed``; append accepted lines to ``target``/rows and rejections to ``target``/rejections.
 
     Batches already present in the target are skipped, so a rerun after a
-    stop loads no batch twice.  Without ``part`` the accepted rows are
-    appended by a single write job, whose commit publishes all of them or
-    none; with ``part`` (a stream's micro-batch) they replace the folder
-    ``rows/<part>``, so a replayed micro-batch rewrites the same rows.
+    stop loads no batch twice.  The accepted rows are appended by a single
+    write job, whose commit publishes all of them or none.
     """
     spark = ledger.spark
-    lines = I.validated_lines(feed, _dims(ledger), as_of)
+    lines = I.validated_lines(feed, feed_dimensions(ledger), as_of)
     rows_dir = os.path.join(target, "rows")
     rejected_dir = os.path.join(target, "rejections")
     for done_dir in (rows_dir, rejected_dir):
-        if _exists(spark, done_dir):
-            done = spark.read.parquet(done_dir)
-            if part is not None and "epoch" in done.columns:
-                done = done.where(F.col("epoch") != int(part.split("=")[1]))
-            lines = lines.join(done.select("batch_id").distinct(), "batch_id", "left_anti")
+        if is_written(spark, done_dir):
+            lines = lines.join(spark.read.parquet(done_dir).select("batch_id").distinct(), "batch_id", "left_anti")
     lines = lines.transform(checkpointed)
-    accepted = I.accepted_lines(lines)
-    numbered = assign_serial_ids(accepted, ["received_at", "batch_id", "import_id"], start, "id_transaction")
-    out = numbered.select(*[F.col(c).cast(TRANSACTIONS.column(c).dtype) if c in TRANSACTIONS.column_names else F.col(c) for c in LOADED_COLUMNS])
-    if part is None:
-        write_parquet(I.rejections(lines), rejected_dir, mode="append")
-        write_parquet(out, rows_dir, mode="append")
-    else:
-        write_parquet(I.rejections(lines), os.path.join(rejected_dir, part), mode="overwrite")
-        write_parquet(out, os.path.join(rows_dir, part), mode="overwrite")
-    return out
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    write_parquet(I.rejections(lines), rejected_dir, mode="append")
+    write_parquet(judged_lines(ledger, lines, start), rows_dir, mode="append")
 
 
 def loaded_schema():
@@ -207,7 +201,7 @@ def loaded_schema():
 def read_loaded(spark: SparkSession, target: str) -> DataFrame:
     """All rows loaded into ``target`` so far (none yet gives an empty table)."""
     rows_dir = os.path.join(target, "rows")
-    if not _exists(spark, rows_dir):
+    if not is_written(spark, rows_dir):
         return spark.createDataFrame([], loaded_schema())
     return spark.read.parquet(rows_dir).select(
         *[F.col(f.name).cast(f.dataType) for f in loaded_schema().fields]
@@ -217,7 +211,7 @@ def read_loaded(spark: SparkSession, target: str) -> DataFrame:
 def ledger_with_loaded(ledger: Ledger, target: str) -> Ledger:
     """The ledger whose fact also holds the rows loaded into ``target`` by the feed load."""
     rows_dir = os.path.join(target, "rows")
-    if not _exists(ledger.spark, rows_dir):
+    if not is_written(ledger.spark, rows_dir):
         return ledger
     loaded = ledger.spark.read.parquet(rows_dir).select(*TRANSACTIONS.column_names)
     return ledger.replace(ledger_transactions=ledger[FACT].select(*TRANSACTIONS.column_names).unionByName(loaded))
@@ -236,7 +230,7 @@ def load_transaction_imports(
     target = target or fresh_dir(spark, "imports")
     rows_dir = os.path.join(target, "rows")
     keys = ledger[FACT].select("id_transaction")
-    if _exists(spark, rows_dir):
+    if is_written(spark, rows_dir):
         keys = keys.unionByName(spark.read.parquet(rows_dir).select("id_transaction"))
     start = largest_positive_key(keys, "id_transaction")
     load_lines(ledger, ledger[IMPORTS], target, I.load_time(as_of), start)
@@ -398,11 +392,21 @@ def write_clustered_transactions(
 def materialize(df: DataFrame, out_dir: str, refresh: bool = False) -> DataFrame:
     """Store a result and return the stored copy; later source changes do not show.
 
-    With ``refresh`` an existing snapshot at ``out_dir`` is rebuilt from the
-    current sources (which never read the snapshot itself).
+    With ``refresh`` the current sources make a new version of the snapshot at
+    ``out_dir``; the one before stays until that is complete, and for those who
+    still read it.
     """
-    write_parquet(df, out_dir, mode="overwrite" if refresh else "errorifexists")
-    return df.sparkSession.read.schema(df.schema).parquet(out_dir)
+    if not refresh and latest_version(df.sparkSession, out_dir):
+        raise ValueError(f"there is a snapshot at {out_dir} already")
+    return df.sparkSession.read.schema(df.schema).parquet(write_version(df, out_dir))
+
+
+def read_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest version of the snapshot at ``out_dir``."""
+    version = latest_version(spark, out_dir)
+    if version is None:
+        raise ValueError(f"there is no snapshot at {out_dir}")
+    return spark.read.parquet(version)
 
 
 def materialize_owner_statement(

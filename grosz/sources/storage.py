@@ -68,6 +68,45 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
     w.parquet(path)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a finished write has left a table at ``path``; an unreadable store is an error, not a no."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
+def any_written(spark: SparkSession, path: str) -> bool:
+    """Whether a finished write has left a table in a folder of ``path``."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(path, "*/_SUCCESS")
+    return bool(marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks))
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest finished version that :func:`write_version` left at ``path``, if any."""
+    numbers = _versions(spark, path)
+    return next((v for n in sorted(numbers, reverse=True) if is_written(spark, v := _version(path, n))), None)
+
+
+def write_version(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the newest version of the table at ``path``; earlier ones stay as they are.
+
+    A version counts once its write has finished, so a failed write leaves the one before in force.
+    """
+    version = _version(path, max(_versions(df.sparkSession, path), default=0) + 1)
+    write_parquet(df, version)
+    return version
+
+
+def _version(path: str, number: int) -> str:
+    return os.path.join(path, f"version-{number:06}")
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in store.listStatus(folder)] if store.exists(folder) else []
+    return [int(n.removeprefix("version-")) for n in names if n.startswith("version-")]
+
+
 def read_back(spark: SparkSession, path: str, spec: TableSpec | None = None) -> DataFrame:
     r = spark.read
     if spec is not None:

@@ -1,29 +1,26 @@
 """Loading the insert feed continuously.
 
-The feed is read as a file stream; every micro-batch goes through the same
-validation, defaults and id assignment as the batch load
-(:func:`grosz.plans.tables.load_lines`), with each line's ``received_at`` as
-its load time.  Progress is kept in the stream's checkpoint; in addition,
-each micro-batch skips batches already present among appended or rejected
-rows, so a micro-batch replayed after a failure loads nothing twice.  Ids
-continue from the largest id among the starting ledger and the rows
-appended so far.
-
-A feed batch (one insert statement) must arrive within one file, which is
-how the application writes it.
+The lines of one insert batch may arrive in several files, and a batch is
+accepted only if all of its lines pass.  The stream therefore only gathers
+arriving lines.  Each run then judges every batch over all of its lines so
+far, with each line's ``received_at`` as its load time, and publishes the
+result as a new version.  A line that arrives late can thus still complete or
+reject its batch, and ids follow the order of arrival times whatever the order
+of files.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grosz.operators import imports as I
 from grosz.operators.serial import largest_positive_key
-from grosz.plans.tables import LOAD_TRANSACTION_IMPORTS_SQL, _exists, load_lines, read_loaded
+from grosz.plans.tables import LOAD_TRANSACTION_IMPORTS_SQL, feed_dimensions, judged_lines, loaded_schema
 from grosz.schema import FACT, IMPORTS_SPEC
-from grosz.sources.storage import write_parquet
+from grosz.sources.storage import any_written, checkpointed, is_written, latest_version, write_parquet, write_version
 from grosz.sources.tables import Ledger
 
 CHECKPOINT = "_checkpoint"
@@ -32,44 +29,29 @@ CHECKPOINT = "_checkpoint"
 def stream_transaction_imports(
     ledger: Ledger, feed_source: str, target: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Run (or resume) the feed stream into ``target`` and return all rows appended so far.
+    """Run (or resume) the feed stream into ``target`` and return all accepted rows.
 
-    The starting ledger's largest id is read once, when the target is new,
-    and kept in ``target``/_start.  Each micro-batch (epoch) writes its rows
-    and rejections to ``epoch=<n>`` folders and then a one-row mark with its
-    last id; the next epoch starts after the largest mark.  An epoch that
-    already has its mark is skipped, and one replayed before its mark was
-    written overwrites its own folders, so nothing is loaded twice and no
-    micro-batch rescans the ledger.
+    ``target`` holds the gathered lines, the versions of the accepted rows
+    (``rows``) and of the rejected batches with their reasons
+    (``rejections``), and the starting ledger's largest id, which is read
+    once.  A micro-batch that is replayed replaces its own lines.
     """
-    spark: SparkSession = ledger.spark
-    start_dir = os.path.join(target, "_start")
-    marks_dir = os.path.join(target, "_marks")
-    if not _exists(spark, start_dir):
+    spark = ledger.spark
+    start_dir, lines_dir, rows_dir, rejected_dir = (
+        os.path.join(target, name) for name in ("_start", "_lines", "rows", "rejections")
+    )
+    if not is_written(spark, start_dir):
         write_parquet(largest_positive_key(ledger[FACT], "id_transaction"), start_dir, mode="overwrite")
 
-    def load(batch: DataFrame, epoch: int) -> None:
-        mark = os.path.join(marks_dir, f"epoch={epoch}")
-        if _exists(spark, mark):
-            return
-        starts = spark.read.parquet(start_dir).select("start")
-        if _exists(spark, marks_dir):
-            marks = spark.read.parquet(marks_dir).where(F.col("epoch") < epoch)
-            starts = starts.unionByName(marks.select(F.col("last_id").alias("start")))
-        start = starts.agg(F.coalesce(F.max("start"), F.lit(0)).cast("bigint").alias("start"))
-        load_lines(ledger, batch, target, F.col("received_at"), start, part=f"epoch={epoch}")
-        rows = spark.read.parquet(os.path.join(target, "rows", f"epoch={epoch}"))
-        last = rows.agg(F.max("id_transaction").alias("last_id")).select(
-            F.coalesce("last_id", start.scalar()).cast("bigint").alias("last_id")
-        )
-        write_parquet(last, mark, mode="overwrite")
+    def gather(batch: DataFrame, epoch: int) -> None:
+        write_parquet(batch, os.path.join(lines_dir, f"epoch={epoch}"), mode="overwrite")
 
     reader = spark.readStream.schema(IMPORTS_SPEC.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
         reader.parquet(feed_source)
-        .writeStream.foreachBatch(load)
+        .writeStream.foreachBatch(gather)
         .option("checkpointLocation", os.path.join(target, CHECKPOINT))
         .trigger(availableNow=True)
         .start()
@@ -77,7 +59,14 @@ def stream_transaction_imports(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return read_loaded(spark, target)
+    if not any_written(spark, lines_dir):
+        return spark.createDataFrame([], loaded_schema())
+
+    arrived = spark.read.schema(IMPORTS_SPEC.schema).parquet(lines_dir)
+    lines = checkpointed(I.validated_lines(arrived, feed_dimensions(ledger), F.col("received_at")))
+    write_version(I.rejections(lines), rejected_dir)
+    write_version(judged_lines(ledger, lines, spark.read.parquet(start_dir)), rows_dir)
+    return spark.read.schema(loaded_schema()).parquet(latest_version(spark, rows_dir))
 
 
 # Reference SQL (DuckDB): the batch load's SQL with each line's received_at as its load time.

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from grosz.functions.dates import calendar_year
 from grosz.operators.joins import bounded_broadcast
 from grosz.schema import TRANSACTIONS
+from grosz.sources.storage import any_written
 
 CHANGES = "changes"
 CHECKPOINT = "_checkpoint"
@@ -73,13 +74,9 @@ def publish_current(spark: SparkSession, out_dir: str, keys: list[str], schema=N
     the current table.
     """
     changes_dir = os.path.join(out_dir, CHANGES)
-    try:
-        written = spark.read.parquet(changes_dir)
-    except Exception:
-        if schema is None:
-            raise
+    if schema is not None and not any_written(spark, changes_dir):
         return spark.createDataFrame([], schema)
-    last = written.agg(F.max("batch").alias("b")).collect()[0].b
+    last = spark.read.parquet(changes_dir).agg(F.max("batch")).first()[0]
     target = os.path.join(out_dir, "current", f"batch={last}")
     current_totals(spark, out_dir, keys).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

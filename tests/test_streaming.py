@@ -1,5 +1,6 @@
 """Streams restarted over growing input neither skip nor repeat rows."""
 
+import datetime as dt
 import os
 
 import duckdb
@@ -11,6 +12,7 @@ from grosz.sources.tables import load_ledger
 from grosz.streaming import imports as stream_imports
 from grosz.streaming import totals
 
+import edge_ledger
 from conftest import same_rows
 
 
@@ -85,6 +87,31 @@ def test_feed_stream_equals_batch_load_with_arrival_times(spark, small, scratch)
     assert {r.batch_id for r in rows} == {r.batch_id for r in batch.collect()}
 
 
+def test_a_batch_is_judged_over_all_files_it_arrives_in(spark, scratch):
+    t = dt.datetime(2021, 5, 1)
+
+    def line(import_id, batch_id, value, at=t):
+        """A made-up feed line."""
+        given = ["id_trans_ba", "transaction_value"]
+        return (import_id, batch_id, at, given, 1, None, None, None, None, None, value, None)
+
+    first = [line(1, 1, "1.00"), line(2, 1, "2.00"), line(4, 2, "4.00"), line(6, 3, "6", t + dt.timedelta(days=1))]
+    late = [line(3, 1, "3.00"), line(5, 2, "no number")]
+    landing, target = os.path.join(scratch, "feed"), os.path.join(scratch, "loaded")
+    ledger = edge_ledger.build(spark, feed=first + late)
+    counts = []
+    for k, lines in enumerate((first, late)):
+        spark.createDataFrame(lines, ledger[IMPORTS].schema).write.parquet(os.path.join(landing, str(k)))
+        streamed = stream_imports.stream_transaction_imports(ledger, landing + "/*", target).collect()
+        counts.append(len(streamed))
+    assert counts == [4, 4]
+    got = sorted((r.id_transaction, r.import_id, str(r.transaction_value), r.insert_date) for r in streamed)
+    arrivals = [t, t, t, t + dt.timedelta(days=1)]
+    assert got == list(zip([13, 14, 15, 16], [1, 2, 3, 6], ["1.00", "2.00", "3.00", "6.00"], arrivals))
+    batch = tables.load_transaction_imports(ledger, os.path.join(scratch, "batch")).collect()
+    assert sorted((r.id_transaction, r.import_id) for r in batch) == [g[:2] for g in got]
+
+
 def test_empty_source_gives_empty_totals(spark, scratch):
     landing = os.path.join(scratch, "landing")
     spark.createDataFrame([], TRANSACTIONS.schema).write.parquet(os.path.join(landing, "p0"))

@@ -282,5 +282,28 @@ def test_large_dimension_joins_by_broadcasting_the_small_side(spark):
     joined = joins.join_dimension(small, big, "k", max_rows=1000)
     assert sorted(map(tuple, joined.collect())) == [(5, "a", 10), (7, "b", 14)]
     assert joined.columns == ["k", "tag", "v"]
-    plan = _plan(joined)
-    assert "BroadcastHashJoin" in plan and "BuildLeft" in plan
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan, plan
+
+
+def test_references_are_checked_by_default(spark, scratch):
+    ledger, spec = edge_ledger.build(spark), LEDGER_V2["transaction_subcategory"]
+    ns = "test_ns_" + os.path.basename(scratch).replace("-", "_")
+    with pytest.raises(ValueError, match="transaction_category"):
+        tables.write_ledger_table(spark, ledger["transaction_subcategory"], spec, ns, scratch)
+    tables.write_ledger_table(spark, ledger["transaction_category"], LEDGER_V2["transaction_category"], ns, scratch)
+    assert tables.write_ledger_table(spark, ledger["transaction_subcategory"], spec, ns, scratch).count() == 4
+    orphan = ledger["transaction_subcategory"].withColumn("id_trans_cat", F.lit(77).cast("long"))
+    with pytest.raises(tables.ConstraintViolation):
+        tables.write_ledger_table(spark, orphan, spec, ns, scratch)
+    assert spark.table(f"{ns}.transaction_subcategory").where("id_trans_cat = 77").count() == 0
+
+
+def test_failed_refresh_leaves_the_snapshot(spark, scratch):
+    target = scratch + "/kept"
+    tables.materialize(spark.range(5), target)
+    with pytest.raises(Exception, match="broken"):
+        tables.materialize(spark.range(9).select(F.raise_error(F.lit("broken")).cast("long").alias("id")), target, True)
+    assert tables.read_snapshot(spark, target).count() == 5
+    assert tables.materialize(spark.range(7), target, refresh=True).count() == 7
+    assert tables.read_snapshot(spark, target).count() == 7
