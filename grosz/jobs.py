@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grosz.plans import households as H
+from grosz.plans import planning as PL
 from grosz.plans import prediction as P
 from grosz.plans import quality as Q
 from grosz.plans import reports as R
@@ -314,3 +315,23 @@ def payee_category_mix(spark: SparkSession, base: str) -> DataFrame:
 
 def owner_spend_vs_trailing_year(spark: SparkSession, base: str) -> DataFrame:
     return R.owner_spend_vs_trailing_year(_ledger(spark, base))
+
+
+def spend_against_budget(spark: SparkSession, base: str) -> DataFrame:
+    return PL.spend_against_budget(_ledger(spark, base), spark.read.parquet(table_path(base, "budgets")))
+
+
+def monthly_totals_as_loaded(spark: SparkSession, base: str) -> DataFrame:
+    return PL.monthly_totals_as_loaded(_ledger(spark, base))
+
+
+def unusual_amounts(spark: SparkSession, base: str) -> DataFrame:
+    return PL.unusual_amounts(_ledger(spark, base))
+
+
+def forecast_owner_spend(spark: SparkSession, base: str) -> DataFrame:
+    """Write the forecasts and their errors over the past year; return the stored forecasts."""
+    target = fresh_dir(spark, "forecasts")
+    forecasts = T.materialize(PL.forecast_owner_spend(_ledger(spark, base)), f"{target}/forecasts")
+    T.materialize(PL.forecast_errors(forecasts), f"{target}/errors")
+    return forecasts.drop("previous_value")
