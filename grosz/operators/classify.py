@@ -1,27 +1,23 @@
-"""Multinomial naive Bayes over description words, as DataFrame aggregates.
+"""Naive Bayes over the distinct words of descriptions, with Spark's own features and classifier.
 
-Training is a word count per (label, token); scoring joins a document's
-tokens to those counts.  Nothing is fitted on the driver: the model is two
-tables (token weights and per-label priors), and every step is a join or a
-grouped sum.
-
-Scoring over all labels without a cross join: each document gets a map of
-the labels its tokens were seen with (at most one entry per label) and its
-count of known tokens ``n``.  The full score of label ``l`` is
-``prior_l + n * floor_l + matched_l``, where ``floor_l`` is the smoothed
-log-probability of a token never seen with ``l`` and ``matched_l`` adds the
-excess weight of the tokens that were.  The label table (one row per label)
-enters as a scalar subquery array, so each document scores every label in
-its own task, and the softmax of the scores gives the confidence.
+Training is one aggregate over the labelled rows.  The model is a table of
+labels by hashed tokens, at most ``FEATURES`` numbers for each label, so rows
+are scored where they lie.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grosz.functions.text import words
-from grosz.operators.joins import bounded_broadcast
+
+FEATURES = 1 << 16
+SMOOTHING = 0.01  # most words occur with few labels, so unseen pairs get little weight
 
 
 def feature_tokens(description: Column, type_id: Column, amount: Column) -> Column:
@@ -39,72 +35,28 @@ def feature_tokens(description: Column, type_id: Column, amount: Column) -> Colu
     return F.array_distinct(F.concat(F.coalesce(words(description), F.array().cast("array<string>")), extra))
 
 
-def train(labelled: DataFrame, smoothing: float = 1.0) -> tuple[DataFrame, DataFrame]:
-    """Fit on rows of (``label``, ``tokens``): token weights and label table.
-
-    Returns ``weights(token, label, excess)`` and
-    ``labels(label, prior, floor)``.
-    """
-    docs = labelled.select("label", F.explode("tokens").alias("token"))
-    pair = docs.groupBy("token", "label").agg(F.count(F.lit(1)).alias("n"))
-    vocab = pair.select("token").distinct().agg(F.count(F.lit(1)).alias("v"))
-    per_label = pair.groupBy("label").agg(F.sum("n").alias("total"))
-    doc_counts = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("docs"))
-    all_docs = doc_counts.agg(F.sum("docs").alias("all_docs"))
-    v = vocab.scalar()
-    labels = (
-        doc_counts.join(per_label, "label")
-        .withColumn("prior", F.log(F.col("docs") / all_docs.scalar()))
-        .withColumn("floor", F.log(F.lit(smoothing) / (F.col("total") + F.lit(smoothing) * v)))
-        .select("label", "prior", "floor", "total")
-    )
-    weights = (
-        pair.join(bounded_broadcast(labels), "label")
-        .select(
-            "token",
-            "label",
-            (F.log((F.col("n") + F.lit(smoothing)) / (F.col("total") + F.lit(smoothing) * v)) - F.col("floor")).alias(
-                "excess"
-            ),
-        )
-    )
-    return weights, labels.drop("total")
-
-
-def predict(docs: DataFrame, weights: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score rows of (``doc``, ``tokens``): ``doc``, ``predicted``, ``confidence``."""
-    toks = docs.select("doc", F.explode("tokens").alias("token"))
-    known = toks.join(weights.select("token").distinct(), "token", "left_semi")
-    n_known = known.groupBy("doc").agg(F.count(F.lit(1)).alias("n"))
-    matched = (
-        known.join(weights, "token")
-        .groupBy("doc", "label")
-        .agg(F.sum("excess").alias("m"))
-        .groupBy("doc")
-        .agg(F.map_from_entries(F.collect_list(F.struct("label", "m"))).alias("matched"))
-    )
-    table = labels.agg(F.collect_list(F.struct("label", "prior", "floor")).alias("t")).scalar()
-    scored = (
-        docs.select("doc")
-        .join(n_known, "doc", "left")
-        .join(matched, "doc", "left")
-        .fillna(0, ["n"])
-        .withColumn("_labels", table)
-        .withColumn(
-            "scores",
-            F.transform(
-                "_labels",
-                lambda x: F.struct(
-                    (
-                        x["prior"]
-                        + F.col("n") * x["floor"]
-                        + F.coalesce(F.element_at(F.col("matched"), x["label"]), F.lit(0.0))
-                    ).alias("s"),
-                    x["label"].alias("label"),
-                ),
-            ),
-        )
-        .withColumn("best", F.array_max("scores"))
+def train(labelled: DataFrame) -> PipelineModel:
+    """Fit on rows of ``label`` (a string) and ``tokens``."""
+    stages = [
+        StringIndexer(inputCol="label", outputCol="_index"),
+        HashingTF(inputCol="tokens", outputCol="_features", numFeatures=FEATURES, binary=True),
+        NaiveBayes(
+            smoothing=SMOOTHING,
+            featuresCol="_features",
+            labelCol="_index",
+            probabilityCol="_probability",
+            predictionCol="_best",
+        ),
+    ]
+    return Pipeline(stages=stages).fit(labelled)
+
+
+def predict(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add ``predicted``, the likeliest label of the row's ``tokens``, and its probability ``confidence``."""
+    labels = F.array(*map(F.lit, model.stages[0].labels))
+    scored = model.transform(rows)
+    return scored.select(
+        *rows.columns,
+        F.get(labels, F.col("_best").cast("int")).alias("predicted"),
+        F.array_max(vector_to_array("_probability")).alias("confidence"),
     )
-    norm = F.aggregate("scores", F.lit(0.0), lambda acc, x: acc + F.exp(x["s"] - F.col("best.s")))
-    return scored.select("doc", F.col("best.label").alias("predicted"), (F.lit(1.0) / norm).alias("confidence"))

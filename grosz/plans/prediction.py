@@ -5,9 +5,6 @@ naive Bayes model; facts whose subcategory is NULL or the unknown sentinel
 get a predicted subcategory and a confidence.  Facts whose id ends in 0 are
 held out of training and scored, and the accuracy on them is stored next to
 the predictions.  The ledger itself is never changed.
-
-Predictions are made once per distinct (description, type, amount) and
-joined back, so repeated texts such as a shop's name cost nothing extra.
 """
 
 from __future__ import annotations
@@ -19,7 +16,7 @@ from pyspark.sql import functions as F
 
 from grosz.operators import classify
 from grosz.schema import FACT, UNKNOWN_KEY
-from grosz.sources.storage import checkpointed, fresh_dir, write_parquet
+from grosz.sources.storage import fresh_dir, write_parquet
 
 FEATURES = ("transaction_description", "id_trans_type", "transaction_value")
 
@@ -29,33 +26,8 @@ def _has_word(c: str) -> F.Column:
     return F.coalesce(F.col(c).rlike(r"[\p{L}\p{N}]"), F.lit(False))
 
 
-def _feature_key() -> F.Column:
-    return F.xxhash64(*FEATURES)
-
-
-def _docs(facts: DataFrame) -> DataFrame:
-    """Distinct feature tuples as documents keyed by a hash of the features."""
-    distinct = facts.select(*FEATURES).distinct()
-    return distinct.select(
-        _feature_key().alias("doc"),
-        *FEATURES,
-        classify.feature_tokens(F.col(FEATURES[0]), F.col(FEATURES[1]), F.col(FEATURES[2])).alias("tokens"),
-    )
-
-
-def _score(facts: DataFrame, weights, labels) -> DataFrame:
-    # Stored once: scoring reads the documents three times (tokens, ids, join back).
-    docs = _docs(facts).transform(checkpointed)
-    scored = classify.predict(docs.select("doc", "tokens"), weights, labels)
-    renamed = {c: f"_doc_{c}" for c in FEATURES}
-    per_doc = (
-        docs.select("doc", *FEATURES)
-        .join(scored, "doc")
-        .withColumnsRenamed({"doc": "_doc", **renamed})
-    )
-    keyed = facts.withColumn("doc", _feature_key())
-    cond = [F.col("doc") == F.col("_doc")] + [F.col(c).eqNullSafe(F.col(r)) for c, r in renamed.items()]
-    return keyed.join(per_doc, cond).drop("doc", "_doc", *renamed.values())
+def _with_tokens(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("tokens", classify.feature_tokens(*map(F.col, FEATURES)))
 
 
 def predict_missing_subcategory(ledger, out_dir: str | None = None) -> DataFrame:
@@ -65,34 +37,20 @@ def predict_missing_subcategory(ledger, out_dir: str | None = None) -> DataFrame
     facts = ledger[FACT].select("id_transaction", "transaction_date", "id_trans_subcat", *FEATURES)
     real = ledger["transaction_subcategory"].select("id_trans_subcat").where(F.col("id_trans_subcat") != UNKNOWN_KEY)
     with_word = facts.where(_has_word("transaction_description"))
-    labelled = with_word.join(real.distinct(), "id_trans_subcat", "left_semi")
+    labelled = _with_tokens(with_word.join(real.distinct(), "id_trans_subcat", "left_semi"))
+    labelled = labelled.withColumn("label", F.col("id_trans_subcat").cast("string"))
     held_out = F.col("id_transaction") % 10 == 0
-    # Tokenised once and stored: training reads these rows in several aggregates.
-    train_rows = (
-        labelled.where(~held_out)
-        .select(
-            F.col("id_trans_subcat").alias("label"),
-            classify.feature_tokens(F.col(FEATURES[0]), F.col(FEATURES[1]), F.col(FEATURES[2])).alias("tokens"),
-        )
-        .transform(checkpointed)
-    )
-    weights, labels = classify.train(train_rows)
-    weights = weights.transform(checkpointed)
-    labels = labels.transform(checkpointed)
+    model = classify.train(labelled.where(~held_out).select("label", "tokens"))
 
-    test = _score(labelled.where(held_out), weights, labels)
+    test = classify.predict(labelled.where(held_out).select("label", "tokens"), model)
     accuracy = test.agg(
-        F.count(F.lit(1)).alias("held_out"),
-        F.avg((F.col("predicted") == F.col("id_trans_subcat")).cast("double")).alias("accuracy"),
+        F.count(F.lit(1)).alias("held_out"), F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy")
     )
     write_parquet(accuracy, os.path.join(out_dir, "accuracy"))
 
     targets = with_word.where(F.col("id_trans_subcat").isNull() | (F.col("id_trans_subcat") == UNKNOWN_KEY))
-    predictions = _score(targets, weights, labels).select(
-        "id_transaction",
-        "transaction_date",
-        F.col("predicted").cast("bigint").alias("predicted_subcat"),
-        F.col("confidence").cast("double"),
+    predictions = classify.predict(_with_tokens(targets), model).select(
+        "id_transaction", "transaction_date", F.col("predicted").cast("bigint").alias("predicted_subcat"), "confidence"
     )
     write_parquet(predictions, os.path.join(out_dir, "predictions"))
     return spark.read.parquet(os.path.join(out_dir, "predictions"))
