@@ -37,10 +37,13 @@ from grosz.schema import (
 from grosz.sources.storage import (
     checkpointed,
     conform,
+    discard,
     fresh_dir,
     is_written,
     latest_version,
+    publish,
     read_back,
+    staging_dir,
     write_parquet,
     write_version,
 )
@@ -286,36 +289,40 @@ def write_range_partitioned(
 
     Exact repeats are stored once; a repeated ``(id_transaction,
     transaction_date)`` or a date outside ``first_year..last_year`` fails
-    the whole copy before any file is written.
-
-    One range shuffle on (date, id) serves every step: it co-locates exact
-    repeats for the de-duplication and equal keys for the key check (neither
-    needs another exchange), and it leaves each task a contiguous date span,
-    so a task writes one or two year folders and a hot year, or a hot day,
-    spreads over many tasks.  The de-duplicated rows are checkpointed once;
-    both checks run as one job over them, and the write reads them again.
+    the whole copy and leaves no table.
+
+    One range shuffle on (date, id) co-locates exact repeats for the
+    de-duplication and leaves each task a contiguous date span, so a task
+    writes one or two year folders and a hot year, or a hot day, spreads over
+    many tasks.  The rows are written once, to a staging folder in their final
+    layout; the checks read only the key columns there, and a copy that passes
+    is moved to its place.
     """
     laid_out = (
         with_year(rows.select(*TRANSACTIONS.column_names))
         .repartitionByRange("transaction_date", "id_transaction")
         .dropDuplicates()
-        .transform(checkpointed)
+        .sortWithinPartitions("transaction_date", "id_transaction")
     )
-    bounds = C.partition_bound_violations(laid_out, first_year, last_year).select(
+    staging = staging_dir(out_dir)
+    write_parquet(laid_out, staging, partition_by=[PARTITION_COLUMN])
+    stored = read_partitioned(spark, staging)
+    problems = C.partition_bound_violations(stored, first_year, last_year).select(
         F.lit("date outside the yearly partitions").alias("problem"), "id_transaction", "transaction_date"
     )
-    problems = bounds
     if enforce_key:
-        keys = C.primary_key_violations(FACT, laid_out, TRANSACTIONS, include_null=False).select(
+        keys = C.primary_key_violations(FACT, stored, TRANSACTIONS, include_null=False).select(
             F.lit("repeated (id_transaction, transaction_date)").alias("problem"),
             F.col("id_value").alias("id_transaction"),
             F.col("key_date").alias("transaction_date"),
         )
         problems = problems.unionByName(keys)
-    _fail_if_any(problems, "partitioned copy rejected")
-    write_parquet(
-        laid_out.sortWithinPartitions("transaction_date", "id_transaction"), out_dir, partition_by=[PARTITION_COLUMN]
-    )
+    try:
+        _fail_if_any(problems, "partitioned copy rejected")
+        publish(spark, staging, out_dir)
+    except Exception:
+        discard(spark, staging)
+        raise
 
 
 def partitioned_schema():
@@ -533,12 +540,16 @@ def migrate_to_v3(ledger: Ledger, out_dir: str | None = None) -> DataFrame:
             .when(F.col("_copies") > 1, F.lit("repeated_key")),
         )
         .drop("_copies")
-        .transform(checkpointed)
     )
+    # Written once, in columns; the partitioned fact and the quarantine are both read from there.
+    staging = staging_dir(os.path.join(out_dir, FACT))
+    write_parquet(marked, staging)
+    marked = spark.read.schema(marked.schema).parquet(staging)
     good = marked.where(F.col("reason").isNull()).drop("reason")
     laid_out = with_year(good).sortWithinPartitions("transaction_date", "id_transaction")
     write_parquet(laid_out, os.path.join(out_dir, FACT), partition_by=[PARTITION_COLUMN])
     write_parquet(marked.where(F.col("reason").isNotNull()), os.path.join(out_dir, "quarantine_" + FACT))
+    discard(spark, staging)
     stats.append(
         (
             FACT,

@@ -74,6 +74,25 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
 
 
+def staging_dir(path: str) -> str:
+    """A new folder beside ``path``, for a table that :func:`publish` moves there or :func:`discard` removes."""
+    return f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+
+
+def publish(spark: SparkSession, staging: str, path: str) -> None:
+    """Make the finished table in ``staging`` the one at ``path``, in one step; there must be none yet."""
+    source, target = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (staging, path))
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.exists(target) or not store.rename(source, target):
+        raise FileExistsError(f"cannot publish {staging} as {path}")
+
+
+def discard(spark: SparkSession, staging: str) -> None:
+    """Remove a staging folder that this run has made."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(staging)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def any_written(spark: SparkSession, path: str) -> bool:
     """Whether a finished write has left a table in a folder of ``path``."""
     marks = spark._jvm.org.apache.hadoop.fs.Path(path, "*/_SUCCESS")
