@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from grosz.sources.storage import fresh_dir
 
+ROWS_PER_BATCH = 1000
 MAX_BROADCAST_KEYS = 1_000_000  # of eight bytes each
 
 # By byte: A-Z become lower case, letters, digits and the bytes of non-ASCII characters stay, the rest is a space.
@@ -20,7 +21,11 @@ def folded_words(text: str | None) -> list[bytes]:
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of the folder ``base``."""
+    """The Parquet table ``name`` of the folder ``base``.
+
+    Texts and pages are long, so the session sends them to Python in batches of fewer rows than usual.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
