@@ -10,8 +10,12 @@ No bucket is ever turned into all of its pairs:
 - documents with equal sets are one class from the start;
 - each member of a bucket is first compared with one hub of the bucket, and
   what is found linked is joined into components;
-- only members of different components are then compared with each other, and
-  only if 256 one-bit minima, compared inside the join, agree well enough.
+- only members of different components are then compared with each other:
+  those that have a rare shingle in common, and those that could be alike by
+  their other shingles alone.  Heavily edited copies of one text are neither.
+
+Before two sets are compared in full, 256 one-bit minima have to agree well
+enough; that is tested inside the joins.
 
 Every link is confirmed on the full shingle sets.
 """
@@ -27,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from grosz.llm.common import stored, table
+from grosz.llm.common import only, stored, table
 from grosz.llm.components import star_components
 
 SHINGLE_WORDS = 5
@@ -35,6 +39,7 @@ MIN_PERCENT = 75
 BANDS, ROWS = 72, 7
 # Of 256 one-bit minima, sets at 0.75 differ in 32 on average, with a deviation of 5.3; five deviations are allowed.
 BIT_WORDS, MAX_BITS_APART = 4, 58
+RARE_NODES = 16
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SKETCH = "n_shingles long, digest binary, bits array<long>, bands array<long>"
@@ -138,56 +143,78 @@ def _alike(one: str, other: str) -> Column:
     return sum(apart[1:], apart[0]) <= MAX_BITS_APART
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+def _sets(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """The full shingle sets (``node``, ``shingles``) of the given nodes."""
+    nodes = stored(nodes.distinct(), "near_duplicates")
+    found = only(documents.withColumnRenamed("doc_id", "node"), nodes, "node")
+    return stored(found.select("node", _shingle_sets(F.col("text")).alias("shingles")), "near_duplicates")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    pairs = stored(pairs.distinct(), "near_duplicates")
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near_duplicates")
-    sets = documents.join(ids, "doc_id", "left_semi").select("doc_id", _shingle_sets(F.col("text")).alias("s"))
-    sets = stored(sets, "near_duplicates")
-    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("s").alias("sa")), "a").join(
-        sets.select(F.col("doc_id").alias("b"), F.col("s").alias("sb")), "b"
-    )
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"s{name}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
     shared = F.size(F.array_intersect("sa", "sb"))
-    return both.where(100 * shared >= MIN_PERCENT * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
+    return both.where(_similar(shared, F.size("sa"), F.size("sb"))).select("a", "b")
+
 
+def _similar(shared: Column, one: Column, other: Column) -> Column:
+    return 100 * shared >= MIN_PERCENT * (one + other - shared)
 
-def _buckets(classes: DataFrame) -> DataFrame:
-    """Members (``key``, ``node``, ``bits``, ``hub``) of the band buckets that hold several classes.
 
-    A bucket's hub is a member picked by hash, so that the buckets of a large
-    group have different hubs.
+def _rare(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Which shingles cannot make two of the nodes alike, as hardly any node has them.
+
+    Returns each node's number of shingles (``n``) and of those that more than
+    ``RARE_NODES`` nodes have (``common``), and the other shingles of at least
+    two nodes as rows (``shingle``, ``node``).
     """
-    members = classes.select("node", "bits", F.explode("bands").alias("key"))
-    shared = (
-        members.groupBy("key")
-        .agg(F.min(F.struct(F.xxhash64("node", "key"), "node")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select("key", F.col("first.node").alias("hub"))
-    )
-    return stored(members.join(stored(shared, "near_duplicates"), "key"), "near_duplicates")
+    spelled = sets.select("node", F.explode("shingles").alias("shingle"))
+    having = spelled.groupBy("shingle").agg(F.count("*").alias("nodes")).where(F.col("nodes") <= RARE_NODES)
+    rare = stored(spelled.join(stored(having, "near_duplicates"), "shingle"), "near_duplicates")
+    own = stored(rare.groupBy("node").agg(F.count("*").alias("rare")), "near_duplicates")
+    counted = sets.select("node", F.size("shingles").alias("n")).join(own, "node", "left")
+    counted = counted.withColumn("common", F.col("n") - F.coalesce("rare", F.lit(0)))
+    counted = counted.groupBy("node").agg(F.min("n").alias("n"), F.max("common").alias("common"))
+    return stored(counted, "near_duplicates"), rare.where("nodes > 1").select("shingle", "node")
 
 
 def _links(classes: DataFrame, documents: DataFrame) -> DataFrame:
-    members = _buckets(classes)
-    hubs = members.where("node = hub").select("key", "node", "bits")
-    pair = [F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")]
-    met = members.alias("x").join(hubs.alias("y"), "key").where("x.node != y.node").where(_alike("x", "y"))
-    links = stored(_confirmed(met.select(*pair), documents), "near_duplicates")
-
-    parts = stored(star_components(links), "near_duplicates")
+    members = classes.select("node", "bits", F.explode("bands").alias("key"))
+    shared = members.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
+    members = stored(members.join(stored(shared, "near_duplicates"), "key"), "near_duplicates")
+    sets = _sets(members.select("node"), documents)
+
+    def links(met: DataFrame) -> DataFrame:
+        pair = [F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")]
+        met = met.where(_alike("x", "y")).select(*pair)
+        return stored(_confirmed(stored(met.distinct(), "near_duplicates"), sets), "near_duplicates")
+
+    # The hub is the member with the smallest share of rare shingles: the others are likely to be edited copies of it.
+    counted, _ = _rare(sets)
+    typical = F.struct(F.col("common") / F.col("n"), "node")
+    hubs = members.join(counted, "node").groupBy("key").agg(F.max_by(F.struct("node", "bits"), typical).alias("hub"))
+    hubs = stored(hubs.select("key", "hub.*"), "near_duplicates")
+    found = links(members.alias("x").join(hubs.alias("y"), "key").where("x.node != y.node"))
+
+    parts = stored(star_components(found), "near_duplicates")
     placed = members.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = stored(placed, "near_duplicates")
     # Buckets that still hold several components: their members meet across components only.
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = stored(mixed.where("low != high").select("key"), "near_duplicates")
-    rest = stored(placed.join(mixed, "key", "left_semi").select("key", "node", "bits", "component"), "near_duplicates")
-    across = (
-        rest.alias("x")
-        .join(rest.alias("y"), "key")
-        .where("x.node < y.node AND x.component != y.component")
-        .where(_alike("x", "y"))
-    )
-    return links.unionByName(_confirmed(across.select(*pair).distinct(), documents))
+    rest = stored(placed.join(mixed, "key", "left_semi"), "near_duplicates")
+    nodes = stored(rest.select("node", "bits", "component").distinct(), "near_duplicates")
+    counted, rare = _rare(stored(sets.join(nodes, "node", "left_semi"), "near_duplicates"))
+    rest = stored(rest.join(counted, "node"), "near_duplicates")
+    rare = stored(rare.join(nodes, "node"), "near_duplicates")
+
+    def across(rows: DataFrame, on: str) -> DataFrame:
+        return rows.alias("x").join(rows.alias("y"), on).where("x.node < y.node AND x.component != y.component")
+
+    # Two members have a rare shingle in common, or only others, of which they must then have enough.
+    enough = _similar(F.least("x.common", "y.common"), F.col("x.n"), F.col("y.n"))
+    return found.unionByName(links(across(rest, "key").where(enough))).unionByName(links(across(rare, "shingle")))
 
 
 def _same_id(linked: DataFrame, classes: DataFrame) -> DataFrame:
@@ -228,6 +255,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
 
 
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One document of each group of near-duplicates, the one with the smallest id, in the same columns.
+
+    Of rows that repeat an id, one stays.  Documents without an id all stay.
+    """
+    dropped = near_duplicates(documents).where("NOT kept").select("doc_id").distinct()
+    kept = only(documents, stored(dropped, "near_duplicates"), "doc_id", "left_anti")
+    ids = documents.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n"))
+    repeated = stored(ids.where("n > 1").select("doc_id"), "near_duplicates")
+    one_each = only(kept, repeated, "doc_id").dropDuplicates(["doc_id"])
+    return only(kept, repeated, "doc_id", "left_anti").unionByName(one_each).select(*documents.columns)
+
+
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates(table(spark, base, "documents"))

@@ -1,7 +1,7 @@
 import random
 
 from grosz.llm.components import star_components
-from grosz.llm.near_duplicates import near_duplicates
+from grosz.llm.near_duplicates import drop_near_duplicates, near_duplicates
 
 SCHEMA = "doc_id long, text string"
 
@@ -58,6 +58,10 @@ def test_repeated_and_missing_ids(spark):
         (0, 0, True), (3, 3, True), (5, 3, False), (5, 3, False), (5, 5, True), (9, 3, False),
     ]
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+    documents = spark.createDataFrame([*rows, (8, "x y z"), (8, "x y z")], SCHEMA).selectExpr("1 AS bits", "*", "2 AS node")
+    left = drop_near_duplicates(documents)
+    assert left.columns == documents.columns
+    assert sorted((r["doc_id"] or 0) for r in left.collect()) == [0, 3, 8]
 
 
 def test_components_of_random_links(spark):
