@@ -39,6 +39,11 @@ _UNWANTED_NAMES = re.compile(
     r"|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+# Names that tell an element's layout or state, not what it is.
+_STATE_NAMES = re.compile(
+    r"(?<!\S)(?:(?:no|has|with|without)[_-]\S+|\S+[_-](?:open|opened|closed|enabled|disabled))(?!\S)", re.I
+)
+_NEVER_UNWANTED = frozenset("html body main article".split())  # themes put names of all kinds of parts on them
 
 
 class Element(NamedTuple):
@@ -115,7 +120,9 @@ def blocks(page: str | None) -> list[Block]:
             continue
         step, names = _named(tag, m[4])
         above = stack[-1] if stack else Element("", "", False)
-        unwanted = above.unwanted or tag in _UNWANTED_TAGS or bool(names and _UNWANTED_NAMES.search(names))
+        unwanted = above.unwanted or tag in _UNWANTED_TAGS
+        if names and not unwanted and tag not in _NEVER_UNWANTED and _UNWANTED_NAMES.search(names):
+            unwanted = bool(_UNWANTED_NAMES.search(_STATE_NAMES.sub("", names)))
         if tag == "header" and not any(e.tag in ("article", "main") for e in stack):
             unwanted = True
         open_tags.append(tag)

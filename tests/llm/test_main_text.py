@@ -48,3 +48,13 @@ def test_elements_left_open_end_where_html_says_so():
         ("a", "body/ul/li"), ("b", "body/ul/li/ul/li"), ("c", "body/ul/li"), ("d", "body/table/tr/td"),
         ("e", "body/table/tr/td"), ("f", "body/table/tr/td"), ("g", "body/p"), ("h", "body/div"),
     ]
+
+
+def test_layout_and_state_names_do_not_make_text_unwanted():
+    wanted = [
+        "<body class='right-sidebar'>", "<body class=no-sidebar>", "<article class='post comments-open'>",
+        "<div class='content with-sidebar'>", "<div class='entry comments-closed'>",
+    ]
+    assert [blocks(f"{start}<p>text")[0].inside[-1].unwanted for start in wanted] == [False] * 5
+    unwanted = ["<div class=sidebar>", "<div class='comments comments-open'>", "<div id=right-sidebar>"]
+    assert [blocks(f"{start}<p>text")[0].inside[-1].unwanted for start in unwanted] == [True] * 3
