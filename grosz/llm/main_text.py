@@ -2,7 +2,8 @@
 
 Pages of one host share a template, so one page's odd layout should not decide
 what its article is.  Every page scores its containers by the running text in
-them and names their paths (tags and classes, digits removed).  Spark adds up
+them, widens the best one to the whole article around it, and names its path
+(tags and classes, digits removed).  Spark adds up
 the votes per host and path, and every page of the host is then read again
 with the host's winning paths.  A page that has none of them falls back on its
 own best container.
@@ -20,9 +21,10 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window as W
 
 from grosz.llm.common import stored, table
-from grosz.llm.html_tree import Block, blocks
+from grosz.llm.html_tree import Block, Element, blocks
 
 MIN_SHARE = 0.1  # of a host's votes
+MIN_BODY_GAIN = 0.1  # of the text; what little is outside of an article is seldom part of it
 _CONTAINERS = frozenset("article main section div td body blockquote dd li".split())
 
 
@@ -31,6 +33,10 @@ def _wanted(page: str | None) -> list[Block]:
     return [b for b in blocks(page) if not (b.inside and b.inside[-1].unwanted)]
 
 
+def _running(block: Block) -> int:
+    return max(len(block.text) - 2 * block.linked, 0)
+
+
 def _container_scores(found: list[Block]) -> dict[str, float]:
     """Running text by container path: a block counts in full for its nearest container and half for the next one out.
 
@@ -38,7 +44,7 @@ def _container_scores(found: list[Block]) -> dict[str, float]:
     """
     scores: dict[str, float] = defaultdict(float)
     for block in found:
-        weight = max(len(block.text) - 2 * block.linked, 0)
+        weight = _running(block)
         for element in reversed(block.inside):
             if element.tag in _CONTAINERS:
                 scores[element.path] += weight * (2 if element.tag in ("article", "main") else 1)
@@ -48,14 +54,35 @@ def _container_scores(found: list[Block]) -> dict[str, float]:
     return scores
 
 
-def _best(scores: dict[str, float]) -> str | None:
-    return min(scores, key=lambda p: (-scores[p], p)) if scores else None
+def _best(found: list[Block]) -> str | None:
+    """The path of the container with the best score, or of the outermost one around it that adds running text.
+
+    Nothing outside of an ``article`` or ``main`` is added, and the whole body only for much text.
+    """
+    scores = _container_scores(found)
+    if not scores:
+        return None
+    best = min(scores, key=lambda p: (-scores[p], p))
+    held: dict[str, int] = defaultdict(int)
+    around: tuple[Element, ...] = ()
+    for block in found:
+        for depth, element in enumerate(block.inside):
+            held[element.path] += _running(block)
+            if element.path == best and not around:
+                around = block.inside[: depth + 1]
+    for element in reversed(around):
+        gain = held[element.path] - held[best]
+        if element.tag in _CONTAINERS and gain > (MIN_BODY_GAIN * held[best] if element.tag == "body" else 0):
+            best = element.path
+        if element.tag in ("article", "main"):
+            break
+    return best
 
 
 @F.pandas_udf(T.StringType())
 def _favourite(pages: pd.Series) -> pd.Series:
     """The path of each page's best container."""
-    return pd.Series([_best(_container_scores(_wanted(p))) for p in pages], dtype=object)
+    return pd.Series([_best(_wanted(p)) for p in pages], dtype=object)
 
 
 def _text(page: str | None, paths: list[str] | None) -> str:
@@ -63,7 +90,7 @@ def _text(page: str | None, paths: list[str] | None) -> str:
     present = {e.path for b in found for e in b.inside}
     path = next((p for p in paths or () if p in present), None)
     if path is None:
-        path = _best(_container_scores(found))
+        path = _best(found)
     return "\n".join(b.text for b in found if path is None or any(e.path == path for e in b.inside))
 
 

@@ -27,6 +27,16 @@ def test_articles_are_cut_out_of_a_template(spark):
     assert got[9] == "Title & all\nShort."
 
 
+def test_articles_in_several_containers_stay_whole(spark):
+    long = f"<p>{STORY * 9}</p>"
+    split = f"<div class=content><section class=a>{long}</section><section class=b><p>{STORY * 8}</p></section></div>"
+    headed = f"<div class=content><h1>Title</h1><p>Intro.</p><div class=text>{long}</div></div>"
+    deep = f"<article><h1>Title</h1><p>Intro.</p><div class=x><div class=y>{long}</div></div></article>"
+    rows = [(k, f"https://{k}.example/", f"<body>{b}<p>Imprint</p></body>") for k, b in enumerate((split, headed, deep))]
+    whole = f"Title\nIntro.\n{STORY * 9}"
+    assert texts(spark, rows) == {0: f"{STORY * 9}\n{STORY * 8}", 1: whole, 2: whole}
+
+
 def test_odd_pages(spark):
     rows = [
         (1, None, None), (2, "", ""), (3, "https://b.example/", "plain words"), (4, "x", "<p>open <b>end"),
