@@ -95,6 +95,7 @@ class _Minima:
         self.a = rng.integers(0, 2**31, (n, 1), np.uint32) * np.uint32(2) + np.uint32(1)
         self.b = rng.integers(0, 2**32, (n, 1), np.uint32)
         self.band = np.arange(BANDS, dtype=np.uint64)
+        self.function = np.arange(64 * BIT_WORDS, dtype=np.uint64) << np.uint64(32)
 
     def of(self, members: np.ndarray) -> np.ndarray:
         members = (members >> np.uint64(32)).astype(np.uint32)
@@ -109,7 +110,9 @@ class _Minima:
 
     def sketch(self, members: np.ndarray) -> tuple:
         least = self.of(members)
-        bits = np.packbits((least[: 64 * BIT_WORDS] & 1).astype(np.uint8)).view(np.int64)
+        # The lowest bit of a minimum follows from that of its shingle alone; mixed with its function, it is independent.
+        mixed = _mixed(_mixed(least[: 64 * BIT_WORDS] + self.function))
+        bits = np.packbits((mixed & np.uint64(1)).astype(np.uint8)).view(np.int64)
         bands = _folded([self.band, *least.reshape(BANDS, ROWS).T.astype(np.uint64)]).view(np.int64)
         return len(members), xxhash.xxh3_128_digest(members.tobytes()), bits, bands
 

@@ -51,6 +51,16 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert got == brute_force(list(docs.items()))
 
 
+def test_short_documents_at_the_limit_are_linked(spark):
+    docs = []
+    for k in range(400):
+        size = (3, 6, 9, 12)[k % 4]  # shingles, of which the other document has a third more
+        words = [f"w{k}x{n}" for n in range(size + 4 + size // 3)]
+        docs += [(2 * k, " ".join(words[: size + 4])), (2 * k + 1, " ".join(words))]
+    got = near_duplicates(spark.createDataFrame(docs, SCHEMA)).collect()
+    assert [r["doc_id"] for r in got if r["component_id"] != r["doc_id"] // 2 * 2] == []
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(5, "a b c d e f"), (5, "p q r s t u"), (3, "p q r s t u"), (9, "a b c d e f"), (None, "a b c d e f"), (5, None)]
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
