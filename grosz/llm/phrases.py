@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
 from grosz.llm.common import stored, table
+from grosz.operators.joins import bounded_broadcast
 
 LONGEST = 5
 SPAN_BYTES = 1 << 22
@@ -191,7 +192,7 @@ def collocations(docs: DataFrame, min_count: int = 100, covered: int = 100, best
         joined(F.slice("words", F.col("cut") + 1, F.size("words"))).alias("rest"),
     )
     parts = cuts.join(known.selectExpr("lang", "part AS first", "n AS l"), ["lang", "first"])
-    parts = parts.join(known.selectExpr("lang", "part AS rest", "n AS r"), ["lang", "rest"]).join(total, "lang")
+    parts = parts.join(known.selectExpr("lang", "part AS rest", "n AS r"), ["lang", "rest"]).join(bounded_broadcast(total), "lang")
     exact = "(1000 * CAST(a AS DECIMAL(38, 0)) * n) DIV (CAST(l AS DECIMAL(38, 0)) * r)"
     weakest = parts.withColumn("score", F.expr(exact)).groupBy("lang", "phrase").agg(
         F.min_by(F.struct("a", "l", "r", "n", "score"), F.struct("score", "cut")).alias("cut")
