@@ -10,14 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grosz.plans import families as FA
 from grosz.plans import households as H
+from grosz.plans import loading as L
 from grosz.plans import planning as PL
 from grosz.plans import prediction as P
 from grosz.plans import quality as Q
+from grosz.plans import repair as RP
 from grosz.plans import reports as R
 from grosz.plans import search as S
 from grosz.plans import tables as T
 from grosz.schema import LEDGER_V2
+from grosz.sources.manifest import adopt
 from grosz.sources.storage import fresh_dir
 from grosz.sources.tables import load_ledger, table_path
 from grosz.streaming import imports as SI
@@ -28,6 +32,13 @@ def _ledger(spark: SparkSession, base: str):
     return load_ledger(spark, base)
 
 
+def _home(spark: SparkSession, base: str) -> str:
+    """A new ledger that starts from the tables in ``base``, for jobs that change a ledger."""
+    home = fresh_dir(spark, "ledger")
+    adopt(spark, home, base)
+    return home
+
+
 def category_totals(spark: SparkSession, base: str) -> DataFrame:
     return R.category_totals(_ledger(spark, base))
 
@@ -215,7 +226,23 @@ def import_batch_rejections(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_transaction_imports(spark: SparkSession, base: str) -> DataFrame:
-    return T.load_transaction_imports(_ledger(spark, base))
+    return L.load_transaction_imports(spark, _home(spark, base))
+
+
+def load_and_refresh_totals(spark: SparkSession, base: str) -> DataFrame:
+    return L.load_and_refresh_totals(spark, _home(spark, base))
+
+
+def register_dimension_rows(spark: SparkSession, base: str) -> DataFrame:
+    return L.register_dimension_rows(spark, _home(spark, base), spark.read.parquet(table_path(base, "dimension_inserts")))
+
+
+def repair_ledger_references(spark: SparkSession, base: str) -> DataFrame:
+    return RP.repair_ledger_references(spark, _home(spark, base))
+
+
+def split_ledger_by_family(spark: SparkSession, base: str) -> DataFrame:
+    return FA.split_ledger_by_family(_ledger(spark, base))
 
 
 def truncate_reload_ledger(spark: SparkSession, base: str) -> DataFrame:
@@ -289,7 +316,7 @@ def stream_monthly_account_totals(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_transaction_imports(spark: SparkSession, base: str) -> DataFrame:
     return SI.stream_transaction_imports(
-        _ledger(spark, base), _stream_source(base, "transaction_imports"), fresh_dir(spark, "stream_imports")
+        _ledger(spark, _home(spark, base)), _stream_source(base, "transaction_imports"), fresh_dir(spark, "stream_imports")
     )
 
 

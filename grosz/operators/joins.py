@@ -1,8 +1,8 @@
 """Inner equality joins of the fact to its dimensions.
 
 Every report joins the large fact to small or medium dimensions.  A
-dimension is broadcast only after its row count has been checked against a
-bound.  Beyond the bound, the join is left to Spark, where adaptive execution
+dimension is broadcast only after the size of its files, or else its row
+count, has been checked against a bound.  Beyond the bound, the join is left to Spark, where adaptive execution
 may still find one side small, and splits a skewed key (account 1 carries a
 tenth of all facts) across tasks.  Filters on dimension names run on the dimension
 before the join, so the fact is cut by a broadcast hash join against a
@@ -17,15 +17,25 @@ from pyspark.sql import functions as F
 # Largest dimension, in rows, that is shipped whole to every task.  Ledger
 # dimension rows are ~100-300 bytes, so this keeps a broadcast under ~60 MB.
 BROADCAST_MAX_ROWS = 200_000
+# Compressed files up to this size hold less than that, and need no count.
+BROADCAST_MAX_STORED_BYTES = 8 * 1024 * 1024
+
+
+def stored_bytes(df: DataFrame) -> int:
+    """The size of all files and rows that ``df`` is made from, which takes no job to find."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark the dimension ``dim`` for broadcast if it has at most ``max_rows`` rows.
+    """Mark the dimension ``dim`` for broadcast if it is small.
 
-    The count stops at the bound.  It reads ``dim``, so it is meant for stored
+    It is when its files are, or else when it has at most ``max_rows`` rows.
+    That count stops at the bound.  It reads ``dim``, so it is meant for stored
     dimensions and filters of them, never for facts or what is derived from them.
     """
-    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
+    small = stored_bytes(dim) <= BROADCAST_MAX_STORED_BYTES or dim.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(dim) if small else dim
 
 
 def join_dimension(

@@ -304,6 +304,8 @@ def violations(ledger) -> DataFrame:
         tl = C.too_long_violations(n, ledger[n], spec)
         if tl is not None:
             frames.append(_rule(tl.withColumnRenamed("id_value", "key_value"), n, "too_long", F.col("column_name")))
+    amounts = C.amount_violations(ledger[IMPORTS]).withColumnRenamed("id_value", "key_value")
+    frames.append(_rule(amounts, IMPORTS, "bad_amount", F.col("column_name")))
     fk = check_foreign_key(ledger)
     frames.append(
         fk.select(

@@ -39,7 +39,6 @@ from grosz.sources.storage import (
     conform,
     discard,
     fresh_dir,
-    is_written,
     latest_version,
     publish,
     read_back,
@@ -174,25 +173,6 @@ def judged_lines(ledger: Ledger, lines: DataFrame, start: DataFrame) -> DataFram
     return numbered.select(*[F.col(f.name).cast(f.dataType) for f in loaded_schema().fields])
 
 
-def load_lines(ledger: Ledger, feed: DataFrame, target: str, as_of, start: DataFrame) -> None:
-    """Validate ``feed``; append accepted lines to ``target``/rows and rejections to ``target``/rejections.
-
-    Batches already present in the target are skipped, so a rerun after a
-    stop loads no batch twice.  The accepted rows are appended by a single
-    write job, whose commit publishes all of them or none.
-    """
-    spark = ledger.spark
-    lines = I.validated_lines(feed, feed_dimensions(ledger), as_of)
-    rows_dir = os.path.join(target, "rows")
-    rejected_dir = os.path.join(target, "rejections")
-    for done_dir in (rows_dir, rejected_dir):
-        if is_written(spark, done_dir):
-            lines = lines.join(spark.read.parquet(done_dir).select("batch_id").distinct(), "batch_id", "left_anti")
-    lines = lines.transform(checkpointed)
-    write_parquet(I.rejections(lines), rejected_dir, mode="append")
-    write_parquet(judged_lines(ledger, lines, start), rows_dir, mode="append")
-
-
 def loaded_schema():
     """Schema of the loaded feed rows: the ledger columns, then import_id and batch_id."""
     return T.StructType(
@@ -201,45 +181,6 @@ def loaded_schema():
     )
 
 
-def read_loaded(spark: SparkSession, target: str) -> DataFrame:
-    """All rows loaded into ``target`` so far (none yet gives an empty table)."""
-    rows_dir = os.path.join(target, "rows")
-    if not is_written(spark, rows_dir):
-        return spark.createDataFrame([], loaded_schema())
-    return spark.read.parquet(rows_dir).select(
-        *[F.col(f.name).cast(f.dataType) for f in loaded_schema().fields]
-    )
-
-
-def ledger_with_loaded(ledger: Ledger, target: str) -> Ledger:
-    """The ledger whose fact also holds the rows loaded into ``target`` by the feed load."""
-    rows_dir = os.path.join(target, "rows")
-    if not is_written(ledger.spark, rows_dir):
-        return ledger
-    loaded = ledger.spark.read.parquet(rows_dir).select(*TRANSACTIONS.column_names)
-    return ledger.replace(ledger_transactions=ledger[FACT].select(*TRANSACTIONS.column_names).unionByName(loaded))
-
-
-def load_transaction_imports(
-    ledger: Ledger, target: str | None = None, as_of: dt.datetime = I.DEFAULT_AS_OF
-) -> DataFrame:
-    """Append the feed's accepted batches to the ledger with new consecutive ids.
-
-    ``target`` is the folder of the ledger's appended rows (``rows``) and of
-    the rejection list (``rejections``).  Ids continue from the largest
-    positive id in the stored ledger and in rows appended before.
-    """
-    spark = ledger.spark
-    target = target or fresh_dir(spark, "imports")
-    rows_dir = os.path.join(target, "rows")
-    keys = ledger[FACT].select("id_transaction")
-    if is_written(spark, rows_dir):
-        keys = keys.unionByName(spark.read.parquet(rows_dir).select("id_transaction"))
-    start = largest_positive_key(keys, "id_transaction")
-    load_lines(ledger, ledger[IMPORTS], target, I.load_time(as_of), start)
-    return read_loaded(spark, target)
-
-
 # --- truncate and reload ------------------------------------------------------------------
 
 

@@ -68,6 +68,38 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
     w.parquet(path)
 
 
+def _located(spark: SparkSession, path: str):
+    """A path for Hadoop's file systems, and the one that holds it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in ``folder``, none if it does not exist."""
+    location, store = _located(spark, folder)
+    return [f.getPath().getName() for f in store.listStatus(location)] if store.exists(location) else []
+
+
+def write_text(spark: SparkSession, text: str, path: str) -> None:
+    """Write a small new text file."""
+    location, store = _located(spark, path)
+    out = store.create(location, False)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    location, store = _located(spark, path)
+    stream = store.open(location)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether a finished write has left a table at ``path``; an unreadable store is an error, not a no."""
     mark = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
@@ -120,10 +152,7 @@ def _version(path: str, number: int) -> str:
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    names = [f.getPath().getName() for f in store.listStatus(folder)] if store.exists(folder) else []
-    return [int(n.removeprefix("version-")) for n in names if n.startswith("version-")]
+    return [int(n.removeprefix("version-")) for n in file_names(spark, path) if n.startswith("version-")]
 
 
 def read_back(spark: SparkSession, path: str, spec: TableSpec | None = None) -> DataFrame:

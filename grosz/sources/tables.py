@@ -9,12 +9,16 @@ each scan.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from grosz.schema import ALL_TABLES, FACT, TableSpec
+from grosz.sources.manifest import Manifest, read_manifest
+
+FOOTER_THREADS = 32
 
 
 def table_path(base: str, name: str) -> str:
@@ -22,9 +26,14 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-def read_declared(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+def table_paths(base: str, name: str, manifest: Manifest | None) -> list[str]:
+    """Where the rows of ``name`` lie: the folders that the manifest names, else the table in ``base``."""
+    return manifest.tables.get(name, []) if manifest else [table_path(base, name)]
+
+
+def read_declared(spark: SparkSession, paths: list[str], spec: TableSpec) -> DataFrame:
     """Read a Parquet table with the spec's schema (no inference, no footer merge)."""
-    return spark.read.schema(spec.schema).parquet(path)
+    return spark.read.schema(spec.schema).parquet(*paths)
 
 
 def _type_name(dtype: T.DataType) -> str:
@@ -57,22 +66,41 @@ class SchemaMismatch(ValueError):
     pass
 
 
+def files_lacking_columns(spark: SparkSession, files: list[str], spec: TableSpec) -> list[str]:
+    """Declared columns that single files lack, as messages, from the footers of all files."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+
+    def lacking(file: str) -> str | None:
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(file), conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        try:
+            columns = reader.getFileMetaData().getSchema()
+            absent = [c for c in spec.column_names if not columns.containsField(c)]
+        finally:
+            reader.close()
+        return f"{file} lacks {', '.join(absent)}" if absent else None
+
+    with ThreadPoolExecutor(FOOTER_THREADS) as pool:
+        return [message for message in pool.map(lacking, files) if message]
+
+
 def scan_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one ledger table by name, failing if its files disagree with the spec.
+    """Read one ledger table by name, failing if any of its files disagrees with the spec.
 
     The stored schema is merged from every file's Parquet footer (Spark reads
     the footers in a distributed job, and files with conflicting types fail
     the merge); the merged column names and types must equal the
-    declaration, in order.  Rows are returned as stored: no trimming, no
-    deduplication, no NULL replacement.
+    declaration, in order.  As a merged schema hides a column that only some
+    files lack, each file is then checked for all columns.  Rows are returned
+    as stored: no trimming, no deduplication, no NULL replacement.
     """
     spec = ALL_TABLES[name]
-    path = table_path(base, name)
-    stored = spark.read.option("mergeSchema", "true").parquet(path).schema
-    problems = schema_mismatches(stored, spec)
+    paths = table_paths(base, name, read_manifest(spark, base))
+    merged = spark.read.option("mergeSchema", "true").parquet(*paths)
+    problems = schema_mismatches(merged.schema, spec) or files_lacking_columns(spark, merged.inputFiles(), spec)
     if problems:
-        raise SchemaMismatch(f"{path}: " + "; ".join(problems))
-    return read_declared(spark, path, spec)
+        raise SchemaMismatch(f"{', '.join(paths)}: " + "; ".join(problems))
+    return read_declared(spark, paths, spec)
 
 
 @dataclass
@@ -82,6 +110,7 @@ class Ledger:
     spark: SparkSession
     tables: dict[str, DataFrame]
     base: str | None = None
+    manifest: Manifest | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -95,14 +124,15 @@ class Ledger:
 
     def replace(self, **tables: DataFrame) -> "Ledger":
         """A ledger with some tables swapped, e.g. the fact read from another copy."""
-        return Ledger(self.spark, {**self.tables, **tables}, self.base)
+        return Ledger(self.spark, {**self.tables, **tables}, self.base, self.manifest)
 
 
 def load_ledger(spark: SparkSession, base: str, names=None) -> Ledger:
-    """Open the ledger in folder ``base`` with every table's declared schema."""
+    """Open the ledger in folder ``base`` with every table's declared schema, as its newest manifest has it, if any."""
     names = list(names) if names is not None else list(ALL_TABLES)
-    tables = {n: read_declared(spark, table_path(base, n), ALL_TABLES[n]) for n in names}
-    return Ledger(spark, tables, base)
+    manifest = read_manifest(spark, base)
+    tables = {n: read_declared(spark, table_paths(base, n, manifest), ALL_TABLES[n]) for n in names}
+    return Ledger(spark, tables, base, manifest)
 
 
 def scan_catalog_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from grosz.operators import imports as I
 from grosz.operators.serial import largest_positive_key
 from grosz.plans.tables import LOAD_TRANSACTION_IMPORTS_SQL, feed_dimensions, judged_lines, loaded_schema
-from grosz.schema import FACT, IMPORTS_SPEC
+from grosz.schema import FACT, IMPORTS_SPEC, TRANSACTIONS
+from grosz.sources.manifest import commit, read_manifest
 from grosz.sources.storage import any_written, checkpointed, is_written, latest_version, write_parquet, write_version
 from grosz.sources.tables import Ledger
 
@@ -35,6 +36,9 @@ def stream_transaction_imports(
     (``rows``) and of the rejected batches with their reasons
     (``rejections``), and the starting ledger's largest id, which is read
     once.  A micro-batch that is replayed replaces its own lines.
+
+    If the ledger has a manifest, its fact also gets the accepted rows; those
+    of an earlier run give way to the new version of them.
     """
     spark = ledger.spark
     start_dir, lines_dir, rows_dir, rejected_dir = (
@@ -66,7 +70,14 @@ def stream_transaction_imports(
     lines = checkpointed(I.validated_lines(arrived, feed_dimensions(ledger), F.col("received_at")))
     write_version(I.rejections(lines), rejected_dir)
     write_version(judged_lines(ledger, lines, spark.read.parquet(start_dir)), rows_dir)
-    return spark.read.schema(loaded_schema()).parquet(latest_version(spark, rows_dir))
+    rows = spark.read.schema(loaded_schema()).parquet(latest_version(spark, rows_dir))
+    if ledger.manifest:
+        fact_dir = os.path.join(target, FACT)
+        version = write_version(rows.select(*TRANSACTIONS.column_names), fact_dir)
+        current = read_manifest(spark, ledger.manifest.home)
+        others = [path for path in current.tables[FACT] if not path.startswith(fact_dir + "/")]
+        commit(spark, current, replace={FACT: [*others, version]})
+    return rows
 
 
 # Reference SQL (DuckDB): the batch load's SQL with each line's received_at as its load time.

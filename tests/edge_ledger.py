@@ -63,3 +63,10 @@ def build(spark, facts=None, categories=None, feed=None) -> Ledger:
     }
     tables = {n: spark.createDataFrame(rows[n], ALL_TABLES[n].schema) for n in ALL_TABLES}
     return Ledger(spark, tables)
+
+
+def store(ledger: Ledger, folder: str) -> str:
+    """Write the ledger's tables to ``folder``, as a base that jobs can start from."""
+    for name, table in ledger.tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return folder

@@ -6,8 +6,9 @@ import os
 import duckdb
 from pyspark.sql import functions as F
 
-from grosz.plans import tables
+from grosz.plans import loading
 from grosz.schema import FACT, IMPORTS, TRANSACTIONS
+from grosz.sources.manifest import adopt
 from grosz.sources.tables import load_ledger
 from grosz.streaming import imports as stream_imports
 from grosz.streaming import totals
@@ -83,7 +84,8 @@ def test_feed_stream_equals_batch_load_with_arrival_times(spark, small, scratch)
     assert ids == list(range(start + 1, start + 1 + len(rows)))
     assert all(r.insert_date is not None for r in rows)
     assert set(TRANSACTIONS.column_names) <= set(streamed.columns)
-    batch = tables.load_transaction_imports(ledger, os.path.join(scratch, "batch"))
+    adopt(spark, os.path.join(scratch, "batch"), small)
+    batch = loading.load_transaction_imports(spark, os.path.join(scratch, "batch"))
     assert {r.batch_id for r in rows} == {r.batch_id for r in batch.collect()}
 
 
@@ -108,7 +110,8 @@ def test_a_batch_is_judged_over_all_files_it_arrives_in(spark, scratch):
     got = sorted((r.id_transaction, r.import_id, str(r.transaction_value), r.insert_date) for r in streamed)
     arrivals = [t, t, t, t + dt.timedelta(days=1)]
     assert got == list(zip([13, 14, 15, 16], [1, 2, 3, 6], ["1.00", "2.00", "3.00", "6.00"], arrivals))
-    batch = tables.load_transaction_imports(ledger, os.path.join(scratch, "batch")).collect()
+    adopt(spark, os.path.join(scratch, "batch"), edge_ledger.store(ledger, os.path.join(scratch, "base")))
+    batch = loading.load_transaction_imports(spark, os.path.join(scratch, "batch")).collect()
     assert sorted((r.id_transaction, r.import_id) for r in batch) == [g[:2] for g in got]
 
 

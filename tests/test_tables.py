@@ -178,14 +178,6 @@ def test_hashed_passwords_verify_and_differ(spark, scratch):
     assert "password_salt" not in out[1].asDict()
 
 
-def test_load_skips_loaded_batches_on_rerun(spark, small, scratch):
-    ledger = load_ledger(spark, small)
-    first = tables.load_transaction_imports(ledger, scratch).count()
-    again = tables.load_transaction_imports(ledger, scratch)
-    assert again.count() == first
-    assert again.select("import_id").distinct().count() == first
-
-
 def test_insert_with_defaults_keeps_given_nulls(spark):
     t = dt.datetime(2021, 5, 1, 12, 0)
     # Made-up feed lines: batch 1 gives the date as NULL, batch 2 omits it, batch 3 names an unknown column.
@@ -228,13 +220,6 @@ def test_snapshot_refresh_rebuilds_in_place(spark, scratch):
     assert after == before - 1
 
 
-def test_loaded_rows_join_the_ledger(spark, small, scratch):
-    ledger = load_ledger(spark, small)
-    loaded = tables.load_transaction_imports(ledger, scratch).count()
-    both = tables.ledger_with_loaded(ledger, scratch)
-    assert both["ledger_transactions"].count() == ledger["ledger_transactions"].count() + loaded
-
-
 def test_clustered_year_lookup_touches_few_row_groups(spark, data_root, scratch):
     import glob
 
