@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grosz.plans import families as FA
 from grosz.plans import households as H
+from grosz.plans import load_profiles as LP
 from grosz.plans import loading as L
 from grosz.plans import planning as PL
 from grosz.plans import prediction as P
@@ -130,6 +131,10 @@ def column_distinct_profile(spark: SparkSession, base: str) -> DataFrame:
     return Q.column_distinct_profile(_ledger(spark, base))
 
 
+def profile_ledger_loads(spark: SparkSession, base: str) -> DataFrame:
+    return LP.profile_ledger_loads(_ledger(spark, base).fact, fresh_dir(spark, "load_profiles"))
+
+
 def sentinel_key_counts(spark: SparkSession, base: str) -> DataFrame:
     return Q.sentinel_key_counts(_ledger(spark, base))
 

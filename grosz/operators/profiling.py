@@ -98,7 +98,7 @@ def null_share_rows(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def _sketchable(df: DataFrame, c: str) -> str:
+def sketchable(df: DataFrame, c: str) -> str:
     """SQL for the column as a type the HLL sketch accepts; the string forms are one-to-one.
 
     The sketch passes over empty strings, so strings get a character in front.
@@ -117,7 +117,7 @@ def distinct_estimates(name: str, df: DataFrame, lg_config_k: int = 16) -> DataF
     """
     estimates = df.selectExpr(
         *[
-            f"CAST(hll_sketch_estimate(hll_sketch_agg({_sketchable(df, c)}, {lg_config_k})) AS DOUBLE) AS {_null_col(i)}"
+            f"CAST(hll_sketch_estimate(hll_sketch_agg({sketchable(df, c)}, {lg_config_k})) AS DOUBLE) AS {_null_col(i)}"
             for i, c in enumerate(df.columns)
         ]
     )
