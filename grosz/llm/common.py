@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grosz.sources.storage import fresh_dir
+from grosz.sources.storage import discard, fresh_dir
 
 ROWS_PER_BATCH = 1000
 MAX_BROADCAST_KEYS = 1_000_000  # of eight bytes each
@@ -29,6 +32,25 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
+_noted: list[list[str]] = []  # where to note the tables that are being stored, the innermost last
+
+
+@contextmanager
+def noted_tables(paths: list[str]) -> Iterator[None]:
+    """Add the folder of every table that :func:`stored` writes meanwhile to ``paths``."""
+    _noted.append(paths)
+    try:
+        yield
+    finally:
+        _noted.pop()
+
+
+def drop_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Remove tables noted by :func:`noted_tables`, once nothing reads them any more."""
+    while paths:
+        discard(spark, paths.pop())
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and return it as read from there.
 
@@ -37,6 +59,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     chooses joins.
     """
     path = fresh_dir(df.sparkSession, label)
+    if _noted:
+        _noted[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
