@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from grosz.plans.tables import PARTITION_COLUMN, with_year
 from grosz.schema import FACT, TRANSACTIONS
-from grosz.sources.manifest import commit
+from grosz.sources.manifest import Manifest, commit
 from grosz.sources.storage import checkpointed, file_names, write_parquet
 from grosz.sources.tables import load_ledger, read_declared
 
@@ -41,6 +41,21 @@ def judged_delivery(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     return met.select(*KEY, "row", "files", action.alias("action"))
 
 
+def write_years(rows: DataFrame, manifest: Manifest) -> list[str]:
+    """Write facts to new folders of the ledger, one for each calendar year, which no reader sees yet."""
+    spark = rows.sparkSession
+    version = os.path.join(manifest.home, FACT, f"merge-{manifest.number:09}-{os.urandom(4).hex()}")
+    laid_out = with_year(rows).repartitionByRange("transaction_date", "id_transaction")
+    write_parquet(laid_out, version, partition_by=[PARTITION_COLUMN])
+    return [os.path.join(version, n) for n in sorted(file_names(spark, version)) if n.startswith(PARTITION_COLUMN)]
+
+
+def store_by_year(spark: SparkSession, home: str) -> None:
+    """Store the whole fact of the ledger at ``home`` anew, in a folder for each calendar year."""
+    ledger = load_ledger(spark, home, [FACT])
+    commit(spark, ledger.manifest, replace={FACT: write_years(ledger[FACT], ledger.manifest)})
+
+
 def merge_transactions(spark: SparkSession, home: str, delivery: DataFrame) -> DataFrame:
     """Merge ``delivery`` into the fact of the ledger at ``home``; return what became of each delivered key.
 
@@ -61,10 +76,7 @@ def merge_transactions(spark: SparkSession, home: str, delivery: DataFrame) -> D
         if touched:
             old = read_declared(spark, touched, TRANSACTIONS)
             rows = rows.unionByName(old.join(updated.select(*KEY), KEY, "left_anti").select(*rows.columns))
-        version = os.path.join(home, FACT, f"merge-{manifest.number:09}-{os.urandom(4).hex()}")
-        laid_out = with_year(rows).repartitionByRange("transaction_date", "id_transaction")
-        write_parquet(laid_out, version, partition_by=[PARTITION_COLUMN])
-        years = [os.path.join(version, n) for n in sorted(file_names(spark, version)) if n.startswith(PARTITION_COLUMN)]
+        years = write_years(rows, manifest)
         kept = [p for p in manifest.tables[FACT] if p not in touched]
         commit(spark, manifest, replace={FACT: kept + years})
     return judged.select(*KEY, "action")
