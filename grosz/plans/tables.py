@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grosz.functions import dates as D
+from grosz.functions.curves import curve_position
 from grosz.operators import constraints as C
 from grosz.operators import imports as I
 from grosz.operators.hashing import hashed
@@ -312,7 +313,7 @@ def partitioned_range_read(ledger: Ledger, lo="2016-01-01", hi="2016-04-30", out
     return scan_partition_range(ledger.spark, out_dir, lo, hi)
 
 
-def write_clustered(df: DataFrame, keys: list[str], out_dir: str, rows_per_file: int = 1 << 20) -> None:
+def write_clustered(df: DataFrame, keys: list[str | Column], out_dir: str, rows_per_file: int = 1 << 20) -> None:
     """Lay rows out range-partitioned and sorted by ``keys`` so lookups skip data.
 
     Each task's output is sorted, and files are cut every ``rows_per_file``
@@ -334,6 +335,20 @@ def write_clustered_transactions(
     return read_back(ledger.spark, out_dir, TRANSACTIONS)
 
 
+def write_interleaved_transactions(
+    ledger: Ledger, out_dir: str | None = None, rows_per_file: int = 1 << 20
+) -> DataFrame:
+    """Store the fact so that a lookup by date alone, or by category alone, skips most of it; read it back unchanged.
+
+    The clustered copy serves lookups by category only within a date range.  Here rows lie along a curve through
+    both columns, which narrows both in every file and row group.
+    """
+    out_dir = out_dir or fresh_dir(ledger.spark, "interleaved")
+    position = curve_position(ledger[FACT], ["transaction_date", "id_trans_cat"])
+    write_clustered(ledger[FACT], [position, "transaction_date", "id_transaction"], out_dir, rows_per_file)
+    return read_back(ledger.spark, out_dir, TRANSACTIONS)
+
+
 # --- snapshots ------------------------------------------------------------------------------------
 
 
@@ -607,6 +622,7 @@ FROM ok, m
 
 SCAN_LEDGER_TABLE_SQL = "SELECT * FROM ledger_transactions"
 DEDUPE_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM ledger_transactions"
+WRITE_INTERLEAVED_TRANSACTIONS_SQL = "SELECT * FROM ledger_transactions"
 WRITE_CLUSTERED_TRANSACTIONS_SQL = "SELECT * FROM ledger_transactions"
 WRITE_LEDGER_TABLE_SQL = "SELECT * FROM transaction_category"
 
