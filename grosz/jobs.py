@@ -266,6 +266,10 @@ def write_clustered_transactions(spark: SparkSession, base: str) -> DataFrame:
     return T.write_clustered_transactions(_ledger(spark, base))
 
 
+def write_interleaved_transactions(spark: SparkSession, base: str) -> DataFrame:
+    return T.write_interleaved_transactions(_ledger(spark, base))
+
+
 def materialize_owner_statement(spark: SparkSession, base: str) -> DataFrame:
     return T.materialize_owner_statement(_ledger(spark, base))
 
@@ -353,6 +357,10 @@ def spend_against_budget(spark: SparkSession, base: str) -> DataFrame:
     return PL.spend_against_budget(_ledger(spark, base), spark.read.parquet(table_path(base, "budgets")))
 
 
+def compare_spend_with_peers(spark: SparkSession, base: str) -> DataFrame:
+    return PL.compare_spend_with_peers(_ledger(spark, base))
+
+
 def monthly_totals_as_loaded(spark: SparkSession, base: str) -> DataFrame:
     return PL.monthly_totals_as_loaded(_ledger(spark, base))
 

@@ -51,6 +51,19 @@ def assign_serial_ids(df: DataFrame, order_by: list[str], start: int | DataFrame
     ).drop("_part", "_pos", "_before", "_start")
 
 
+def rank_within(df: DataFrame, group: list[str], order_by: list[str], rank_col: str = "rank") -> DataFrame:
+    """Number the rows of each group from 1 in ``order_by`` order, which is total within a group.
+
+    A group may be of any size: its rows are numbered by all tasks that hold them.
+    """
+    numbered = assign_serial_ids(df, [*group, *order_by], 0, "_number")
+    firsts = numbered.groupBy(*group).agg(F.min("_number").alias("_first"))
+    keys = {c: F.col(c).alias(f"_{c}") for c in group}
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group]
+    ranked = numbered.join(firsts.select(*keys.values(), "_first"), same)
+    return ranked.withColumn(rank_col, F.col("_number") - F.col("_first") + 1).select(*df.columns, rank_col)
+
+
 def largest_positive_key(df: DataFrame, key: str) -> DataFrame:
     """One row, one column ``start``: the largest positive ``key``, or 0 if none."""
     return df.agg(F.coalesce(F.max(F.when(F.col(key) > 0, F.col(key))), F.lit(0)).cast("bigint").alias("start"))

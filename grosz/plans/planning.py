@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grosz.operators import joins as J
+from grosz.operators.serial import rank_within
 from grosz.plans.reports import EXPENSE_TYPE
 from grosz.schema import FACT
 from grosz.sources.storage import checkpointed
@@ -166,3 +167,61 @@ def forecast_errors(forecasts: DataFrame, largest: int = 10_000) -> DataFrame:
     """
     error = lambda c: F.avg(F.least(F.abs(F.col(c) - F.col("actual_value")).cast("double"), F.lit(float(largest))))
     return forecasts.where("actual_value IS NOT NULL").agg(error("forecast_value").alias("forecast"), error("previous_value").alias("previous_month"))
+
+
+COMPARE_SPEND_WITH_PEERS_SQL = f"""
+WITH s AS (
+  SELECT b.id_ba_own, c.category_name, CAST(year(t.transaction_date) AS INTEGER) AS transaction_year,
+         CAST(SUM(t.transaction_value) AS DECIMAL(19,2)) AS spent_value
+  FROM ledger_transactions t JOIN transaction_category c USING (id_trans_cat)
+  JOIN transaction_type y USING (id_trans_type) JOIN transaction_bank_accounts b USING (id_trans_ba)
+  WHERE y.transaction_type_name = '{EXPENSE_TYPE}' AND t.transaction_value IS NOT NULL
+    AND t.transaction_date IS NOT NULL AND b.id_ba_own IS NOT NULL
+  GROUP BY ALL
+), g AS (
+  SELECT category_name, transaction_year, COUNT(*) AS peers, list(spent_value ORDER BY spent_value) AS sums
+  FROM s GROUP BY ALL
+)
+SELECT id_ba_own, category_name, transaction_year, spent_value, peers, sums[(peers + 1) // 2] AS usual_value,
+       100.0::DOUBLE * len(list_filter(sums, lambda x: x > spent_value)) / nullif(peers - 1, 0) AS spent_less_pct
+FROM s JOIN g USING (category_name, transaction_year)
+"""
+
+
+def compare_spend_with_peers(ledger) -> DataFrame:
+    """Each owner's yearly spending per category beside that of all owners who spent in it that year.
+
+    Spending is signed as stored, so a lower sum means more spent.
+    ``usual_value`` is the middle one of the ``peers``' sums, and
+    ``spent_less_pct`` the share of the other owners who spent less.  Sums are
+    ranked by all tasks together, as one category and year can have any number
+    of owners.
+    """
+    group = ["category_name", "transaction_year"]
+    types = J.type_names(ledger).where(F.col("transaction_type_name") == EXPENSE_TYPE)
+    accounts = ledger["transaction_bank_accounts"].where("id_ba_own IS NOT NULL").select("id_trans_ba", "id_ba_own")
+    facts = ledger[FACT].where("transaction_value IS NOT NULL AND transaction_date IS NOT NULL")
+    facts = J.join_dimension(J.join_dimension(facts, types, "id_trans_type"), accounts, "id_trans_ba")
+    year = F.year("transaction_date").alias("transaction_year")
+    by_key = facts.groupBy("id_ba_own", "id_trans_cat", year).agg(F.sum("transaction_value").alias("value"))
+    named = J.join_dimension(by_key, J.category_names(ledger), "id_trans_cat")
+    spent = named.groupBy("id_ba_own", *group).agg(F.sum("value").cast("decimal(19,2)").alias("spent_value"))
+
+    ranked = checkpointed(rank_within(spent, group, ["spent_value", "id_ba_own"]))
+    peers = ranked.groupBy(*group).agg(F.count(F.lit(1)).alias("peers"))
+    middle = ranked.join(F.broadcast(peers), group).where("rank = (peers + 1) div 2")
+    usual = middle.select(*group, "peers", F.col("spent_value").alias("usual_value"))  # a row per category and year
+    not_above = ranked.groupBy(*group, "spent_value").agg(F.max("rank").alias("not_above"))
+    others = F.col("peers") - 1
+    return (
+        ranked.join(not_above, [*group, "spent_value"])
+        .join(F.broadcast(usual), group)
+        .select(
+            "id_ba_own",
+            *group,
+            "spent_value",
+            "peers",
+            "usual_value",
+            F.when(others > 0, (F.col("peers") - F.col("not_above")) * F.lit(100.0) / others).alias("spent_less_pct"),
+        )
+    )
