@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grosz.plans import erasing as E
 from grosz.plans import families as FA
 from grosz.plans import households as H
 from grosz.plans import load_profiles as LP
@@ -270,6 +271,10 @@ def write_interleaved_transactions(spark: SparkSession, base: str) -> DataFrame:
     return T.write_interleaved_transactions(_ledger(spark, base))
 
 
+def erase_departed_users(spark: SparkSession, base: str) -> DataFrame:
+    return E.erase_departed_users(spark, _home(spark, base))
+
+
 def materialize_owner_statement(spark: SparkSession, base: str) -> DataFrame:
     return T.materialize_owner_statement(_ledger(spark, base))
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,13 +81,18 @@ def write_part(df: DataFrame, home: str, table: str) -> str:
 
 
 def commit(
-    spark: SparkSession, before: Manifest, append: dict[str, str] | None = None, replace: dict[str, list[str]] | None = None
+    spark: SparkSession,
+    before: Manifest,
+    append: dict[str, str] | None = None,
+    replace: dict[str, list[str]] | None = None,
+    drop: Collection[str] = (),
 ) -> Manifest:
     """Name new folders in one step: those in ``append`` join their tables, those in ``replace`` become them.
 
-    ``before`` is the manifest that the change was made from.  If there is a newer one, this fails.
+    Tables in ``drop`` leave the ledger; their folders stay.  ``before`` is the manifest that the change was made from.
+    If there is a newer one, this fails.
     """
-    tables = before.tables | (replace or {})
+    tables = {t: paths for t, paths in before.tables.items() if t not in drop} | (replace or {})
     for table, path in (append or {}).items():
         tables[table] = [*tables.get(table, []), path]
     return _publish(spark, Manifest(before.home, before.number + 1, tables))

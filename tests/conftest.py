@@ -48,7 +48,7 @@ def scratch():
 
 def duck_over(base: str):
     con = duckdb.connect()
-    for t in ALL_TABLES:
+    for t in (*ALL_TABLES, "budgets", "dimension_inserts"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{base}/{t}.parquet'")
     return con
 
