@@ -26,6 +26,7 @@ from grosz.schema import LEDGER_V2
 from grosz.sources.manifest import adopt
 from grosz.sources.storage import fresh_dir
 from grosz.sources.tables import load_ledger, table_path
+from grosz.streaming import alerts as SA
 from grosz.streaming import imports as SI
 from grosz.streaming import totals as ST
 
@@ -328,6 +329,12 @@ def stream_monthly_account_totals(spark: SparkSession, base: str) -> DataFrame:
     return ST.stream_monthly_account_totals(spark, _stream_source(base, "ledger_transactions"), fresh_dir(spark, "stream_month"))
 
 
+def stream_budget_alerts(spark: SparkSession, base: str) -> DataFrame:
+    accounts, budgets = _ledger(spark, base)["transaction_bank_accounts"], spark.read.parquet(table_path(base, "budgets"))
+    source = _stream_source(base, "ledger_transactions")
+    return SA.stream_budget_alerts(spark, source, accounts, budgets, fresh_dir(spark, "stream_alerts"))
+
+
 def stream_transaction_imports(spark: SparkSession, base: str) -> DataFrame:
     return SI.stream_transaction_imports(
         _ledger(spark, _home(spark, base)), _stream_source(base, "transaction_imports"), fresh_dir(spark, "stream_imports")

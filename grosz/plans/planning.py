@@ -30,6 +30,13 @@ FROM (SELECT * FROM p WHERE planned_value IS NOT NULL) FULL JOIN a USING (id_ba_
 """
 
 
+def current_plans(budgets: DataFrame) -> DataFrame:
+    """The plan in force for each owner, category and ``month`` (its first day), without withdrawn ones."""
+    plans = budgets.groupBy("id_ba_own", "id_trans_cat", F.trunc("budget_month", "month").alias("month"))
+    latest = F.max_by(F.struct("planned_value"), F.struct("insert_date", "id_budget"))["planned_value"]
+    return plans.agg(latest.alias("planned_value")).where("planned_value IS NOT NULL")
+
+
 def spend_against_budget(ledger, budgets: DataFrame) -> DataFrame:
     """Each owner's monthly total per category beside the plan for it.
 
@@ -40,10 +47,7 @@ def spend_against_budget(ledger, budgets: DataFrame) -> DataFrame:
     """
     keys = ["id_ba_own", "id_trans_cat", "month"]
     month = lambda day: F.trunc(day, "month").alias("month")
-    revision = F.struct("insert_date", "id_budget")
-    plans = budgets.groupBy("id_ba_own", "id_trans_cat", month("budget_month"))
-    plans = plans.agg(F.max_by(F.struct("planned_value"), revision)["planned_value"].alias("planned_value"))
-    plans = plans.where(F.col("planned_value").isNotNull())
+    plans = current_plans(budgets)
 
     accounts = ledger["transaction_bank_accounts"].where("id_ba_own IS NOT NULL").select("id_trans_ba", "id_ba_own")
     facts = ledger[FACT].where("transaction_date IS NOT NULL AND id_trans_cat IS NOT NULL")
