@@ -15,7 +15,6 @@ from grosz.plans import planning
 @pytest.mark.parametrize("name", ["spend_against_budget", "monthly_totals_as_loaded", "unusual_amounts"])
 def test_reports_equal_their_sql(spark, small, name):
     con = duck_over(small)
-    con.execute(f"CREATE VIEW budgets AS SELECT * FROM '{small}/budgets.parquet'")
     expected = con.execute(getattr(planning, f"{name.upper()}_SQL")).fetchall()
     assert expected and same_rows([tuple(r) for r in getattr(jobs, name)(spark, small).collect()], expected)
 
