@@ -1,6 +1,5 @@
 """Ids of made-up new transactions, looked for in a small ledger stored by year."""
 
-import datetime as dt
 import os
 
 import pytest
