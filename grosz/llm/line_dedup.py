@@ -4,8 +4,10 @@ Two lines are alike when at most two edits (inserted, deleted or replaced
 characters) turn one into the other.  Every line is cut into three segments:
 two edits leave one of them intact, near its old place.  An index holds the
 segments by line length; each line looks up the substrings that could be a
-segment of a line as long as itself or up to two characters shorter.  Lines
-that meet are verified by a banded, bit-parallel edit distance.
+segment of a line as long as itself or up to two characters shorter.  Segments
+of short lines would be shared by lines that have nothing else in common; short
+lines meet instead where leaving out up to two characters of each gives the same
+text.  Lines that meet are verified by a banded, bit-parallel edit distance.
 
 Equal lines are one class from the start, and only classes are joined.  Texts
 are not shuffled before the verification, only hashes of segments.
@@ -40,7 +42,8 @@ def _with_keys(lines: DataFrame, edits: int) -> DataFrame:
 
     The latter are hashes of those substrings that may be a segment of a line
     as long as this one or up to ``edits`` characters shorter.  Both are empty
-    where segments would be shorter than ``MIN_SEGMENT``.
+    where segments would be shorter than ``MIN_SEGMENT``.  ``brief`` is the line
+    itself if it may be close to one of those, for :func:`_brief_keys`.
     """
     lines = lines.withColumn("_size", F.length("line"))
     indexed, probed = [], []
@@ -57,7 +60,25 @@ def _with_keys(lines: DataFrame, edits: int) -> DataFrame:
                     indexed.append(probed[-1])
     lines = lines.withColumns({"indexed": F.array(*indexed), "probed": F.array(*probed)})
     short, none = F.col("_size") < MIN_SEGMENT * (edits + 1), F.array().cast("array<bigint>")
-    return lines.withColumns({name: F.when(short, none).otherwise(F.col(name)) for name in ("indexed", "probed")})
+    lines = lines.withColumns({name: F.when(short, none).otherwise(F.col(name)) for name in ("indexed", "probed")})
+    return lines.withColumn("brief", F.when(F.col("_size") < MIN_SEGMENT * (edits + 1) + edits, F.col("line")))
+
+
+def _brief_keys(edits: int) -> Column:
+    """Hashes of what is left of ``brief`` without any 0 to ``edits`` of its characters; none where it is NULL.
+
+    Two lines within the edits have one of these in common.
+    """
+
+    def one_less(text: Column) -> Column:
+        places = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+        return F.transform(places, lambda at: F.concat(F.substring(text, F.lit(1), at - 1), F.substring(text, at + 1, F.length(text))))
+
+    left = [F.array("brief")]
+    for _ in range(edits):
+        left.append(F.array_distinct(F.flatten(F.transform(left[-1], one_less))))
+    keys = F.transform(F.array_distinct(F.concat(*left)), lambda text: F.xxhash64(text))
+    return F.when(F.col("brief").isNotNull(), keys).otherwise(F.array().cast("array<bigint>"))
 
 
 def within_edits(a: str, b: str, edits: int = MAX_EDITS) -> Column:
@@ -128,8 +149,11 @@ def _alike(one: str, other: str, edits: int) -> Column:
 
 def _links(classes: DataFrame, documents: DataFrame, edits: int) -> DataFrame:
     """All pairs of different lines (``a``, ``b``) within the edits, and which of them comes ``later``."""
-    index = classes.select("line_id", F.explode("indexed").alias("key"))
-    probes = classes.select(F.col("line_id").alias("x"), F.explode("probed").alias("key"))
+    # Lines that are in the index by their segments need only look up the shorter ones that are not.
+    by_segment = F.size("indexed") > 0
+    indexed = F.when(by_segment, F.col("indexed")).otherwise(_brief_keys(edits))
+    index = classes.select("line_id", F.explode(indexed).alias("key"))
+    probes = classes.select(F.col("line_id").alias("x"), F.explode(F.concat("probed", _brief_keys(edits))).alias("key"))
     buckets = index.groupBy("key").agg(F.min("line_id").alias("y"), F.count("*").alias("n"))
     met = stored(probes.join(buckets, "key").where("x != y OR n > 1"), "line_dedup")
 
@@ -143,7 +167,8 @@ def _links(classes: DataFrame, documents: DataFrame, edits: int) -> DataFrame:
     lookups = stored(met.select("key", F.col("x").alias("line_id")).join(known, "line_id"), "line_dedup")
     entries = stored(only(index, keys, "key").join(known, "line_id"), "line_dedup")
     # Lines of one length look each other up; one of the two directions is enough.
-    pairs = lookups.alias("x").join(entries.alias("y"), "key").where("x.size > y.size OR x.line_id < y.line_id")
+    one_way = "x.size > y.size OR x.size = y.size AND x.line_id < y.line_id"
+    pairs = lookups.alias("x").join(entries.alias("y"), "key").where(one_way)
     pairs = pairs.where(_alike("x.parities", "y.parities", edits))
     pairs = stored(pairs.select(F.col("x.line_id").alias("a"), F.col("y.line_id").alias("b")).distinct(), "line_dedup")
 
@@ -166,13 +191,12 @@ def repeated_lines(documents: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     first document with exactly this line), ``links`` (how many different lines
     are within ``edits`` edits), ``component_id`` (the smallest ``line_id`` that
     can be reached over links) and ``repeated`` (an equal line, or one within
-    the edits, came before).  Lines too short for segments of ``MIN_SEGMENT``
-    characters have no links.  Rows that are equal in id and text count as one
+    the edits, came before).  Rows that are equal in id and text count as one
     document.
     """
     lines = _lines(documents)
     place = F.struct("doc_id", "row", "at")
-    first = F.min(F.struct(place.alias("first"), "indexed", "probed")).alias("a")
+    first = F.min(F.struct(place.alias("first"), "indexed", "probed", "brief")).alias("a")
     classes = stored(_with_keys(lines, edits).groupBy("line_id").agg(first).select("line_id", "a.*"), "line_dedup")
 
     links = _links(classes, documents, edits)

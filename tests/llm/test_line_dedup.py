@@ -43,7 +43,7 @@ def test_repeats_equal_a_comparison_of_all_lines(spark):
     lines = [(k, at, line) for k, t in docs for at, line in enumerate((t or "").split("\n")) if line]
     expected = {}
     for n, (k, at, line) in enumerate(lines):
-        near = (abs(len(line) - len(x)) <= 2 and (x == line or 14 < len(x) < 99 and distance(x, line) <= 2) for *_, x in lines[:n])
+        near = (abs(len(line) - len(x)) <= 2 and (x == line or len(x) < 99 and distance(x, line) <= 2) for *_, x in lines[:n])
         expected[k, at] = any(near)
     expected[904, 0] = True
     got = repeated_lines(spark.createDataFrame(docs, SCHEMA)).collect()
@@ -72,6 +72,15 @@ def test_all_links_of_a_family_are_counted(spark):
     assert got[9]["component_id"] == got[9]["line_id"] != got[0]["component_id"]
 
 
+def test_short_lines_are_linked(spark):
+    rng = random.Random(7)
+    texts = {"".join(rng.choices("abż ", k=rng.randint(1, 18))) for _ in range(150)}
+    texts |= {edited(rng, t, rng.randint(1, 3)) for t in texts}
+    docs = [(k, t) for k, t in enumerate(sorted(texts)) if t]
+    got = {r["doc_id"]: r["links"] for r in repeated_lines(spark.createDataFrame(docs, SCHEMA)).collect()}
+    assert got == {k: sum(0 < distance(t, x) <= 2 for _, x in docs) for k, t in docs}
+
+
 def test_dropping_lines(spark):
     line, other = "one two three four five six", "and now for something else"
     rows = [
