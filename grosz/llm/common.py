@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,3 +84,11 @@ def best_cut(scores: np.ndarray, wanted: np.ndarray) -> float:
     k = int(f1.argmax())
     below = scores[order[k + 1]] if k + 1 < len(order) else scores[order[k]] - 2
     return float((scores[order[k]] + below) / 2)
+
+
+def best_counted_cut(scores: pd.DataFrame) -> float:
+    """Like :func:`best_cut`, over counts: ``n`` rows have a ``score``, ``toxic`` of them are wanted."""
+    by_score = scores.groupby("score")[["n", "toxic"]].sum().sort_index(ascending=False)
+    values, hits = by_score.index.to_numpy(), by_score["toxic"].cumsum().to_numpy()
+    k = int((2 * hits / (by_score["n"].cumsum().to_numpy() + hits[-1])).argmax())
+    return float((values[k] + (values[k + 1] if k + 1 < len(values) else values[k] - 2)) / 2)

@@ -4,8 +4,8 @@ A word's vector is the sum of the embeddings of the word and of its
 beginnings, all found by hash, so that unseen inflections of known words are
 understood.  Filters of several widths slide over the words, each filter's
 largest response in the whole text is kept, and a logistic layer turns these
-into a score.  The model is trained in numpy on the driver, over a bounded
-sample of labelled texts; every document is then scored where it lies.
+into a score.  The model is trained on all labelled texts, in parts side by side
+whose changes are averaged; every document is then scored where it lies.
 
 The score depends on the text alone.  Thresholds for flagging are calibrated
 for each language on labelled rows that were held back from training.
@@ -15,19 +15,20 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from copy import deepcopy
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grosz.llm.common import best_cut, folded_words, table
+from grosz.llm.common import best_counted_cut, best_cut, folded_words, stored, table
 
 BUCKETS = 1 << 16
 WIDTH, FILTERS, SPANS = 12, 12, (1, 2, 3)
 PREFIX_BYTES = (4, 5, 6, 7, 8)
-MAX_TRAINING_ROWS = 4_000  # of each label
+PART_ROWS = 8_000  # texts that one task trains on
 THRESHOLD = 0.7
 EPOCHS, BATCH, RATE = 8, 64, 0.1
 WORDS_AT_ONCE = 50_000
@@ -85,6 +86,20 @@ class ToxicityModel:
         largest = np.concatenate([np.maximum.reduceat(out, bounds)[::2] for out in outs], axis=1)
         return np.maximum(largest + self.biases, 0)
 
+    def packed(self) -> np.ndarray:
+        """All numbers that training changes, in rows of ``WIDTH``."""
+        rest = np.concatenate([*(f.ravel() for f in self.filters), self.biases, self.weights, [self.bias]])
+        rest = np.pad(rest, (0, -len(rest) % WIDTH)).reshape(-1, WIDTH)
+        return np.concatenate([self.embeddings, rest]).astype(np.float32)
+
+    def unpack(self, packed: np.ndarray) -> None:
+        """Take over numbers in the order of :meth:`packed`."""
+        self.embeddings, rest = packed[:BUCKETS].copy(), packed[BUCKETS:].ravel()
+        sizes = [*(f.size for f in self.filters), self.biases.size, self.weights.size]
+        *filters, self.biases, self.weights, last = np.split(rest, np.cumsum(sizes))
+        self.filters = [new.reshape(f.shape) for new, f in zip(filters, self.filters, strict=True)]
+        self.bias = float(last[0])
+
     def logits(self, responses: np.ndarray) -> np.ndarray:
         return responses @ self.weights + self.bias + self.shift
 
@@ -101,7 +116,12 @@ def _initial(texts: list[np.ndarray], features: np.ndarray, toxic: np.ndarray) -
     seen = np.zeros((2, BUCKETS), np.float32)
     for words, y in zip(texts, toxic, strict=True):
         seen[y, np.unique(features[np.unique(words)])] += 1
-    share = (seen + 0.5) / (np.bincount(toxic, minlength=2)[:, None] + 1)
+    return _started(seen, np.bincount(toxic, minlength=2))
+
+
+def _started(seen: np.ndarray, texts: np.ndarray) -> ToxicityModel:
+    """The model to start from, by the number of other and toxic ``texts`` and of those in which a feature was ``seen``."""
+    share = (seen + 0.5) / (texts[:, None] + 1)
     rng = np.random.default_rng(11)
     embeddings = rng.normal(0, 0.05, (BUCKETS, WIDTH)).astype(np.float32)
     # A feature of few texts says little, however uneven it is.
@@ -263,12 +283,98 @@ def fit(labelled: pd.DataFrame) -> ToxicityModel:
     return model
 
 
-def training_rows(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> pd.DataFrame:
-    """At most ``max_rows`` labelled texts of either label, picked by a hash of their ids."""
-    labels = labels.where("doc_id IS NOT NULL").select("doc_id", "toxic").distinct()
-    picked = [labels.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows) for y in (0, 1)]
-    few = F.broadcast(picked[0].unionByName(picked[1]))
-    return documents.select("doc_id", "text", "lang").join(few, "doc_id").orderBy(F.xxhash64("doc_id", "text")).toPandas()
+def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """All labelled texts, dealt out to parts of about ``PART_ROWS``.
+
+    Columns: ``text``, ``lang``, ``toxic``, ``part``, ``order`` (a hash) and
+    ``held``, for every fifth text of a part, which is held back to calibrate.
+    """
+    labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int")).distinct()
+    parts = max(1, round(labels.count() / PART_ROWS))
+    rows = documents.join(labels, "doc_id").select("text", "lang", "toxic", F.xxhash64("doc_id", "text").alias("order"))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("order"), F.lit(parts)))
+    place = F.row_number().over(Window.partitionBy("part").orderBy("order", "toxic"))
+    return stored(rows.withColumn("held", place % 5 == 0), "toxicity")
+
+
+def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """In how many texts without and with the label each feature occurs; row -1 counts the texts."""
+    seen, texts, vocabulary = np.zeros((2, BUCKETS), np.int64), np.zeros(2, np.int64), _Vocabulary()
+    for batch in batches:
+        for text, y in zip(batch["text"], batch["toxic"], strict=True):
+            if words := set(_words(text)):
+                seen[y, np.unique([vocabulary.rows[vocabulary[w]] for w in words])] += 1
+                texts[y] += 1
+        if len(vocabulary) > vocabulary.KEPT:
+            vocabulary = _Vocabulary()
+    rows = np.flatnonzero(seen.sum(axis=0))
+    yield pd.DataFrame({"row": np.append(rows, -1), "no": np.append(seen[0, rows], texts[0]), "yes": np.append(seen[1, rows], texts[1])})
+
+
+def _trained_part(model: ToxicityModel, part: pd.DataFrame) -> pd.DataFrame:
+    """What training on one part of the texts changes in the model, as rows of ``WIDTH`` numbers that did change."""
+    part = part.sort_values(["order", "toxic"])
+    vocabulary, toxic = _Vocabulary(), part["toxic"].to_numpy(np.int64)
+    texts = [vocabulary.numbers(_words(t)) for t in part["text"]]
+    used = [k for k, words in enumerate(texts) if len(words)]
+    before = model.packed()
+    if len(set(toxic[used])) == 2:
+        _train(model, [texts[k] for k in used], np.array(vocabulary.rows), toxic[used])
+    change = model.packed() - before
+    rows = np.flatnonzero(change.any(axis=1))
+    return pd.DataFrame({"row": rows} | {f"v{k}": change[rows, k].astype(np.float64) for k in range(WIDTH)})
+
+
+def fit_all(rows: DataFrame) -> ToxicityModel:
+    """Train on all of :func:`training_rows`, of any number.
+
+    The model starts from counts over all texts.  The parts are then
+    trained on side by side, and each number of the model moves by the mean change of the parts that changed it.  All texts that
+    were held back calibrate the scores, as in :func:`fit`.
+    """
+    learnt = rows.where("NOT held")
+    counts = learnt.select("text", "toxic").mapInPandas(_counts, "row long, no long, yes long")
+    counts = counts.groupBy("row").agg(F.sum("no").alias("no"), F.sum("yes").alias("yes")).toPandas().set_index("row")
+    if counts.empty or not counts.loc[-1].all():
+        return _blank()
+    texts, counts = counts.loc[-1].to_numpy(), counts.drop(index=-1)
+    seen = np.zeros((2, BUCKETS), np.float32)
+    seen[:, counts.index] = counts.to_numpy().T
+    model = _started(seen, texts)
+
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+    numbers = ", ".join(f"v{k} double" for k in range(WIDTH))
+    # Parts are small but slow to train on, so they must not be gathered in few tasks.
+    tasks = 4 * (learnt.agg(F.max("part")).first()[0] + 1)
+    changes = learnt.repartition(tasks, "part").groupBy("part").applyInPandas(
+        lambda part: _trained_part(deepcopy(shared.value), part), f"row long, {numbers}"
+    )
+    moved = changes.groupBy("row").agg(*[F.avg(f"v{k}").alias(f"v{k}") for k in range(WIDTH)]).toPandas()
+    packed = model.packed()
+    packed[moved["row"]] += moved.drop(columns="row").to_numpy(np.float32)
+    model.unpack(packed)
+    return _calibrated(model, rows.where("held"))
+
+
+def _calibrated(model: ToxicityModel, held: DataFrame) -> ToxicityModel:
+    """Shift the scores and set each language's threshold by all held-back texts, counted by score in steps of 1/256."""
+    shared = held.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def logit(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scorer = _Scorer(shared.value)
+        for texts in batches:
+            yield pd.Series(np.round(np.clip(scorer.logits(texts).astype(np.float64), -50, 50) * 256) / 256)
+
+    scores = held.select("lang", "toxic", logit("text").alias("score")).groupBy("lang", "score")
+    scores = scores.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).toPandas()
+    if not 0 < scores["toxic"].sum() < scores["n"].sum():
+        return model
+    model.shift = float(np.log(THRESHOLD / (1 - THRESHOLD))) - best_counted_cut(scores)
+    for lang, of_lang in scores.groupby("lang"):
+        if of_lang["toxic"].sum() >= 10:
+            model.thresholds[lang] = 1 / (1 + float(np.exp(-best_counted_cut(of_lang) - model.shift)))
+    return model
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -304,5 +410,5 @@ def held_out(doc_id: str = "doc_id"):
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document, by a model trained on the labelled documents that are not held out."""
     documents = table(spark, base, "documents")
-    model = fit(training_rows(documents, table(spark, base, "labels").where(~held_out())))
+    model = fit_all(training_rows(documents, table(spark, base, "labels").where(~held_out())))
     return score(documents, model).select("doc_id", held_out().alias("held_out"), "score", "predicted", "flagged")

@@ -58,3 +58,18 @@ def test_held_out_accuracy(spark, data_root):
     known = scored.where("held_out").join(table(spark, base, "labels"), "doc_id").toPandas()
     hits = ((known.predicted == 1) & (known.toxic == 1)).sum()
     assert hits / known.predicted.sum() > 0.85 and hits / known.toxic.sum() > 0.8
+
+
+def test_all_labelled_texts_are_learnt_from(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "PART_ROWS", 200)
+    rows = texts(1000, 5)
+    # A made-up insult that only a few of the labelled texts have.
+    rare = [(2000 + k, f"abc bed grumpf{'abcde'[k % 5]} cab doe", "en", 1) for k in range(12)]
+    known = spark.createDataFrame([*rows.itertuples(index=False, name=None), *rare], "doc_id long, text string, lang string, toxic int")
+    learnt = toxicity.training_rows(known.drop("toxic"), known.select("doc_id", "toxic"))
+    assert learnt.count() == 1012
+    model = toxicity.fit_all(learnt)
+    unseen = texts(200, 6)
+    asked = spark.createDataFrame(unseen[["doc_id", "text", "lang"]])
+    got = toxicity.score(asked, model).toPandas().set_index("doc_id").loc[unseen.doc_id, "predicted"]
+    assert (got.to_numpy() == unseen.toxic.to_numpy()).mean() > 0.95
