@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grosz.llm.common import best_counted_cut, best_cut, folded_words, stored, table
+from grosz.llm.common import MAX_BROADCAST_KEYS, best_counted_cut, best_cut, folded_words, stored, table
 
 BUCKETS = 1 << 16
 WIDTH, FILTERS, SPANS = 12, 12, (1, 2, 3)
@@ -283,6 +283,11 @@ def fit(labelled: pd.DataFrame) -> ToxicityModel:
     return model
 
 
+def _labelled(documents: DataFrame, labels: DataFrame, n: int) -> DataFrame:
+    """The documents that have one of the ``n`` labels.  Up to a million labels go to the texts, which then stay where they lie."""
+    return documents.join(F.broadcast(labels) if n <= MAX_BROADCAST_KEYS else labels, "doc_id")
+
+
 def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """All labelled texts, dealt out to parts of about ``PART_ROWS``.
 
@@ -290,8 +295,9 @@ def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
     ``held``, for every fifth text of a part, which is held back to calibrate.
     """
     labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int")).distinct()
-    parts = max(1, round(labels.count() / PART_ROWS))
-    rows = documents.join(labels, "doc_id").select("text", "lang", "toxic", F.xxhash64("doc_id", "text").alias("order"))
+    n = labels.count()
+    parts = max(1, round(n / PART_ROWS))
+    rows = _labelled(documents, labels, n).select("text", "lang", "toxic", F.xxhash64("doc_id", "text").alias("order"))
     rows = rows.withColumn("part", F.pmod(F.xxhash64("order"), F.lit(parts)))
     place = F.row_number().over(Window.partitionBy("part").orderBy("order", "toxic"))
     return stored(rows.withColumn("held", place % 5 == 0), "toxicity")
@@ -344,9 +350,9 @@ def fit_all(rows: DataFrame) -> ToxicityModel:
 
     shared = rows.sparkSession.sparkContext.broadcast(model)
     numbers = ", ".join(f"v{k} double" for k in range(WIDTH))
-    # Parts are small but slow to train on, so they must not be gathered in few tasks.
-    tasks = 4 * (learnt.agg(F.max("part")).first()[0] + 1)
-    changes = learnt.repartition(tasks, "part").groupBy("part").applyInPandas(
+    # Parts are small but slow to train on.  Ranges narrower than a part give each a task of its own; hashes would not.
+    ranges = 4 * (learnt.agg(F.max("part")).first()[0] + 1)
+    changes = learnt.repartitionByRange(ranges, "part").groupBy("part").applyInPandas(
         lambda part: _trained_part(deepcopy(shared.value), part), f"row long, {numbers}"
     )
     moved = changes.groupBy("row").agg(*[F.avg(f"v{k}").alias(f"v{k}") for k in range(WIDTH)]).toPandas()

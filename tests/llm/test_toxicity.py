@@ -73,3 +73,19 @@ def test_all_labelled_texts_are_learnt_from(spark, monkeypatch):
     asked = spark.createDataFrame(unseen[["doc_id", "text", "lang"]])
     got = toxicity.score(asked, model).toPandas().set_index("doc_id").loc[unseen.doc_id, "predicted"]
     assert (got.to_numpy() == unseen.toxic.to_numpy()).mean() > 0.95
+
+
+def test_texts_are_not_shuffled_to_meet_few_labels(spark, monkeypatch):
+    documents = spark.range(50).selectExpr("id doc_id", "'some text' text", "'en' lang")
+    labels = spark.range(20).selectExpr("id doc_id", "1 toxic")
+    joins = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    known = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the labels' files were large
+    try:
+        few = toxicity._labelled(documents, labels, 20)
+        assert "BroadcastHashJoin" in joins(few) and few.count() == 20
+        monkeypatch.setattr(toxicity, "MAX_BROADCAST_KEYS", 10)
+        many = toxicity._labelled(documents, labels, 20)
+        assert "SortMergeJoin" in joins(many) and many.count() == 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", known)
