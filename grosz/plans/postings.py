@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from grosz.functions.text import pattern_trigrams, trigrams
 from grosz.operators.joins import join_dimension
-from grosz.plans.search import SEARCH_COLUMNS, description_pattern_search
+from grosz.plans.search import SEARCH_COLUMNS, description_pattern_search, descriptions_by
 from grosz.schema import FACT, TRANSACTIONS
 from grosz.sources.manifest import Manifest, commit
 from grosz.sources.storage import checkpointed, fresh_dir
@@ -32,12 +32,14 @@ ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 
 def posting_lists(facts: DataFrame) -> DataFrame:
-    """The posting lists of the facts' descriptions; a list has 65,536 places at most, however common its trigram."""
-    grams = facts.where("id_transaction IS NOT NULL").select("id_transaction", F.explode(trigrams("transaction_description")).alias("trigram"))
-    place = F.col("id_transaction").bitwiseAND(F.lit((1 << RANGE_BITS) - 1)).cast("int")
-    return grams.groupBy("trigram", F.shiftright("id_transaction", RANGE_BITS).alias("id_range")).agg(
-        F.array_sort(F.collect_set(place)).alias("places")
-    )
+    """The posting lists of the facts' descriptions; a list has 65,536 places at most, however common its trigram.
+
+    The facts of a range of ids meet in one task, which makes all lists of that range.
+    """
+    texts = descriptions_by(facts.where("id_transaction IS NOT NULL"), F.shiftright("id_transaction", RANGE_BITS))
+    place = F.col("id_transaction").bitwiseAND(F.lit((1 << RANGE_BITS) - 1)).cast("int").alias("place")
+    grams = texts.select(F.explode(trigrams("transaction_description")).alias("trigram"), F.col("key").alias("id_range"), place)
+    return grams.groupBy("trigram", "id_range").agg(F.array_sort(F.collect_set("place")).alias("places"))
 
 
 def merged(lists: DataFrame) -> DataFrame:
@@ -47,9 +49,9 @@ def merged(lists: DataFrame) -> DataFrame:
 
 
 def _written(lists: DataFrame) -> str:
-    """Store lists sorted by trigram, so that a search reads few row groups."""
+    """Store each task's lists sorted by trigram, so that a search reads few row groups of each file."""
     path = fresh_dir(lists.sparkSession, POSTINGS)
-    laid_out = lists.repartitionByRange("trigram", "id_range").sortWithinPartitions("trigram", "id_range")
+    laid_out = lists.sortWithinPartitions("trigram", "id_range")
     laid_out.write.option("parquet.block.size", ROW_GROUP_BYTES).option("compression", "zstd").parquet(path)
     return path
 

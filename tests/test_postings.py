@@ -55,3 +55,11 @@ def test_many_parts_are_merged(spark, home, monkeypatch):
     lists = read_manifest(spark, home).read(spark, postings.POSTINGS, postings.POSTINGS_SCHEMA)
     assert len(read_manifest(spark, home).tables[postings.POSTINGS]) == 1
     assert [r.places for r in lists.where("trigram = 'bak'").collect()] == [[100, 101]]
+
+
+def test_descriptions_are_shuffled_and_not_their_trigrams(spark):
+    facts = spark.createDataFrame([(1, "Kasztan"), (70_000, "kasztan"), (3, "Kasztan")], "id_transaction long, transaction_description string")
+    lists = postings.posting_lists(facts)
+    plan = lists._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+    assert {(r.id_range, *r.places) for r in lists.where("trigram = 'kas'").collect()} == {(0, 1, 3), (1, 70_000 - 65_536)}
