@@ -26,6 +26,8 @@ from grosz.operators import joins as J
 from grosz.operators.windows import next_date_gap
 from grosz.schema import FACT, UNKNOWN_KEY
 
+FACTS_PER_TASK = 500_000
+
 # Default parameters: names as they are stored in the ledger.
 SHARED_ACCOUNT = "Konto wspólne - Marta i Kuba"
 SHARED_ACCOUNT_TYPE = "Konto wspólne"
@@ -134,28 +136,31 @@ GROUP BY a.id_ba_own, o.owner_name, 3, 4, c.category_name
 
 
 def owner_monthly_category_spend(ledger) -> DataFrame:
-    """Monthly total and count per owner (by id) and category name, over all the owner's accounts."""
+    """Monthly total and count per owner (by id) and category name, over all the owner's accounts.
+
+    Facts are summed by account first.  So an account meets its owner with one row
+    per month and category, however many facts it has.  The number of tasks for
+    that follows that of the facts, so a task's share of the sums does not grow.
+    """
     owners = ledger["bank_account_owner"].select("id_ba_own", "owner_name")
     accts = ledger["transaction_bank_accounts"].select("id_trans_ba", "id_ba_own")
     acct_owner = J.join_dimension(accts, owners, "id_ba_own")
     facts = _fact(ledger, "id_trans_cat", "id_trans_ba", "transaction_date", "transaction_value")
-    facts = facts.where(F.col("transaction_date").isNotNull())
+    facts = facts.where(F.col("transaction_date").isNotNull() & F.col("id_trans_ba").isNotNull())
     joined = J.join_dimension(facts, J.category_names(ledger), "id_trans_cat")
-    joined = J.join_dimension(joined, acct_owner, "id_trans_ba")
     joined = joined.withColumns(
         {
             "transaction_year": D.calendar_year("transaction_date"),
             "transaction_month": F.month("transaction_date").cast("int"),
         }
     )
-    out = A.sum_by(
-        joined,
-        ["id_ba_own", "owner_name", "transaction_year", "transaction_month", "category_name"],
-        "transaction_value",
-        "sum_of_transaction_value",
-        "transactions",
+    month = ["transaction_year", "transaction_month", "category_name"]
+    per_account = A.sum_by(joined, ["id_trans_ba", *month], "transaction_value", "account_value", "account_transactions")
+    per_account = per_account.repartition(ledger[FACT].count() // FACTS_PER_TASK + 1, "id_trans_ba")
+    return J.join_dimension(per_account, acct_owner, "id_trans_ba").groupBy("id_ba_own", "owner_name", *month).agg(
+        F.sum("account_value").cast("decimal(19,2)").alias("sum_of_transaction_value"),
+        F.sum("account_transactions").alias("transactions"),
     )
-    return out
 
 
 # --- rollups ----------------------------------------------------------------

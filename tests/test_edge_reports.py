@@ -142,6 +142,12 @@ def test_trailing_year_counts_only_the_twelve_months_before(spark):
     assert got[(2019, 12)] == (-2.5, 1, -37.5)
 
 
+def test_facts_are_summed_by_account_before_they_meet_its_owner(spark):
+    monthly = reports.owner_monthly_category_spend(edge_ledger.build(spark))
+    plan = monthly._jdf.queryExecution().analyzed().toString()
+    assert plan.index("Join") < plan.rindex("Aggregate")
+
+
 def test_resent_copies_do_not_change_a_balance(spark):
     facts = [*edge_ledger.FACTS, edge_ledger.FACTS[0], edge_ledger.FACTS[0]]
     once, twice = (reports.account_daily_balance(edge_ledger.build(spark, facts=f)) for f in (edge_ledger.FACTS, facts))
