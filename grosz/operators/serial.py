@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from grosz.sources.storage import checkpointed
 
 _LOW_BITS = 1 << 33
+RANKED_TOGETHER = 1_000_000
 
 
 def assign_serial_ids(df: DataFrame, order_by: list[str], start: int | DataFrame = 0, id_col: str = "id") -> DataFrame:
@@ -51,17 +52,24 @@ def assign_serial_ids(df: DataFrame, order_by: list[str], start: int | DataFrame
     ).drop("_part", "_pos", "_before", "_start")
 
 
-def rank_within(df: DataFrame, group: list[str], order_by: list[str], rank_col: str = "rank") -> DataFrame:
+def rank_within(
+    df: DataFrame, group: list[str], order_by: list[str], rank_col: str = "rank", block: int = RANKED_TOGETHER
+) -> DataFrame:
     """Number the rows of each group from 1 in ``order_by`` order, which is total within a group.
 
-    A group may be of any size: its rows are numbered by all tasks that hold them.
+    A group may be of any size.  All rows are numbered first, and cut into blocks of that order.  Most groups lie
+    in one block and are ranked there; the few that go on in the next are ranked from the number of their first row.
     """
     numbered = assign_serial_ids(df, [*group, *order_by], 0, "_number")
-    firsts = numbered.groupBy(*group).agg(F.min("_number").alias("_first"))
-    keys = {c: F.col(c).alias(f"_{c}") for c in group}
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group]
-    ranked = numbered.join(firsts.select(*keys.values(), "_first"), same)
-    return ranked.withColumn(rank_col, F.col("_number") - F.col("_first") + 1).select(*df.columns, rank_col)
+    names = [f"_group_{k}" for k in range(len(group))]
+    same = [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(group, names, strict=True)]
+    named = [F.col(c).alias(n) for c, n in zip(group, names, strict=True)]
+    going_on = numbered.where(F.col("_number") % block == 0).select(*named).distinct()
+    firsts = numbered.join(F.broadcast(going_on), same).groupBy(*names).agg(F.min("_number").alias("_first"))
+    in_block = Window.partitionBy(F.floor(F.col("_number") / block), *group).orderBy("_number")
+    ranked = numbered.withColumn("_rank", F.row_number().over(in_block)).join(F.broadcast(firsts), same, "left")
+    rank = F.coalesce(F.col("_number") - F.col("_first") + 1, F.col("_rank"))
+    return ranked.withColumn(rank_col, rank).select(*df.columns, rank_col)
 
 
 def largest_positive_key(df: DataFrame, key: str) -> DataFrame:

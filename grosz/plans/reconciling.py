@@ -67,7 +67,8 @@ def reconcile(lines: DataFrame, entries: DataFrame, max_delay: int = MAX_DELAY_D
     with the smallest id.  No other matching pairs more lines, as all lines
     accept equally old entries.  Rows that lack one of these columns' values
     fit nothing and must be left out.  ``status`` is ``matched``,
-    ``only_statement`` or ``only_ledger``.
+    ``only_statement`` or ``only_ledger``.  Both tables are read several times,
+    so store them first if they are costly to make.
     """
     taken = checkpointed(matched_days(lines, entries, max_delay))
     lines = rank_within(lines, [*PAYMENT, "booking_date"], ["line_id"], "_line")

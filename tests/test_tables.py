@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grosz.functions import dates as D
-from grosz.operators.serial import assign_serial_ids
+from grosz.operators.serial import assign_serial_ids, rank_within
 from grosz.plans import reports, tables
 from grosz.schema import ALL_TABLES, LEDGER_V2, TRANSACTIONS
 from grosz.sources.tables import SchemaMismatch, load_ledger, scan_catalog_table, scan_table
@@ -292,3 +292,12 @@ def test_failed_refresh_leaves_the_snapshot(spark, scratch):
     assert tables.read_snapshot(spark, target).count() == 5
     assert tables.materialize(spark.range(7), target, refresh=True).count() == 7
     assert tables.read_snapshot(spark, target).count() == 7
+
+
+def test_groups_of_any_size_are_ranked_with_few_shuffles(spark):
+    rows = [(g, k) for g, n in ((None, 25), (1, 3), (2, 47), (3, 1), (4, 10)) for k in range(n)]
+    df = spark.createDataFrame(rows[::-1], "g long, k long")
+    ranked = rank_within(df, ["g"], ["k"], block=10)
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(_w") == 1 and "SortMergeJoin" not in plan
+    assert sorted(ranked.collect(), key=str) == sorted([(g, k, k + 1) for g, k in rows], key=str)
