@@ -46,21 +46,22 @@ def contains_all_words(text_col, query: str, word: str = MARKED_WORD) -> Column:
     return F.coalesce(F.size(F.array_except(needed, toks)) == 0, F.lit(False))
 
 
+def padded_words(text_col) -> Column:
+    """A text's words in lower case, each with two spaces before and one after.
+
+    Its trigrams are then every three consecutive code points of which the last two are not both spaces.
+    """
+    c = F.col(text_col) if isinstance(text_col, str) else text_col
+    return F.concat(F.lit("  "), F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}]+", "   "), F.lit(" "))
+
+
 def trigrams(text_col) -> Column:
     """Distinct trigrams of a text, by the usual database trigram rule.
 
     Lower-case the text, split it into words, pad each word with two spaces
     before and one after, and take every run of three consecutive code points.
     """
-    padded = F.transform(words(text_col, PLAIN_WORD), lambda w: F.concat(F.lit("  "), w, F.lit(" ")))
-    grams = F.transform(
-        padded,
-        lambda p: F.transform(
-            F.sequence(F.lit(1), F.char_length(p) - 2),
-            lambda i: F.substring(p, i, 3),
-        ),
-    )
-    return F.array_distinct(F.flatten(grams))
+    return F.array_distinct(F.regexp_extract_all(padded_words(text_col), F.lit(r"(?=(.[^ ].|..[^ ]))."), 1))
 
 
 def pattern_trigrams(pattern: str) -> list[str]:

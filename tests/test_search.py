@@ -3,6 +3,7 @@
 import unicodedata
 
 import duckdb
+import pyarrow as pa
 import pytest
 import regex
 
@@ -81,3 +82,13 @@ def test_descriptions_are_shuffled_and_not_their_trigrams(spark):
     rows = table.collect()
     assert len(rows) == len(set(rows)) and {r.id_transaction for r in rows} == {1, None}
     assert [r.trigram for r in rows if r.id_transaction == 1].count("kas") == 1
+
+
+def test_texts_of_one_id_share_trigrams_across_parts(monkeypatch):
+    monkeypatch.setattr(search, "CHARACTERS_AT_ONCE", 20)
+    texts = [(None, "  abc "), (None, "  abd   𐐨 "), (None, "  abc "), (1, "  abc "), (1, "   "), (1, "  abcd   x "), (2, "  abc ")]
+    batches = [pa.RecordBatch.from_pylist([{"key": k, "padded": t} for k, t in some]) for some in (texts[:4], texts[4:])]
+    batches = [b.cast(pa.schema([("key", pa.int64()), ("padded", pa.string())])) for b in batches]
+    found = [(r["trigram"], i) for b in search._trigram_ids(iter(batches)) for r in b.to_pylist() for i in r["ids"]]
+    assert len(found) == len(set(found))
+    assert set(found) == {(g, k) for k, t in texts for g in _brute_trigrams(t)}
