@@ -135,12 +135,17 @@ GROUP BY a.id_ba_own, o.owner_name, 3, 4, c.category_name
 """
 
 
+def _tasks_for_facts(ledger) -> int:
+    """A number of tasks that grows with the facts, so that a task's share of their sums does not."""
+    return ledger[FACT].count() // FACTS_PER_TASK + 1
+
+
 def owner_monthly_category_spend(ledger) -> DataFrame:
     """Monthly total and count per owner (by id) and category name, over all the owner's accounts.
 
     Facts are summed by account first.  So an account meets its owner with one row
-    per month and category, however many facts it has.  The number of tasks for
-    that follows that of the facts, so a task's share of the sums does not grow.
+    per month and category, however many facts it has.  The number of tasks that
+    join and sum these follows that of the facts.
     """
     owners = ledger["bank_account_owner"].select("id_ba_own", "owner_name")
     accts = ledger["transaction_bank_accounts"].select("id_trans_ba", "id_ba_own")
@@ -156,8 +161,9 @@ def owner_monthly_category_spend(ledger) -> DataFrame:
     )
     month = ["transaction_year", "transaction_month", "category_name"]
     per_account = A.sum_by(joined, ["id_trans_ba", *month], "transaction_value", "account_value", "account_transactions")
-    per_account = per_account.repartition(ledger[FACT].count() // FACTS_PER_TASK + 1, "id_trans_ba")
-    return J.join_dimension(per_account, acct_owner, "id_trans_ba").groupBy("id_ba_own", "owner_name", *month).agg(
+    tasks = _tasks_for_facts(ledger)
+    owned = J.join_dimension(per_account.repartition(tasks, "id_trans_ba"), acct_owner, "id_trans_ba")
+    return owned.repartition(tasks, "id_ba_own", "owner_name", *month).groupBy("id_ba_own", "owner_name", *month).agg(
         F.sum("account_value").cast("decimal(19,2)").alias("sum_of_transaction_value"),
         F.sum("account_transactions").alias("transactions"),
     )
@@ -861,11 +867,10 @@ def owner_spend_vs_trailing_year(ledger) -> DataFrame:
     Monthly totals come first (partial aggregation), so the window holds one
     row per month of an (owner, category), at most 84 over seven years.
     """
-    monthly = owner_monthly_category_spend(ledger).drop("transactions")
+    series = ["id_ba_own", "owner_name", "category_name"]
+    monthly = owner_monthly_category_spend(ledger).drop("transactions").repartition(_tasks_for_facts(ledger), *series)
     month_index = F.col("transaction_year") * 12 + F.col("transaction_month")
-    trailing = (
-        Window.partitionBy("id_ba_own", "owner_name", "category_name").orderBy(month_index).rangeBetween(-12, -1)
-    )
+    trailing = Window.partitionBy(*series).orderBy(month_index).rangeBetween(-12, -1)
     value = F.col("sum_of_transaction_value")
     out = monthly.withColumns(
         {

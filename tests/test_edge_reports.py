@@ -148,6 +148,12 @@ def test_facts_are_summed_by_account_before_they_meet_its_owner(spark):
     assert plan.index("Join") < plan.rindex("Aggregate")
 
 
+def test_tasks_of_the_trailing_year_follow_the_number_of_facts(spark, monkeypatch):
+    monkeypatch.setattr(reports, "FACTS_PER_TASK", 1)
+    report = reports.owner_spend_vs_trailing_year(edge_ledger.build(spark))
+    assert report.rdd.getNumPartitions() == len(edge_ledger.FACTS) + 1
+
+
 def test_resent_copies_do_not_change_a_balance(spark):
     facts = [*edge_ledger.FACTS, edge_ledger.FACTS[0], edge_ledger.FACTS[0]]
     once, twice = (reports.account_daily_balance(edge_ledger.build(spark, facts=f)) for f in (edge_ledger.FACTS, facts))
