@@ -53,13 +53,24 @@ def assign_serial_ids(df: DataFrame, order_by: list[str], start: int | DataFrame
 
 
 def rank_within(
-    df: DataFrame, group: list[str], order_by: list[str], rank_col: str = "rank", block: int = RANKED_TOGETHER
+    df: DataFrame,
+    group: list[str],
+    order_by: list[str],
+    rank_col: str = "rank",
+    block: int = RANKED_TOGETHER,
+    largest: int | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1 in ``order_by`` order, which is total within a group.
 
     A group may be of any size.  All rows are numbered first, and cut into blocks of that order.  Most groups lie
     in one block and are ranked there; the few that go on in the next are ranked from the number of their first row.
+
+    If the ``largest`` group is known to have no more rows than a block, each group is ranked in one task at once.
+    The rows then lie by group, so a join on the group's columns need not shuffle them again.
     """
+    if largest is not None and largest <= block:
+        in_group = Window.partitionBy(*group).orderBy(*order_by)
+        return df.withColumn(rank_col, F.row_number().over(in_group).cast("bigint"))
     numbered = assign_serial_ids(df, [*group, *order_by], 0, "_number")
     names = [f"_group_{k}" for k in range(len(group))]
     same = [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(group, names, strict=True)]

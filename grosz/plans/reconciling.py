@@ -9,7 +9,7 @@ to the rows by their ranks.  An account may so have any number of equal payments
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from grosz.operators.serial import rank_within
@@ -42,16 +42,21 @@ aggregate(
 """
 
 
-def matched_days(lines: DataFrame, entries: DataFrame, max_delay: int = MAX_DELAY_DAYS) -> DataFrame:
+def matched_days(
+    lines: DataFrame, entries: DataFrame, max_delay: int = MAX_DELAY_DAYS, most: Observation | None = None
+) -> DataFrame:
     """For each payment and booking date, which entries the day's lines take (``taken``), by day and rank.
 
     A payment's days are folded in order.  There are at most as many as the calendar has, whatever the number of rows.
+    ``most`` notes how many ``lines`` and ``entries`` a payment has on one day at most.
     """
     sides = lines.select(*PAYMENT, F.col("booking_date").alias("day"), F.lit(1).alias("line"), F.lit(0).alias("entry"))
     sides = sides.unionByName(
         entries.select(*PAYMENT, F.col("transaction_date").alias("day"), F.lit(0).alias("line"), F.lit(1).alias("entry"))
     )
     per_day = sides.groupBy(*PAYMENT, "day").agg(F.sum("line").alias("lines"), F.sum("entry").alias("entries"))
+    if most:
+        per_day = per_day.observe(most, F.max("lines").alias("lines"), F.max("entries").alias("entries"))
     days = per_day.groupBy(*PAYMENT).agg(F.array_sort(F.collect_list(F.struct("day", "lines", "entries"))).alias("days"))
     taken = days.select(*PAYMENT, F.explode(F.expr(_MATCH_DAYS.format(delay=int(max_delay)))).alias("t"))
     return taken.groupBy(*PAYMENT, F.col("t.booking_date").alias("booking_date")).agg(F.collect_list("t").alias("taken"))
@@ -70,9 +75,11 @@ def reconcile(lines: DataFrame, entries: DataFrame, max_delay: int = MAX_DELAY_D
     ``only_statement`` or ``only_ledger``.  Both tables are read several times,
     so store them first if they are costly to make.
     """
-    taken = checkpointed(matched_days(lines, entries, max_delay))
-    lines = rank_within(lines, [*PAYMENT, "booking_date"], ["line_id"], "_line")
-    entries = rank_within(entries, [*PAYMENT, "transaction_date"], ["id_transaction"], "_entry")
+    most = Observation()
+    taken = checkpointed(matched_days(lines, entries, max_delay, most))
+    on_a_day = most.get if not (lines.isEmpty() and entries.isEmpty()) else {"lines": 0, "entries": 0}
+    lines = rank_within(lines, [*PAYMENT, "booking_date"], ["line_id"], "_line", largest=on_a_day["lines"])
+    entries = rank_within(entries, [*PAYMENT, "transaction_date"], ["id_transaction"], "_entry", largest=on_a_day["entries"])
 
     own = F.filter("taken", lambda t: (F.col("_line") > t.lines_before) & (F.col("_line") <= t.lines_before + t.n))
     lines = lines.join(taken, [*PAYMENT, "booking_date"], "left").withColumn("_own", F.get(own, F.lit(0)))

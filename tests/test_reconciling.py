@@ -4,7 +4,12 @@ import datetime as dt
 import random
 from collections import Counter
 from decimal import Decimal
+from functools import partial
 
+import pytest
+
+from grosz.operators.serial import rank_within
+from grosz.plans import reconciling
 from grosz.plans.reconciling import reconcile
 
 DAY0 = dt.date(2020, 2, 27)
@@ -27,7 +32,9 @@ def matched(spark, lines, entries):
     return Counter(map(tuple, reconcile(spark.createDataFrame(lines, LINES), spark.createDataFrame(entries, ENTRIES)).collect()))
 
 
-def test_same_matches_as_line_by_line(spark):
+@pytest.mark.parametrize("block", [10, 1_000_000])
+def test_same_matches_as_line_by_line(spark, monkeypatch, block):
+    monkeypatch.setattr(reconciling, "rank_within", partial(rank_within, block=block))  # a day's lines fit in a block or not
     made_up = random.Random(5)
     payment = lambda: (made_up.choice([-1, 1]), Decimal(made_up.choice(["-5.00", "-7.50"])))
     row = lambda key: (*payment(), key, DAY0 + dt.timedelta(days=made_up.randrange(25)))
@@ -42,3 +49,11 @@ def test_one_side_can_be_empty(spark):
     row = (1, Decimal("0.00"), 7, DAY0)
     assert matched(spark, [row], []) == Counter([(*row, None, None, "only_statement")])
     assert matched(spark, [], [row]) == Counter([(*row[:2], None, None, *row[2:], "only_ledger")])
+    assert matched(spark, [], []) == Counter()
+
+
+def test_rows_are_shuffled_once_to_rank_them(spark):
+    row = (1, Decimal("0.00"), 7, DAY0)
+    result = reconcile(spark.createDataFrame([row], LINES), spark.createDataFrame([row], ENTRIES))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 5  # to rank lines and entries, for the days' matches, and to pair lines with entries

@@ -301,3 +301,13 @@ def test_groups_of_any_size_are_ranked_with_few_shuffles(spark):
     plan = ranked._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(_w") == 1 and "SortMergeJoin" not in plan
     assert sorted(ranked.collect(), key=str) == sorted([(g, k, k + 1) for g, k in rows], key=str)
+
+
+def test_rank_within_small_groups_leaves_them_together(spark):
+    rows = [(None if k % 5 == 0 else k % 5, k * 7 % 41) for k in range(41)]
+    df = spark.createDataFrame(rows, "g int, k int")
+    ranked = rank_within(df, ["g"], ["k"], block=9, largest=9)
+    assert sorted(ranked.collect(), key=str) == sorted(rank_within(df, ["g"], ["k"], block=9, largest=10).collect(), key=str)
+    assert ranked.schema == rank_within(df, ["g"], ["k"]).schema
+    plan = ranked.groupBy("g").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
