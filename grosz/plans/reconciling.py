@@ -19,7 +19,7 @@ MAX_DELAY_DAYS = 3
 PAYMENT = ["id_trans_ba", "transaction_value"]
 
 _OPEN = "struct<day:date,free:bigint,used:bigint>"  # a day's entries that no line has taken yet, and how many were taken
-_TAKEN = "struct<booking_date:date,day:date,lines_before:bigint,used:bigint,n:bigint>"
+_TAKEN = "struct<booking_date:date,transaction_date:date,lines_before:bigint,used:bigint,n:bigint>"
 
 # Of the lines still without an entry (``left``), as many as it has free entries take those of the day ``o``.
 _TAKE = f"""
@@ -30,8 +30,9 @@ aggregate(
     'left', t.left - least(t.left, o.free),
     'open', t.open || filter(array(named_struct('day', o.day, 'free', o.free - least(t.left, o.free),
                                                 'used', o.used + least(t.left, o.free))), x -> x.free > 0),
-    'taken', t.taken || filter(array(named_struct('booking_date', d.day, 'day', o.day, 'lines_before', d.lines - t.left,
-                                                  'used', o.used, 'n', least(t.left, o.free))), x -> x.n > 0)))
+    'taken', t.taken || filter(array(named_struct('booking_date', d.day, 'transaction_date', o.day,
+                                                  'lines_before', d.lines - t.left, 'used', o.used,
+                                                  'n', least(t.left, o.free))), x -> x.n > 0)))
 """
 _MATCH_DAYS = f"""
 aggregate(
@@ -45,7 +46,10 @@ aggregate(
 def matched_days(
     lines: DataFrame, entries: DataFrame, max_delay: int = MAX_DELAY_DAYS, most: Observation | None = None
 ) -> DataFrame:
-    """For each payment and booking date, which entries the day's lines take (``taken``), by day and rank.
+    """For each payment and booking date, which entries the day's lines take, by day and rank.
+
+    After the first ``lines_before`` lines of a day, the next ``n`` take entries of ``transaction_date``, after the
+    first ``used`` ones.  A day's lines take entries of a few days at most, so it has few rows.
 
     A payment's days are folded in order.  There are at most as many as the calendar has, whatever the number of rows.
     ``most`` notes how many ``lines`` and ``entries`` a payment has on one day at most.
@@ -57,9 +61,9 @@ def matched_days(
     per_day = sides.groupBy(*PAYMENT, "day").agg(F.sum("line").alias("lines"), F.sum("entry").alias("entries"))
     if most:
         per_day = per_day.observe(most, F.max("lines").alias("lines"), F.max("entries").alias("entries"))
-    days = per_day.groupBy(*PAYMENT).agg(F.array_sort(F.collect_list(F.struct("day", "lines", "entries"))).alias("days"))
-    taken = days.select(*PAYMENT, F.explode(F.expr(_MATCH_DAYS.format(delay=int(max_delay)))).alias("t"))
-    return taken.groupBy(*PAYMENT, F.col("t.booking_date").alias("booking_date")).agg(F.collect_list("t").alias("taken"))
+    by_payment = per_day.repartition(*PAYMENT).groupBy(*PAYMENT)  # shuffled as plain rows, not as parts of lists
+    days = by_payment.agg(F.array_sort(F.collect_list(F.struct("day", "lines", "entries"))).alias("days"))
+    return days.select(*PAYMENT, F.inline(F.expr(_MATCH_DAYS.format(delay=int(max_delay)))))
 
 
 def reconcile(lines: DataFrame, entries: DataFrame, max_delay: int = MAX_DELAY_DAYS) -> DataFrame:
@@ -81,14 +85,12 @@ def reconcile(lines: DataFrame, entries: DataFrame, max_delay: int = MAX_DELAY_D
     lines = rank_within(lines, [*PAYMENT, "booking_date"], ["line_id"], "_line", largest=on_a_day["lines"])
     entries = rank_within(entries, [*PAYMENT, "transaction_date"], ["id_transaction"], "_entry", largest=on_a_day["entries"])
 
-    own = F.filter("taken", lambda t: (F.col("_line") > t.lines_before) & (F.col("_line") <= t.lines_before + t.n))
-    lines = lines.join(taken, [*PAYMENT, "booking_date"], "left").withColumn("_own", F.get(own, F.lit(0)))
-    lines = lines.select(
-        *PAYMENT,
-        "line_id",
-        "booking_date",
-        F.col("_own.day").alias("transaction_date"),
-        (F.col("_own.used") + F.col("_line") - F.col("_own.lines_before")).alias("_entry"),
+    own = (F.col("_line") > F.col("lines_before")) & (F.col("_line") <= F.col("lines_before") + F.col("n"))
+    same_day = [lines[c] == taken[c] for c in (*PAYMENT, "booking_date")]
+    lines = lines.join(taken, [*same_day, own], "left").select(
+        *(lines[c] for c in (*PAYMENT, "line_id", "booking_date")),
+        "transaction_date",
+        (F.col("used") + F.col("_line") - F.col("lines_before")).alias("_entry"),
     )
     status = (
         F.when(F.col("id_transaction").isNull(), "only_statement").when(F.col("line_id").isNull(), "only_ledger").otherwise("matched")

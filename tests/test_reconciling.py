@@ -57,3 +57,11 @@ def test_rows_are_shuffled_once_to_rank_them(spark):
     result = reconcile(spark.createDataFrame([row], LINES), spark.createDataFrame([row], ENTRIES))
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 5  # to rank lines and entries, for the days' matches, and to pair lines with entries
+
+
+def test_matches_of_a_day_are_plain_rows(spark):
+    entry = lambda key, day: (1, Decimal("0.00"), key, DAY0 + dt.timedelta(days=day))
+    lines, entries = [entry(k, 2) for k in range(5)], [entry(k, k // 2) for k in range(7)]
+    days = reconciling.matched_days(spark.createDataFrame(lines, LINES), spark.createDataFrame(entries, ENTRIES))
+    got = sorted((r.transaction_date - DAY0).days for r in days.collect() for _ in range(r.n))
+    assert got == [0, 0, 1, 1, 2] and days.count() == 3
