op8_neighbours: count collisions in smaller numbers and with fewer passes

Symptom: The nearest-neighbour search took 2,305 CPU seconds per GB, nearly all of it in Python, and its longest task ran 9 s.
Evidence: A profile of one block of vectors: 60 % of the time went into finding the windows and counting who lies in them, on 32-bit ranks with a new array for each step, and 37 % into scoring candidates, which were copied twice and sorted in full.
Fix: Ranks have only as many bits as a block needs, the windows of all queries are found line by line at once, and only candidates that can be among the k best are sorted. Radii, candidates and scores are as before.
Effect: at 0.6 GB of input CPU 276 -> 189 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 12831 -> 6027 s, shuffle 12.45 -> 12.45 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 110 -> 50 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 210 -> 184 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -15,6 +15,7 @@ of blocks and merges the best of each query over all of them.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from statistics import NormalDist
 
 import numpy as np
@@ -30,7 +31,7 @@ MIN_COLLISIONS = 77  # lines on which a candidate has to be close to the query
 MISSED = 0.03  # chance for a vector as near as the k-th best to be in too few windows
 FIRST_RADIUS, GROWTH = 0.8, 1.3  # in units of the longest vector
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 1024
-QUERIES_AT_ONCE = 32
+QUERIES_AT_ONCE = 64
 
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -56,26 +57,36 @@ class SortedLines:
         self.length = math.sqrt(squares.max())
         self.lines = np.random.default_rng(17).normal(size=(vectors.shape[1] + 1, LINES))
         rest = np.sqrt(np.maximum(self.length**2 - squares, 0))
-        places = np.column_stack([vectors, rest]) @ self.lines
-        order = np.argsort(places, axis=0)
-        self.places = np.take_along_axis(places, order, axis=0)
-        self.ranks = np.empty(order.T.shape, np.int32)
-        np.put_along_axis(self.ranks, order.T, np.arange(len(ids), dtype=np.int32)[None], axis=1)
-
-    def _collisions(self, queries: np.ndarray, radius: np.ndarray) -> np.ndarray:
-        """On how many lines each vector is within the query's radius."""
-        counts = np.zeros((len(queries), len(self.ids)), np.uint8)
-        for line in range(LINES):
-            low = np.searchsorted(self.places[:, line], queries[:, line] - radius, "left")
-            high = np.searchsorted(self.places[:, line], queries[:, line] + radius, "right")
-            # As unsigned numbers, ranks below the window are large ones.
-            inside = (self.ranks[line] - low[:, None].astype(np.int32)).view(np.uint32)
-            counts += inside < (high - low)[:, None].astype(np.uint32)
-        return counts
+        places = (np.column_stack([vectors, rest]) @ self.lines).T
+        order = np.argsort(places, axis=1)
+        self.places = np.take_along_axis(places, order, axis=1)
+        self.ranks = np.empty(order.shape, np.min_scalar_type(len(ids)))  # the smaller the numbers, the faster they compare
+        np.put_along_axis(self.ranks, order, np.arange(len(ids), dtype=self.ranks.dtype)[None], axis=1)
+
+    def _collisions(self, queries: np.ndarray, radius: np.ndarray) -> Iterator[np.ndarray]:
+        """For each query, on how many lines each vector is within the query's radius."""
+        asked = list(zip(self.places, queries.T, strict=True))
+        low = np.array([np.searchsorted(places, q - radius, "left") for places, q in asked], self.ranks.dtype)
+        high = np.array([np.searchsorted(places, q + radius, "right") for places, q in asked], self.ranks.dtype)
+        for at in range(0, len(queries), QUERIES_AT_ONCE):
+            first, width = (x[:, at : at + QUERIES_AT_ONCE, None] for x in (low, high - low))
+            counts = np.zeros((first.shape[1], len(self.ids)), np.uint8)
+            above, inside = np.empty(counts.shape, self.ranks.dtype), np.empty(counts.shape, bool)
+            for line, ranks in enumerate(self.ranks):
+                # The numbers are unsigned, so ranks below the window become large ones.
+                np.subtract(ranks, first[line], out=above)
+                np.less(above, width[line], out=inside)
+                counts += inside.view(np.uint8)
+            yield from counts
 
     def _nearest(self, query_id: int, query: np.ndarray, close: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         close = close[self.ids[close] != query_id]
-        scores = (self.vectors[close] * query).sum(axis=1)  # row by row, so that equal vectors tie exactly
+        products = np.take(self.vectors, close, axis=0)
+        products *= query
+        scores = products.sum(axis=1)  # row by row, so that equal vectors tie exactly
+        if len(close) > k:
+            best = scores >= np.partition(scores, -k)[-k]  # with all that tie for the last place
+            close, scores = close[best], scores[best]
         best = np.lexsort((self.ids[close], -scores))[:k]
         return self.ids[close[best]], scores[best]
 
@@ -86,22 +97,20 @@ class SortedLines:
         found: list[tuple] = [()] * len(queries)
         radius = np.full(len(queries), FIRST_RADIUS * self.length)
         enough = _radius_per_distance()
-        for at in range(0, len(queries), QUERIES_AT_ONCE):
-            open_queries = np.arange(at, min(at + QUERIES_AT_ONCE, len(queries)))
-            while len(open_queries):
-                counts = self._collisions(projected[open_queries], radius[open_queries])
-                still = []
-                for q, row in zip(open_queries, counts, strict=True):
-                    close = np.flatnonzero(row >= MIN_COLLISIONS)
-                    found[q] = self._nearest(query_ids[q], queries[q], close, k)
-                    wanted = radius[q] * GROWTH
-                    if len(found[q][0]) == k:
-                        cosine = found[q][1][-1] / norms[q] / self.length
-                        wanted = enough * self.length * math.sqrt(max(2 - 2 * cosine, 0))
-                    if wanted > radius[q] and len(close) < len(self.ids):
-                        radius[q] = wanted
-                        still.append(q)
-                open_queries = np.array(still, np.int64)
+        open_queries = np.arange(len(queries))
+        while len(open_queries):
+            still = []
+            for q, row in zip(open_queries, self._collisions(projected[open_queries], radius[open_queries]), strict=True):
+                close = np.flatnonzero(row >= MIN_COLLISIONS)
+                found[q] = self._nearest(query_ids[q], queries[q], close, k)
+                wanted = radius[q] * GROWTH
+                if len(found[q][0]) == k:
+                    cosine = found[q][1][-1] / norms[q] / self.length
+                    wanted = enough * self.length * math.sqrt(max(2 - 2 * cosine, 0))
+                if wanted > radius[q] and len(close) < len(self.ids):
+                    radius[q] = wanted
+                    still.append(q)
+            open_queries = np.array(still, np.int64)
         return found
 
 

@@ -1,7 +1,8 @@
 import numpy as np
+import pytest
 
 from grosz.llm import neighbours
-from grosz.llm.neighbours import nearest
+from grosz.llm.neighbours import SortedLines, nearest
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -51,3 +52,21 @@ def test_odd_vectors(spark):
         (0, 1, 1, 0.5), (0, 2, 2, 0.5), (0, 3, 60, -1.0), (60, 1, 1, -0.5), (60, 2, 2, -0.5), (60, 3, 0, -1.0),
     ]
     assert nearest(frame.where("false"), frame.where("false")).count() == 0
+
+
+@pytest.mark.parametrize(("size", "rank_bytes"), [(1, 1), (255, 1), (256, 2), (3000, 2)])
+def test_collisions_are_counted_in_small_numbers(size, rank_bytes):
+    rng = np.random.default_rng(3)
+    lines = SortedLines(np.arange(size), rng.normal(size=(size, 5)))
+    assert lines.ranks.dtype.itemsize == rank_bytes
+    places = np.take_along_axis(lines.places, lines.ranks.astype(int), axis=1)  # by line and vector
+    queries, radius = rng.normal(size=(70, neighbours.LINES)) * lines.length, rng.uniform(0, 4, 70) * lines.length
+    expected = [(np.abs(places - q[:, None]) <= r).sum(axis=0) for q, r in zip(queries, radius, strict=True)]
+    assert np.array_equal(list(lines._collisions(queries, radius)), expected)
+
+
+def test_ties_for_the_last_place_go_to_the_smallest_ids():
+    ids = np.arange(40)[::-1]
+    lines = SortedLines(ids, np.tile([[1.0, 2.0]], (40, 1)))
+    found, scores = lines.search(np.array([1]), np.array([[1.0, 2.0]]), 3)[0]
+    assert found.tolist() == [0, 2, 3] and scores.tolist() == [5.0] * 3
